@@ -621,3 +621,10 @@ def approx_distinct_players_per_team(spark: SparkSession, landing_dir: str) -> D
 def kda_quantiles_by_hero(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh = built_warehouse(spark, landing_dir)
     return analytics.kda_quantiles_by_hero(wh.table("dim_heroes"), wh.table("fact_player_match_stats"))
+
+
+def match_outcome_model(spark: SparkSession, landing_dir: str, train_fraction: float = 0.8) -> DataFrame:
+    """Scores of a radiant-win model trained on earlier matches from both teams' prior records."""
+    from matchlake.plans.outcome import match_outcome_model as fit_and_score
+
+    return fit_and_score(models.match_sides(valid_matches(built_warehouse(spark, landing_dir))), train_fraction)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from matchlake.operators import models
 from matchlake.operators.matches import classify_matches, parse_matches
 from matchlake.operators.merge import upsert_by_key
-from matchlake.operators.quality import integrity_counts, match_doc_problems
+from matchlake.operators.quality import check_types, integrity_counts
 from matchlake.operators.staging import (
     discover_players,
     first_hero_list,
@@ -97,8 +97,14 @@ def load_documents(
     landed: Landed,
     check: bool = True,
     record_rejected: bool = True,
+    stream_commit: DataFrame | None = None,
 ) -> LoadResult:
-    """Load landed documents into ``wh`` and publish the result as its next version."""
+    """Load landed documents into ``wh`` and publish the result as its next version.
+
+    ``record_rejected`` appends every landed document failing its types to
+    ``rejected_documents``; ``stream_commit`` (stream, epoch) is published in
+    the same version, for exactly-once streaming.
+    """
     wh.create_tables()
     tx = wh.begin()
 
@@ -117,7 +123,10 @@ def load_documents(
         .join(new_matches.select("match_id", "raw_json"), "match_id"),
     )
     if record_rejected:
-        tx.append("rejected_documents", match_doc_problems(landed.match_docs))
+        tx.append(
+            "rejected_documents",
+            check_types(landed.match_docs, landed.player_docs, landed.team_docs, landed.hero_docs),
+        )
 
     # Players: landed profiles and first sightings, dimensions before facts.
     cands = player_candidates(landed_profile_candidates(landed.player_docs), discover_players(valid))
@@ -138,6 +147,8 @@ def load_documents(
                 "fact_player_match_stats": new_player_facts,
             },
         )
+    if stream_commit is not None:
+        tx.append("stream_commits", stream_commit)
     version = tx.commit()
     return LoadResult(version, new_matches, new_players, new_teams, new_heroes, new_fact_matches, quarantined)
 

@@ -208,6 +208,8 @@ TABLE_DDL = {
         + ", ".join(f"{f}: INT" for f in ROSTER_INT_FIELDS)
         + ", bad: BOOLEAN>>, bad_value BOOLEAN, problem STRING"
     ),
+    # Micro-batches of a stream already published, for exactly-once replays.
+    "stream_commits": "stream STRING, epoch BIGINT",
     # Landed documents appended verbatim, in landing order.
     "stg_documents": "raw_json STRING, _ingest_seq BIGINT",
     # Running per-team sums behind the rounded statistics of dim_teams.
