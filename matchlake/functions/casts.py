@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional white space, optional sign, decimal digits, optional white space.
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-
-
 def int_of(text: Column, sql_type: str = "int") -> Column:
-    """Integer value of a JSON leaf read as text, NULL when absent, null or not castable."""
-    digits = F.regexp_extract(text, INTEGER_TEXT, 1)
-    return F.when(digits != "", digits.try_cast(sql_type))
+    """Integer value of a JSON leaf read as text, NULL when absent, null or not castable.
+
+    Spark's text-to-integer cast already follows the rule: it trims white
+    space, takes an optional sign and decimal digits only, and yields NULL
+    (with ``try_cast``) for anything else or out of range.
+    """
+    return text.try_cast(sql_type)
 
 
 def bigint_of(text: Column) -> Column:

@@ -1,9 +1,11 @@
-"""The single parse of a staged match document, and match validity.
+"""The single parse of a match document, and match validity.
 
-``parse_matches`` turns staged ``(match_id, raw_json, _ingest_seq)`` rows into
-typed match rows whose roster is an array of typed entries.  Everything the
-facts need is computed from this one parse with array functions, so a roster
-is never exploded and re-grouped to get team sums.
+``parse_match_documents`` turns ``(batch_seq, raw_json)`` rows into typed
+match rows whose roster is an array of typed entries.  Every landed match is
+parsed once: the same rows give the type problems of landed documents, the
+staging key, and the typed staged matches.  Everything the facts need is
+then computed from this parse with array functions, so a roster is never
+exploded and re-grouped to get team sums.
 
 ``classify_matches`` adds ``problem``: why a staged match is kept out of all
 facts, in this order of precedence:
@@ -23,33 +25,41 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.casts import (
     any_true,
-    bad_bigint,
     bad_bool,
-    bad_int,
     bigint_of,
     bool_of,
     int_of,
     text_of,
     text_state,
 )
-from matchlake.sources.documents import is_object
 from matchlake.schemas import (
     ANONYMOUS_ACCOUNT,
+    MATCH_BIGINT_FIELDS,
     MATCH_DOC_DDL,
     MATCH_INT_FIELDS,
     ROSTER_INT_FIELDS,
 )
+from matchlake.sources.documents import is_object
 
 # Hero dimensions up to this many ids are inlined into the validity check as a
 # literal array; larger ones go through a join.
 HERO_LITERAL_LIMIT = 100_000
 
+ROSTER_TYPE = (
+    "struct<pos: INT, account_id: BIGINT, personaname_state: STRING, personaname: STRING, "
+    "name_state: STRING, name: STRING, " + ", ".join(f"{f}: INT" for f in ROSTER_INT_FIELDS) + ">"
+)
+
 
 def identified(account: Column) -> Column:
     """A roster account that names a real player: not NULL, not 0, not the anonymous id."""
     return account.isNotNull() & (account != F.lit(0)) & (account != F.lit(ANONYMOUS_ACCOUNT))
 
 
+def _count_present(cols: list[Column]) -> Column:
+    return sum((c.isNotNull().cast("int") for c in cols), F.lit(0))
+
+
 def _typed_entry(p: Column, i: Column) -> Column:
     fields = [
         i.cast("int").alias("pos"),
@@ -60,58 +70,81 @@ def _typed_entry(p: Column, i: Column) -> Column:
         text_of(p["name"]).alias("name"),
     ]
     fields += [int_of(p[f]).alias(f) for f in ROSTER_INT_FIELDS]
-    bad = any_true(bad_bigint(p["account_id"]), *(bad_int(p[f]) for f in ROSTER_INT_FIELDS))
-    return F.struct(*fields, bad.alias("bad"))
+    texts = [p["account_id"]] + [p[f] for f in ROSTER_INT_FIELDS]
+    return F.struct(*fields, _count_present(texts).alias("_n_text"))
+
+
+def _entry_is_bad(e: Column) -> Column:
+    """Some leaf was present and not null but its typed value is NULL."""
+    return e["_n_text"] != _count_present([e["account_id"]] + [e[f] for f in ROSTER_INT_FIELDS])
+
+
+def spread(docs: DataFrame) -> DataFrame:
+    """Spread documents over all cores when the scan yields fewer splits than that.
+
+    Large landings already arrive in many splits and are left alone, so this
+    never adds a shuffle at scale; a small landing in one file would
+    otherwise be parsed by a single task.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
 
 
-def parse_matches(staged: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Typed match rows from staged documents (match_id, raw_json, _ingest_seq).
+def parse_match_documents(docs: DataFrame) -> DataFrame:
+    """Parse match documents (batch_seq, raw_json, ...) once, with typed fields.
 
-    Output columns: match_id, batch_seq, start_time, the INT match fields,
-    radiant_win, team_fights, roster (array of typed entries with ``pos``),
-    ``bad_value`` and ``is_json`` (plus raw_json when ``keep_raw``).
+    Adds is_json, doc_match_id, start_time, the INT match fields,
+    radiant_win, team_fights, roster (typed entries with ``pos``) and
+    ``bad_value`` (a used field present, not null and not castable); other
+    input columns are kept.
     """
     j = F.col("_j")
-    typed = [int_of(j[f]).alias(f) for f in MATCH_INT_FIELDS]
-    roster = F.transform(j["players"], _typed_entry)
+    texts = [j[f] for f in MATCH_BIGINT_FIELDS + MATCH_INT_FIELDS]
+    values = [F.col("doc_match_id"), F.col("start_time")] + [F.col(f) for f in MATCH_INT_FIELDS]
+    keep = [c for c in docs.columns if c != "raw_json"]
+    parsed = docs.withColumn("_j", F.from_json(F.col("raw_json"), MATCH_DOC_DDL)).select(
+        *keep,
+        "raw_json",
+        is_object(j, F.col("raw_json")).alias("is_json"),
+        bigint_of(j["match_id"]).alias("doc_match_id"),
+        bigint_of(j["start_time"]).alias("start_time"),
+        *(int_of(j[f]).alias(f) for f in MATCH_INT_FIELDS),
+        bool_of(j["radiant_win"]).alias("radiant_win"),
+        bad_bool(j["radiant_win"]).alias("_bad_win"),
+        F.json_array_length(j["teamfights"]).cast("int").alias("team_fights"),
+        F.transform(j["players"], _typed_entry).alias("_roster"),
+        _count_present(texts).alias("_n_text"),
+    )
     bad = any_true(
-        bad_bigint(j["match_id"]),
-        bad_bigint(j["start_time"]),
-        *(bad_int(j[f]) for f in MATCH_INT_FIELDS),
-        bad_bool(j["radiant_win"]),
-        F.exists(F.col("roster"), lambda e: e["bad"]),
+        F.col("_n_text") != _count_present(values),
+        F.col("_bad_win"),
+        F.exists(F.col("_roster"), _entry_is_bad),
+    )
+    roster = F.coalesce(
+        F.transform(F.col("_roster"), lambda e: e.dropFields("_n_text")),
+        F.array().cast(f"array<{ROSTER_TYPE}>"),
     )
-    raw = [F.col("raw_json")] if keep_raw else []
     return (
-        staged.select(
-            "match_id",
-            F.col("_ingest_seq").alias("batch_seq"),
-            F.col("raw_json"),
-            F.from_json(F.col("raw_json"), MATCH_DOC_DDL).alias("_j"),
-        )
-        .select(
-            "match_id",
-            "batch_seq",
-            *raw,
-            is_object(j, F.col("raw_json")).alias("is_json"),
-            bigint_of(j["start_time"]).alias("start_time"),
-            *typed,
-            bool_of(j["radiant_win"]).alias("radiant_win"),
-            F.json_array_length(j["teamfights"]).cast("int").alias("team_fights"),
-            F.coalesce(roster, F.array().cast(f"array<{_roster_type()}>")).alias("roster"),
-            j,
-        )
-        .withColumn("bad_value", bad)
-        .drop("_j")
+        parsed.withColumn("bad_value", F.col("is_json") & bad)
+        .withColumn("roster", roster)
+        .drop("_roster", "_n_text", "_bad_win")
     )
 
 
-def _roster_type() -> str:
-    ints = ", ".join(f"{f}: INT" for f in ROSTER_INT_FIELDS)
-    return (
-        "struct<pos: INT, account_id: BIGINT, personaname_state: STRING, personaname: STRING, "
-        f"name_state: STRING, name: STRING, {ints}, bad: BOOLEAN>"
-    )
+PARSED_COLUMNS = ["start_time", *MATCH_INT_FIELDS, "radiant_win", "team_fights", "roster", "bad_value"]
+
+
+def typed_matches(parsed: DataFrame) -> DataFrame:
+    """Parsed documents in the shape of the parsed_matches table (keyed by match_id)."""
+    return parsed.select(F.col("doc_match_id").alias("match_id"), "batch_seq", "is_json", *PARSED_COLUMNS)
+
+
+def parse_matches(staged: DataFrame) -> DataFrame:
+    """Typed rows of staged matches (match_id, raw_json, _ingest_seq)."""
+    docs = staged.select(F.col("_ingest_seq").alias("batch_seq"), "raw_json")
+    return typed_matches(parse_match_documents(docs))
 
 
 def _identified_ids(roster: Column) -> Column:

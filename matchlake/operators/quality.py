@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.casts import any_true, bad_int
-from matchlake.operators.matches import parse_matches
+from matchlake.operators.matches import parse_match_documents
 from matchlake.operators.staging import profile_problem
 from matchlake.schemas import FOREIGN_KEYS, HERO_LIST_DDL, PRIMARY_KEYS
 from matchlake.sources.documents import player_profiles, team_documents
@@ -27,14 +27,16 @@ def _problems(df: DataFrame, source: str, problem) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
-def match_doc_problems(match_docs: DataFrame) -> DataFrame:
-    parsed = parse_matches(
-        match_docs.select("match_id", "raw_json", F.col("batch_seq").alias("_ingest_seq")), keep_raw=True
-    )
+def match_problems(parsed: DataFrame) -> DataFrame:
+    """Problem rows of match documents already parsed by ``parse_match_documents``."""
     problem = F.when(~F.col("is_json"), F.lit("malformed")).when(F.col("bad_value"), F.lit("bad_value"))
     return _problems(parsed, "match_docs", problem)
 
 
+def match_doc_problems(match_docs: DataFrame) -> DataFrame:
+    return match_problems(parse_match_documents(match_docs.select("batch_seq", "raw_json")))
+
+
 def player_doc_problems(player_docs: DataFrame) -> DataFrame:
     profiles = player_profiles(player_docs)
     return _problems(profiles, "player_docs", profile_problem(profiles))
@@ -57,17 +59,22 @@ def hero_doc_problems(hero_docs: DataFrame) -> DataFrame:
 
 
 def check_types(
-    match_docs: DataFrame, player_docs: DataFrame, team_docs: DataFrame, hero_docs: DataFrame
+    match_docs: DataFrame,
+    player_docs: DataFrame,
+    team_docs: DataFrame,
+    hero_docs: DataFrame,
+    parsed_matches: DataFrame | None = None,
 ) -> DataFrame:
     """Landed documents that are malformed, hold a value failing its type, or exceed a length limit.
 
     One row per problem document, repeats included, with the first problem
     that applies: 'malformed', 'bad_value' or 'too_long' (country codes).
+    ``parsed_matches`` may pass the match documents already parsed.
     """
     return reduce(
         DataFrame.unionByName,
         [
-            match_doc_problems(match_docs),
+            match_problems(parsed_matches) if parsed_matches is not None else match_doc_problems(match_docs),
             player_doc_problems(player_docs),
             team_doc_problems(team_docs),
             hero_doc_problems(hero_docs),

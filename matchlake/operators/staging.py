@@ -23,14 +23,23 @@ from matchlake.schemas import ANONYMOUS_ACCOUNT
 from matchlake.sources.documents import match_documents, player_profiles, team_documents
 
 
-def first_landing_per_key(docs: DataFrame, key: Column, key_name: str) -> DataFrame:
-    """key_name, raw_json, _ingest_seq: the lowest-batch landing of each key (ties: greatest raw_json)."""
-    pick = F.max(F.struct((-F.col("batch_seq")).alias("nb"), F.col("raw_json"))).alias("w")
+def first_landing_per_key(docs: DataFrame, key: Column, key_name: str, payload: list[str] = ()) -> DataFrame:
+    """key_name, raw_json, _ingest_seq (+ payload): the lowest-batch landing of each key.
+
+    Ties within a batch go to the greatest raw_json; ``payload`` columns
+    travel with the winning row.
+    """
+    pick = F.max(F.struct((-F.col("batch_seq")).alias("nb"), F.col("raw_json"), *payload)).alias("w")
     return (
         docs.where(key.isNotNull())
         .groupBy(key.alias(key_name))
         .agg(pick)
-        .select(key_name, F.col("w.raw_json").alias("raw_json"), (-F.col("w.nb")).alias("_ingest_seq"))
+        .select(
+            key_name,
+            F.col("w.raw_json").alias("raw_json"),
+            (-F.col("w.nb")).alias("_ingest_seq"),
+            *(F.col(f"w.{c}").alias(c) for c in payload),
+        )
     )
 
 
@@ -50,6 +59,11 @@ def match_candidates(match_docs: DataFrame) -> DataFrame:
     return first_landing_per_key(docs, F.col("doc_match_id"), "match_id")
 
 
+def parsed_match_candidates(parsed: DataFrame, payload: list[str]) -> DataFrame:
+    """As ``match_candidates``, from documents already parsed, carrying their typed ``payload``."""
+    return first_landing_per_key(parsed.where(F.col("is_json")), F.col("doc_match_id"), "match_id", payload)
+
+
 def stage_new_matches(stg_matches: DataFrame, match_docs: DataFrame) -> DataFrame:
     """Match documents to append: first landing of each JSON match id not staged yet."""
     return unseen(match_candidates(match_docs), stg_matches, "match_id")

@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators import models
-from matchlake.operators.matches import classify_matches, parse_matches
+from matchlake.operators.matches import PARSED_COLUMNS, classify_matches, parse_match_documents, spread
 from matchlake.operators.merge import upsert_by_key
 from matchlake.operators.quality import check_types, integrity_counts
 from matchlake.operators.staging import (
     discover_players,
     first_hero_list,
     landed_profile_candidates,
-    match_candidates,
+    parsed_match_candidates,
     player_candidates,
     team_candidates,
     unseen,
@@ -108,13 +108,22 @@ def load_documents(
     wh.create_tables()
     tx = wh.begin()
 
-    # Staging: only documents whose key is not staged yet.
-    new_matches = tx.append("stg_matches", unseen(match_candidates(landed.match_docs), tx.table("stg_matches"), "match_id"))
+    # Every landed match is parsed once; type problems, staging keys and typed
+    # staged matches all come from this parse.
+    parsed = tx.materialize(
+        parse_match_documents(spread(landed.match_docs).select("batch_seq", "raw_json")), "landed_matches"
+    )
+    new = tx.materialize(
+        unseen(parsed_match_candidates(parsed, ["is_json", *PARSED_COLUMNS]), tx.table("stg_matches"), "match_id"),
+        "new_matches",
+    )
+    new_matches = tx.append("stg_matches", new.select("match_id", "raw_json", "_ingest_seq"))
     new_teams = tx.append("stg_teams", unseen(team_candidates(landed.team_docs), tx.table("stg_teams"), "team_key"))
     new_heroes = _stage_heroes(tx, landed.hero_docs)
 
-    # One parse of the new matches, classified against the hero dimension.
-    classified = tx.append("parsed_matches", classify_matches(parse_matches(new_matches), tx.table("dim_heroes")))
+    # The new matches, classified against the hero dimension.
+    typed = new.select("match_id", F.col("_ingest_seq").alias("batch_seq"), "is_json", *PARSED_COLUMNS)
+    classified = tx.append("parsed_matches", classify_matches(typed, tx.table("dim_heroes")))
     valid = models.valid(classified)
     quarantined = tx.append(
         "quarantine",
@@ -125,7 +134,7 @@ def load_documents(
     if record_rejected:
         tx.append(
             "rejected_documents",
-            check_types(landed.match_docs, landed.player_docs, landed.team_docs, landed.hero_docs),
+            check_types(landed.match_docs, landed.player_docs, landed.team_docs, landed.hero_docs, parsed),
         )
 
     # Players: landed profiles and first sightings, dimensions before facts.

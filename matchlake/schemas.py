@@ -206,7 +206,7 @@ TABLE_DDL = {
         + ", radiant_win BOOLEAN, team_fights INT, roster ARRAY<STRUCT<pos: INT, account_id: BIGINT, "
         + "personaname_state: STRING, personaname: STRING, name_state: STRING, name: STRING, "
         + ", ".join(f"{f}: INT" for f in ROSTER_INT_FIELDS)
-        + ", bad: BOOLEAN>>, bad_value BOOLEAN, problem STRING"
+        + ">>, bad_value BOOLEAN, problem STRING"
     ),
     # Micro-batches of a stream already published, for exactly-once replays.
     "stream_commits": "stream STRING, epoch BIGINT",
