@@ -215,10 +215,15 @@ def discover_teams(spark: SparkSession, landing_dir: str, cut: int = CUT_BATCH)
 # ---------------------------------------------------------------- loads
 
 
-def full_load(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Row counts of every table after loading all landed documents."""
+def full_load(spark: SparkSession, landing_dir: str, batches_per_run: int | None = None) -> DataFrame:
+    """Row counts of every table after loading all landed documents into a new warehouse.
+
+    The warehouse becomes the session's shared full-load warehouse when there
+    is none yet, so later queries read it instead of loading again.
+    """
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    run_full_load(wh, landed(spark, landing_dir))
+    run_full_load(wh, landed(spark, landing_dir), batches_per_run)
+    _BUILT.setdefault((spark.sparkContext.applicationId, landing_dir.rstrip("/"), None), (wh.root, wh.version))
     return table_counts(wh)
 
 
