@@ -1,7 +1,398 @@
-"""Reference SQL (DuckDB) stating what some queries return, used to test them."""
+"""Reference SQL (DuckDB) stating what the core queries return.
+
+Each query is written directly over the landed tables (``match_docs``,
+``player_docs``, ``team_docs``, ``hero_docs``, ``history_docs``) with DuckDB's
+JSON functions: a second, independent statement of the warehouse rules, used
+by the tests to check the Spark jobs.  The shared ``WITH`` chain below stages,
+parses and validates the matches; each query adds its final ``SELECT``.
+Parameters are the jobs' defaults.
+"""
 
 from __future__ import annotations
 
+from matchlake.schemas import MATCH_INT_FIELDS, ROSTER_INT_FIELDS
+
+# White space allowed around integer text, and the characters trimmed off it.
+_WS = r"[\t\n\x0B\f\r ]*"
+_TRIM = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def _int(text: str, sql_type: str = "INTEGER") -> str:
+    """Integer text rule: optional white space and sign, decimal digits, within range."""
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '{_WS}[+-]?[0-9]+{_WS}') "
+        f"THEN TRY_CAST(trim({text}, {_TRIM}) AS {sql_type}) END)"
+    )
+
+
+def _field(doc: str, path: str) -> str:
+    return f"json_extract_string({doc}, '$.{path}')"
+
+
+def _bad(doc: str, path: str, sql_type: str = "INTEGER") -> str:
+    t = _field(doc, path)
+    return f"({t} IS NOT NULL AND {_int(t, sql_type)} IS NULL)"
+
+
+_MATCH_TYPED = ",\n    ".join(f"{_int(_field('raw_json', f))} AS {f}" for f in MATCH_INT_FIELDS)
+_MATCH_BAD = " OR ".join(
+    [_bad("raw_json", "match_id", "BIGINT"), _bad("raw_json", "start_time", "BIGINT")]
+    + [_bad("raw_json", f) for f in MATCH_INT_FIELDS]
+    + ["coalesce(json_type(raw_json, '$.radiant_win') NOT IN ('BOOLEAN', 'NULL'), false)"]
+)
+_ENTRY_TYPED = ",\n    ".join(f"{_int(_field('p', f))} AS {f}" for f in ROSTER_INT_FIELDS)
+_ENTRY_BAD = " OR ".join([_bad("p", "account_id", "BIGINT")] + [_bad("p", f) for f in ROSTER_INT_FIELDS])
+
+WAREHOUSE_CTES = f"""
+md AS (
+  SELECT match_id AS landed_match_id, batch_seq, raw_json,
+    CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'OBJECT' ELSE false END AS is_json
+  FROM match_docs
+),
+md_keyed AS (
+  SELECT *, CASE WHEN is_json THEN {_int(_field('raw_json', 'match_id'), 'BIGINT')} END AS doc_match_id FROM md
+),
+stg_matches AS (
+  SELECT doc_match_id AS match_id, raw_json, batch_seq AS _ingest_seq
+  FROM md_keyed WHERE is_json AND doc_match_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY doc_match_id ORDER BY batch_seq, raw_json DESC) = 1
+),
+hero_list AS (
+  SELECT raw_json, batch_seq AS _ingest_seq FROM hero_docs ORDER BY batch_seq LIMIT 1
+),
+hero_elements AS (
+  SELECT unnest(json_extract(raw_json, '$[*]')) AS h, generate_subscripts(json_extract(raw_json, '$[*]'), 1) - 1 AS pos
+  FROM hero_list
+),
+dim_heroes AS (
+  SELECT hero_id, hero_name, hero_main_role FROM (
+    SELECT {_int(_field('h', 'id'))} AS hero_id, {_field('h', 'localized_name')} AS hero_name,
+      {_field('h', 'primary_attr')} AS hero_main_role, pos
+    FROM hero_elements)
+  WHERE hero_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hero_id ORDER BY pos) = 1
+),
+sm AS (
+  SELECT match_id, _ingest_seq AS batch_seq, raw_json,
+    {_int(_field('raw_json', 'start_time'), 'BIGINT')} AS start_time,
+    {_MATCH_TYPED},
+    CASE WHEN json_type(raw_json, '$.radiant_win') = 'BOOLEAN' THEN {_field('raw_json', 'radiant_win')} = 'true' END AS radiant_win,
+    CASE WHEN json_type(raw_json, '$.teamfights') = 'ARRAY' THEN json_array_length(raw_json, '$.teamfights')::INTEGER END AS team_fights,
+    ({_MATCH_BAD}) AS scalar_bad
+  FROM stg_matches
+),
+entries AS (
+  SELECT match_id, batch_seq, start_time, unnest(ps) AS p, (generate_subscripts(ps, 1) - 1)::INTEGER AS pos
+  FROM (SELECT match_id, batch_seq, start_time, json_extract(raw_json, '$.players[*]') AS ps FROM sm)
+),
+entries_typed AS (
+  SELECT match_id, batch_seq, start_time, pos,
+    {_int(_field('p', 'account_id'), 'BIGINT')} AS account_id,
+    CASE WHEN json_type(p, '$.personaname') IS NULL THEN 'absent' WHEN json_type(p, '$.personaname') = 'NULL' THEN 'null' ELSE 'value' END AS ps,
+    {_field('p', 'personaname')} AS personaname,
+    CASE WHEN json_type(p, '$.name') IS NULL THEN 'absent' WHEN json_type(p, '$.name') = 'NULL' THEN 'null' ELSE 'value' END AS ns,
+    {_field('p', 'name')} AS name,
+    {_ENTRY_TYPED},
+    ({_ENTRY_BAD}) AS entry_bad
+  FROM entries
+),
+entries_flagged AS (
+  SELECT e.*,
+    (account_id IS NOT NULL AND account_id <> 0 AND account_id <> 4294967295) AS ident,
+    (e.hero_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_heroes h WHERE h.hero_id = e.hero_id)) AS hero_unknown
+  FROM entries_typed e
+),
+roster_checks AS (
+  SELECT match_id,
+    bool_or(entry_bad) AS roster_bad,
+    count(account_id) FILTER (WHERE ident) AS n_ident,
+    count(DISTINCT account_id) FILTER (WHERE ident) AS n_distinct,
+    coalesce(bool_or(ident AND hero_unknown), false) AS unknown_hero,
+    sum(coalesce(assists, 0)) FILTER (WHERE player_slot < 128) AS r_assists,
+    sum(coalesce(total_gold, 0)) FILTER (WHERE player_slot < 128) AS r_gold,
+    sum(coalesce(total_xp, 0)) FILTER (WHERE player_slot < 128) AS r_xp,
+    sum(coalesce(assists, 0)) FILTER (WHERE player_slot >= 128) AS d_assists,
+    sum(coalesce(total_gold, 0)) FILTER (WHERE player_slot >= 128) AS d_gold,
+    sum(coalesce(total_xp, 0)) FILTER (WHERE player_slot >= 128) AS d_xp
+  FROM entries_flagged GROUP BY match_id
+),
+classified AS (
+  SELECT sm.*, rc.r_assists, rc.r_gold, rc.r_xp, rc.d_assists, rc.d_gold, rc.d_xp,
+    CASE
+      WHEN sm.scalar_bad OR coalesce(rc.roster_bad, false) THEN 'bad_value'
+      WHEN coalesce(rc.n_ident > rc.n_distinct, false) THEN 'duplicate_account'
+      WHEN sm.radiant_team_id = sm.dire_team_id AND sm.radiant_team_id > 0 THEN 'same_team'
+      WHEN coalesce(rc.unknown_hero, false) THEN 'unknown_hero'
+    END AS problem
+  FROM sm LEFT JOIN roster_checks rc USING (match_id)
+),
+valid AS (SELECT * FROM classified WHERE problem IS NULL),
+fact_matches AS (
+  SELECT match_id, start_time, duration, game_mode, radiant_team_id, dire_team_id, first_blood_time,
+    team_fights, radiant_win, version, patch
+  FROM valid
+),
+fact_team_match_stats AS (
+  SELECT match_id, radiant_team_id AS team_id, radiant_score AS total_kills, dire_score AS total_deaths,
+    coalesce(r_assists, 0)::INTEGER AS total_assists, coalesce(r_gold, 0)::INTEGER AS gold_earned,
+    floor(coalesce(r_gold, 0) * 85 / 100)::INTEGER AS gold_spent, coalesce(r_xp, 0)::INTEGER AS xp_earned,
+    tower_status_radiant AS tower_kills, barracks_status_radiant AS roshan_kills, radiant_win AS win_flag
+  FROM valid WHERE radiant_team_id > 0
+  UNION ALL
+  SELECT match_id, dire_team_id, dire_score, radiant_score,
+    coalesce(d_assists, 0)::INTEGER, coalesce(d_gold, 0)::INTEGER,
+    floor(coalesce(d_gold, 0) * 85 / 100)::INTEGER, coalesce(d_xp, 0)::INTEGER,
+    tower_status_dire, barracks_status_dire, NOT radiant_win
+  FROM valid WHERE dire_team_id > 0
+),
+valid_entries AS (
+  SELECT e.*, v.radiant_team_id, v.dire_team_id, v.radiant_win
+  FROM entries_flagged e JOIN valid v USING (match_id)
+),
+fact_player_match_stats AS (
+  SELECT match_id, account_id, hero_id, start_time,
+    CASE WHEN player_slot < 128 THEN radiant_team_id ELSE dire_team_id END AS team_id,
+    CASE WHEN player_slot < 128 THEN radiant_win ELSE NOT radiant_win END AS win_flag,
+    CASE WHEN deaths = 0 THEN (kills::BIGINT + assists)::DOUBLE
+      ELSE sign((kills::BIGINT + assists) * deaths)
+        * ((200 * abs(kills::BIGINT + assists) + abs(deaths)) // (2 * abs(deaths))) / 100.0 END AS kda,
+    kills, deaths, assists, total_gold, total_xp,
+    (coalesce(tower_kills, 0) + coalesce(ancient_kills, 0) + coalesce(roshan_kills, 0))::INTEGER AS objectives,
+    coalesce(tower_kills, 0) AS tower_kills, coalesce(ancient_kills, 0) AS ancient_kills, kills AS hero_kills,
+    coalesce(hero_damage, 0) AS hero_damage, coalesce(actions_per_min, 0) AS actions_per_minute,
+    coalesce(item_0, 0) AS item_0, coalesce(item_1, 0) AS item_1, coalesce(item_2, 0) AS item_2,
+    coalesce(item_3, 0) AS item_3, coalesce(item_4, 0) AS item_4, coalesce(item_5, 0) AS item_5
+  FROM valid_entries WHERE ident
+),
+discovered AS (
+  SELECT account_id, batch_seq,
+    CASE WHEN ps = 'absent' THEN 'Unknown' ELSE personaname END AS personaname,
+    CASE WHEN ns = 'absent' THEN (CASE WHEN ps = 'absent' THEN 'Unknown' ELSE personaname END) ELSE name END AS name,
+    match_id AS first_match_id
+  FROM valid_entries WHERE ident
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY batch_seq, start_time NULLS LAST, match_id, pos) = 1
+),
+pd AS (
+  SELECT batch_seq, raw_json,
+    CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'OBJECT' ELSE false END AS is_json
+  FROM player_docs
+),
+pd_problems AS (
+  SELECT *,
+    CASE WHEN NOT is_json THEN 'malformed'
+      WHEN {_bad('raw_json', 'profile.account_id', 'BIGINT')} OR {_bad('raw_json', 'profile.last_login', 'BIGINT')}
+        OR {_bad('raw_json', 'profile.full_history_time', 'BIGINT')} OR {_bad('raw_json', 'profile.last_match_time', 'BIGINT')}
+        OR coalesce(json_type(raw_json, '$.profile.is_pro') NOT IN ('BOOLEAN', 'NULL'), false) THEN 'bad_value'
+      WHEN length({_field('raw_json', 'profile.loccountrycode')}) > 2 THEN 'too_long'
+    END AS problem,
+    CASE WHEN is_json THEN {_int(_field('raw_json', 'profile.account_id'), 'BIGINT')} END AS profile_account_id
+  FROM pd
+),
+landed_profiles AS (
+  SELECT profile_account_id AS account_id, batch_seq, raw_json FROM pd_problems
+  WHERE problem IS NULL AND profile_account_id IS NOT NULL AND profile_account_id <> 0 AND profile_account_id <> 4294967295
+  QUALIFY row_number() OVER (PARTITION BY profile_account_id ORDER BY batch_seq, raw_json DESC) = 1
+),
+stg_players AS (
+  SELECT coalesce(l.account_id, d.account_id) AS account_id,
+    CASE WHEN l.account_id IS NOT NULL AND (d.account_id IS NULL OR l.batch_seq <= d.batch_seq) THEN 'landed' ELSE 'discovered' END AS origin,
+    CASE WHEN l.account_id IS NOT NULL AND (d.account_id IS NULL OR l.batch_seq <= d.batch_seq) THEN l.batch_seq ELSE d.batch_seq END AS _ingest_seq,
+    l.raw_json AS landed_json, d.personaname AS d_personaname
+  FROM landed_profiles l FULL OUTER JOIN discovered d USING (account_id)
+),
+dim_players AS (
+  SELECT account_id,
+    CASE WHEN origin = 'landed' THEN coalesce({_field('landed_json', 'profile.personaname')}, 'Unknown Player')
+      ELSE coalesce(d_personaname, 'Unknown Player') END AS player_name,
+    CASE WHEN origin = 'landed' AND json_type(landed_json, '$.profile.is_pro') = 'BOOLEAN'
+      THEN {_field('landed_json', 'profile.is_pro')} = 'true' END AS is_pro,
+    CASE WHEN origin = 'landed' THEN make_timestamp({_int(_field('landed_json', 'profile.last_login'), 'BIGINT')} * 1000000) END AS last_login,
+    CASE WHEN origin = 'landed' THEN make_timestamp({_int(_field('landed_json', 'profile.full_history_time'), 'BIGINT')} * 1000000) END AS full_history_time,
+    CASE WHEN origin = 'landed' THEN {_field('landed_json', 'profile.loccountrycode')} END AS country_code,
+    CASE WHEN origin = 'landed' THEN make_timestamp({_int(_field('landed_json', 'profile.last_match_time'), 'BIGINT')} * 1000000) END AS last_match_time,
+    CASE WHEN origin = 'landed' THEN {_field('landed_json', 'profile.profileurl')} END AS profileurl
+  FROM stg_players
+),
+td AS (
+  SELECT batch_seq, raw_json,
+    CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'OBJECT' ELSE false END AS is_json
+  FROM team_docs
+),
+stg_teams AS (
+  SELECT team_key, raw_json, batch_seq AS _ingest_seq FROM (
+    SELECT batch_seq, raw_json, {_field('raw_json', 'team_id')} AS team_key FROM td WHERE is_json)
+  WHERE team_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY team_key ORDER BY batch_seq, raw_json DESC) = 1
+),
+dim_teams AS (
+  SELECT t.team_id, coalesce({_field('s.raw_json', 'name')}, 'Team ' || t.team_id::VARCHAR) AS team_name, 'unknown' AS region
+  FROM (SELECT radiant_team_id AS team_id FROM fact_matches UNION SELECT dire_team_id FROM fact_matches) t
+  LEFT JOIN stg_teams s ON s.team_key = t.team_id::VARCHAR
+  WHERE t.team_id IS NOT NULL
+),
+team_means AS (
+  SELECT team_id, count(*) AS n, count(*) FILTER (WHERE win_flag) AS wins, count(*) FILTER (WHERE NOT win_flag) AS losses,
+    sign(sum(gold_earned)) * ((200 * abs(sum(gold_earned)) + count(gold_earned)) // (2 * count(gold_earned))) AS gold_h,
+    sign(sum(xp_earned)) * ((200 * abs(sum(xp_earned)) + count(xp_earned)) // (2 * count(xp_earned))) AS xp_h,
+    sign(sum(total_kills)) * ((200 * abs(sum(total_kills)) + count(total_kills)) // (2 * count(total_kills))) AS kills_h,
+    sign(sum(total_deaths)) * ((200 * abs(sum(total_deaths)) + count(total_deaths)) // (2 * count(total_deaths))) AS deaths_h,
+    sign(sum(total_assists)) * ((200 * abs(sum(total_assists)) + count(total_assists)) // (2 * count(total_assists))) AS assists_h
+  FROM fact_team_match_stats GROUP BY team_id
+),
+dim_teams_stats AS (
+  SELECT t.team_id, t.team_name, t.region, m.n::INTEGER AS total_matches, m.wins::INTEGER AS win_count,
+    m.losses::INTEGER AS loss_count,
+    (sign(m.gold_h) * ((abs(m.gold_h) * 2 + 100) // 200))::INTEGER AS avg_match_gold,
+    (sign(m.xp_h) * ((abs(m.xp_h) * 2 + 100) // 200))::INTEGER AS avg_match_xp,
+    (sign(m.kills_h) * ((abs(m.kills_h) * 2 + 100) // 200))::INTEGER AS avg_match_kills,
+    (sign(m.deaths_h) * ((abs(m.deaths_h) * 2 + 100) // 200))::INTEGER AS avg_match_deaths,
+    CASE WHEN m.deaths_h = 0 THEN m.kills_h / 100.0 ELSE (m.kills_h + m.assists_h)::DOUBLE / m.deaths_h END AS avg_match_kda
+  FROM dim_teams t LEFT JOIN team_means m USING (team_id)
+)
+"""
+
+
+def _with(select: str) -> str:
+    return "WITH " + WAREHOUSE_CTES.strip() + "\n" + select.strip()
+
+
+def _hundredths_to_decimal(h: str) -> str:
+    return f"CAST(({h}) / 100 AS DECIMAL(10, 2))"
+
+
+def _mean_kda() -> str:
+    n = "sum(round(kda * 100)::BIGINT)"
+    d = "count(kda)"
+    return _hundredths_to_decimal(f"(CASE WHEN {d} > 0 THEN sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d})) END)::DECIMAL(20, 0)")
+
+
+def _win_rate(wins: str, rows: str) -> str:
+    return _hundredths_to_decimal(f"((20000 * {wins} + {rows}) // (2 * {rows}))::DECIMAL(20, 0)")
+
+
+# Epoch second of 2026-07-01 00:00:00 UTC, the win-rate report's reference time, minus ten weeks.
+_WIN_RATE_SINCE = 1782864000 - 10 * 604800
+
+SELECTS = {
+    "stage_new_matches": "SELECT match_id, raw_json, _ingest_seq FROM stg_matches",
+    "stage_new_teams": "SELECT team_key, raw_json, _ingest_seq FROM stg_teams",
+    "stage_heroes_once": "SELECT raw_json, _ingest_seq FROM hero_list",
+    "stage_new_players": "SELECT account_id, origin, _ingest_seq FROM stg_players",
+    "quarantine_load": "SELECT match_id, batch_seq, problem FROM classified WHERE problem IS NOT NULL",
+    "dim_heroes": "SELECT * FROM dim_heroes",
+    "dim_players": "SELECT * FROM dim_players",
+    "dim_teams": "SELECT * FROM dim_teams",
+    "dim_teams_stats": "SELECT * FROM dim_teams_stats",
+    "refresh_team_statistics": "SELECT * FROM dim_teams_stats",
+    "fact_matches": "SELECT * FROM fact_matches",
+    "fact_team_match_stats": "SELECT * FROM fact_team_match_stats",
+    "fact_player_match_stats": "SELECT * FROM fact_player_match_stats",
+    "discover_players": "SELECT account_id, personaname, name, first_match_id FROM discovered",
+    "roster_entries": """
+SELECT match_id, pos, account_id, player_slot,
+  CASE WHEN player_slot < 128 THEN 'radiant' WHEN player_slot >= 128 THEN 'dire' END AS side,
+  hero_id, kills, deaths, assists, total_gold, total_xp
+FROM valid_entries""",
+    "match_sides": """
+SELECT match_id, 'radiant' AS side, radiant_team_id AS team_id, dire_team_id AS opponent_id, radiant_score AS score,
+  dire_score AS opponent_score, radiant_win AS win, start_time, duration FROM valid
+UNION ALL
+SELECT match_id, 'dire', dire_team_id, radiant_team_id, dire_score, radiant_score, NOT radiant_win, start_time, duration FROM valid""",
+    "pending_matches": """
+SELECT match_id FROM fact_matches WHERE match_id NOT IN (SELECT match_id FROM fact_team_match_stats)""",
+    "audit_counts": """
+SELECT 'fact_matches' AS metric, count(*) AS value FROM fact_matches
+UNION ALL SELECT 'fact_team_match_stats', count(*) FROM fact_team_match_stats
+UNION ALL SELECT 'fact_player_match_stats', count(*) FROM fact_player_match_stats
+UNION ALL SELECT 'pending_team_facts', count(*) FROM fact_matches WHERE match_id NOT IN (SELECT match_id FROM fact_team_match_stats)""",
+    "preview_player_facts": "SELECT * FROM fact_player_match_stats ORDER BY match_id, account_id LIMIT 10",
+    "team_stats_from_players": """
+SELECT m.match_id, s.team_id, s.total_kills, s.total_deaths, s.total_assists, s.gold_earned, 0::BIGINT AS gold_spent,
+  s.xp_earned, s.tower_kills, 0::BIGINT AS roshan_kills, s.win_flag
+FROM (SELECT match_id, count(*) AS n, sum(kills)::BIGINT AS total_kills, sum(deaths)::BIGINT AS total_deaths,
+        sum(assists)::BIGINT AS total_assists, sum(total_gold)::BIGINT AS gold_earned, sum(total_xp)::BIGINT AS xp_earned,
+        sum(tower_kills)::BIGINT AS tower_kills
+      FROM fact_player_match_stats GROUP BY match_id HAVING count(*) <= 5) m
+JOIN LATERAL (
+  SELECT f.radiant_team_id AS team_id, m.total_kills, m.total_deaths, m.total_assists, m.gold_earned, m.xp_earned, m.tower_kills, f.radiant_win AS win_flag
+  FROM fact_matches f WHERE f.match_id = m.match_id
+  UNION ALL
+  SELECT f.dire_team_id, m.total_kills, m.total_deaths, m.total_assists, m.gold_earned, m.xp_earned, m.tower_kills, NOT f.radiant_win
+  FROM fact_matches f WHERE f.match_id = m.match_id
+) s ON true""",
+    "team_win_rate": f"""
+SELECT t.team_name, {_win_rate("count(*) FILTER (WHERE f.win_flag)", "count(*)")} AS win_rate,
+  count(DISTINCT f.match_id) AS matches_played
+FROM fact_team_match_stats f JOIN dim_teams t USING (team_id) JOIN fact_matches m USING (match_id)
+WHERE f.team_id = 7001 AND m.start_time >= {_WIN_RATE_SINCE}
+GROUP BY t.team_name""",
+    "avg_match_duration": """
+SELECT t.team_name,
+  (CASE WHEN count(m.duration) > 0 THEN sign(sum(m.duration)) * ((2 * abs(sum(m.duration)) + 60 * count(m.duration)) // (120 * count(m.duration))) END)::BIGINT AS avg_duration_minutes
+FROM fact_team_match_stats f JOIN dim_teams t USING (team_id) JOIN fact_matches m USING (match_id)
+WHERE f.team_id = 7001
+GROUP BY t.team_name
+ORDER BY avg_duration_minutes DESC NULLS FIRST, t.team_name""",
+    "top_players_by_kda": f"""
+SELECT p.player_name, {_mean_kda()} AS avg_kda
+FROM fact_player_match_stats f JOIN dim_players p USING (account_id)
+WHERE f.team_id = 7001
+GROUP BY p.player_name
+ORDER BY avg_kda DESC NULLS FIRST, p.player_name
+LIMIT 3""",
+    "kda_leaderboard": f"""
+SELECT p.player_name, {_mean_kda()} AS avg_kda, count(*) AS matches_played
+FROM fact_player_match_stats f JOIN dim_players p USING (account_id)
+GROUP BY p.player_name
+HAVING count(*) > 5
+ORDER BY avg_kda DESC NULLS FIRST, p.player_name
+LIMIT 10""",
+    "hero_win_rate": f"""
+SELECT h.hero_name, {_win_rate("count(*) FILTER (WHERE f.win_flag)", "count(*)")} AS win_rate, count(*) AS total_matches_played
+FROM fact_player_match_stats f JOIN dim_heroes h USING (hero_id)
+WHERE f.team_id = 7001
+GROUP BY h.hero_name
+HAVING count(*) >= 5
+ORDER BY win_rate DESC NULLS FIRST, h.hero_name""",
+    "late_match_report": """
+SELECT v.match_id, v.start_time, v.batch_seq AS staged_batch, b.mark_before, b.mark_before - v.start_time AS lag_seconds
+FROM valid v JOIN (
+  SELECT batch_seq, coalesce(max(batch_max) OVER (ORDER BY batch_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS mark_before
+  FROM (SELECT batch_seq, max(start_time) AS batch_max FROM valid WHERE start_time IS NOT NULL GROUP BY batch_seq)
+) b USING (batch_seq)
+WHERE v.start_time IS NOT NULL AND v.start_time <= b.mark_before""",
+    "relanded_match_changes": """
+SELECT k.doc_match_id AS match_id, s._ingest_seq AS staged_batch, max(k.batch_seq) AS last_batch, count(DISTINCT k.raw_json) AS versions
+FROM md_keyed k JOIN stg_matches s ON s.match_id = k.doc_match_id
+WHERE k.doc_match_id IS NOT NULL
+GROUP BY k.doc_match_id, s._ingest_seq
+HAVING count(DISTINCT k.raw_json) > 1""",
+    "read_match_documents": "SELECT batch_seq, raw_json, is_json, doc_match_id FROM md_keyed",
+    "read_hero_lists": f"""
+SELECT batch_seq, (generate_subscripts(l, 1) - 1)::INTEGER AS pos,
+  {_int(_field('unnest(l)', 'id'))} AS hero_id,
+  {_field('unnest(l)', 'localized_name')} AS localized_name,
+  {_field('unnest(l)', 'primary_attr')} AS primary_attr
+FROM (SELECT batch_seq, json_extract(raw_json, '$[*]') AS l FROM hero_docs)""",
+    "read_history_lists": f"""
+SELECT fetch_id, team_id, pos, {_int(_field('e', 'match_id'), 'BIGINT')} AS match_id,
+  {_int(_field('e', 'start_time'), 'BIGINT')} AS start_time
+FROM (SELECT fetch_id, team_id, unnest(l) AS e, (generate_subscripts(l, 1) - 1)::INTEGER AS pos
+      FROM (SELECT fetch_id, team_id, json_extract(raw_json, '$[*]') AS l FROM history_docs))""",
+    "history_window": f"""
+SELECT fetch_id, row_number() OVER (PARTITION BY fetch_id ORDER BY start_time DESC NULLS LAST, pos)::INTEGER AS rank,
+  pos, match_id, start_time
+FROM (SELECT fetch_id, pos, {_int(_field('e', 'match_id'), 'BIGINT')} AS match_id,
+        {_int(_field('e', 'start_time'), 'BIGINT')} AS start_time
+      FROM (SELECT fetch_id, unnest(l) AS e, (generate_subscripts(l, 1) - 1)::INTEGER AS pos
+            FROM (SELECT fetch_id, json_extract(raw_json, '$[*]') AS l FROM history_docs)))
+WHERE pos < 100""",
+}
+
+# Queries whose result does not need the warehouse chain.
+_STANDALONE = {"read_hero_lists", "read_history_lists", "history_window"}
+
 
 def reference_queries() -> dict[str, str]:
-    return {}
+    """Query name -> DuckDB SQL over the landed tables."""
+    return {name: (sql.strip() if name in _STANDALONE else _with(sql)) for name, sql in SELECTS.items()}
