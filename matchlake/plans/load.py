@@ -32,7 +32,7 @@ from matchlake.operators.staging import (
     team_candidates,
     unseen,
 )
-from matchlake.plans.warehouse import IntegrityError, Transaction, Warehouse
+from matchlake.plans.warehouse import IntegrityError, Transaction, Warehouse, concurrently
 from matchlake.sources.landed import Landed
 
 
@@ -60,8 +60,8 @@ def _stage_heroes(tx: Transaction, hero_docs: DataFrame) -> DataFrame:
     return staged
 
 
-def _refresh_teams(tx: Transaction, new_fact_matches: DataFrame, new_team_facts: DataFrame) -> None:
-    """Name every known team and fold the new team facts into the team statistics."""
+def _refresh_teams(tx: Transaction, new_fact_matches: DataFrame, totals: DataFrame) -> None:
+    """Name every known team from staged documents and attach its statistics from the running totals."""
     ids = (
         tx.table("dim_teams")
         .select("team_id")
@@ -69,10 +69,6 @@ def _refresh_teams(tx: Transaction, new_fact_matches: DataFrame, new_team_facts:
         .distinct()
     )
     named = models.name_teams(ids, tx.table("stg_teams"))
-    totals = tx.replace(
-        "team_stat_totals",
-        models.merge_totals(tx.table("team_stat_totals"), models.team_stat_totals(new_team_facts)),
-    )
     tx.replace("dim_teams", models.with_stats(named, models.stats_from_totals(totals)))
 
 
@@ -103,49 +99,71 @@ def load_documents(
 
     ``record_rejected`` appends every landed document failing its types to
     ``rejected_documents``; ``stream_commit`` (stream, epoch) is published in
-    the same version, for exactly-once streaming.
+    the same version, for exactly-once streaming.  Steps that do not depend
+    on each other run concurrently; each wave below needs the ones before it.
     """
     wh.create_tables()
     tx = wh.begin()
 
-    # Every landed match is parsed once; type problems, staging keys and typed
-    # staged matches all come from this parse.
-    parsed = tx.materialize(
-        parse_match_documents(spread(landed.match_docs).select("batch_seq", "raw_json")), "landed_matches"
+    # Wave 1: every landed match is parsed once; type problems, staging keys
+    # and typed staged matches all come from this parse.  Teams and the hero
+    # list are staged meanwhile.
+    parsed, new_teams, new_heroes = concurrently(
+        lambda: tx.materialize(
+            parse_match_documents(spread(landed.match_docs).select("batch_seq", "raw_json")), "landed_matches"
+        ),
+        lambda: tx.append("stg_teams", unseen(team_candidates(landed.team_docs), tx.table("stg_teams"), "team_key")),
+        lambda: _stage_heroes(tx, landed.hero_docs),
     )
-    new = tx.materialize(
-        unseen(parsed_match_candidates(parsed, ["is_json", *PARSED_COLUMNS]), tx.table("stg_matches"), "match_id"),
-        "new_matches",
+
+    # Wave 2: the new matches (first landing of each unseen id), and rejected documents.
+    def rejected() -> None:
+        if record_rejected:
+            tx.append(
+                "rejected_documents",
+                check_types(landed.match_docs, landed.player_docs, landed.team_docs, landed.hero_docs, parsed),
+            )
+
+    new, _ = concurrently(
+        lambda: tx.materialize(
+            unseen(parsed_match_candidates(parsed, ["is_json", *PARSED_COLUMNS]), tx.table("stg_matches"), "match_id"),
+            "new_matches",
+        ),
+        rejected,
     )
-    new_matches = tx.append("stg_matches", new.select("match_id", "raw_json", "_ingest_seq"))
-    new_teams = tx.append("stg_teams", unseen(team_candidates(landed.team_docs), tx.table("stg_teams"), "team_key"))
-    new_heroes = _stage_heroes(tx, landed.hero_docs)
 
-    # The new matches, classified against the hero dimension.
+    # Wave 3: stage them, and classify them against the hero dimension.
     typed = new.select("match_id", F.col("_ingest_seq").alias("batch_seq"), "is_json", *PARSED_COLUMNS)
-    classified = tx.append("parsed_matches", classify_matches(typed, tx.table("dim_heroes")))
-    valid = models.valid(classified)
-    quarantined = tx.append(
-        "quarantine",
-        classified.where(F.col("problem").isNotNull())
-        .select("match_id", "batch_seq", "problem")
-        .join(new_matches.select("match_id", "raw_json"), "match_id"),
+    new_matches, classified = concurrently(
+        lambda: tx.append("stg_matches", new.select("match_id", "raw_json", "_ingest_seq")),
+        lambda: tx.append("parsed_matches", classify_matches(typed, tx.table("dim_heroes"))),
     )
-    if record_rejected:
-        tx.append(
-            "rejected_documents",
-            check_types(landed.match_docs, landed.player_docs, landed.team_docs, landed.hero_docs, parsed),
-        )
+    valid = models.valid(classified)
 
-    # Players: landed profiles and first sightings, dimensions before facts.
+    # Wave 4: quarantine, players (landed profiles and first sightings) and the facts.
     cands = player_candidates(landed_profile_candidates(landed.player_docs), discover_players(valid))
-    new_players = tx.append("stg_players", unseen(cands, tx.table("stg_players"), "account_id"))
-    tx.append("dim_players", models.dim_players(new_players))
+    quarantined, new_players, new_fact_matches, new_team_facts, new_player_facts = concurrently(
+        lambda: tx.append(
+            "quarantine",
+            classified.where(F.col("problem").isNotNull())
+            .select("match_id", "batch_seq", "problem")
+            .join(new.select("match_id", "raw_json"), "match_id"),
+        ),
+        lambda: tx.append("stg_players", unseen(cands, tx.table("stg_players"), "account_id")),
+        lambda: tx.append("fact_matches", models.fact_matches(valid)),
+        lambda: tx.append("fact_team_match_stats", models.fact_team_match_stats(valid)),
+        lambda: tx.append("fact_player_match_stats", models.fact_player_match_stats(valid)),
+    )
 
-    new_fact_matches = tx.append("fact_matches", models.fact_matches(valid))
-    new_team_facts = tx.append("fact_team_match_stats", models.fact_team_match_stats(valid))
-    _refresh_teams(tx, new_fact_matches, new_team_facts)
-    new_player_facts = tx.append("fact_player_match_stats", models.fact_player_match_stats(valid))
+    # Wave 5 and 6: the player dimension, team statistics, the team dimension.
+    _, totals = concurrently(
+        lambda: tx.append("dim_players", models.dim_players(new_players)),
+        lambda: tx.replace(
+            "team_stat_totals",
+            models.merge_totals(tx.table("team_stat_totals"), models.team_stat_totals(new_team_facts)),
+        ),
+    )
+    _refresh_teams(tx, new_fact_matches, totals)
 
     if check:
         _check_before_publish(

@@ -47,7 +47,7 @@ WAREHOUSE_CTES = f"""
 md AS (
   SELECT match_id AS landed_match_id, batch_seq, raw_json,
     CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'OBJECT' ELSE false END AS is_json
-  FROM match_docs
+  FROM landed_matches
 ),
 md_keyed AS (
   SELECT *, CASE WHEN is_json THEN {_int(_field('raw_json', 'match_id'), 'BIGINT')} END AS doc_match_id FROM md
@@ -58,7 +58,7 @@ stg_matches AS (
   QUALIFY row_number() OVER (PARTITION BY doc_match_id ORDER BY batch_seq, raw_json DESC) = 1
 ),
 hero_list AS (
-  SELECT raw_json, batch_seq AS _ingest_seq FROM hero_docs ORDER BY batch_seq LIMIT 1
+  SELECT raw_json, batch_seq AS _ingest_seq FROM landed_heroes ORDER BY batch_seq LIMIT 1
 ),
 hero_elements AS (
   SELECT unnest(json_extract(raw_json, '$[*]')) AS h, generate_subscripts(json_extract(raw_json, '$[*]'), 1) - 1 AS pos
@@ -175,7 +175,7 @@ discovered AS (
 pd AS (
   SELECT batch_seq, raw_json,
     CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'OBJECT' ELSE false END AS is_json
-  FROM player_docs
+  FROM landed_players
 ),
 pd_problems AS (
   SELECT *,
@@ -216,7 +216,7 @@ dim_players AS (
 td AS (
   SELECT batch_seq, raw_json,
     CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'OBJECT' ELSE false END AS is_json
-  FROM team_docs
+  FROM landed_teams
 ),
 stg_teams AS (
   SELECT team_key, raw_json, batch_seq AS _ingest_seq FROM (
@@ -252,8 +252,22 @@ dim_teams_stats AS (
 """
 
 
-def _with(select: str) -> str:
-    return "WITH " + WAREHOUSE_CTES.strip() + "\n" + select.strip()
+def _landed(cut: int | None) -> str:
+    where = "" if cut is None else f" WHERE batch_seq <= {cut}"
+    return ",\n".join(
+        f"{alias} AS (SELECT * FROM {table}{where})"
+        for alias, table in [
+            ("landed_matches", "match_docs"),
+            ("landed_players", "player_docs"),
+            ("landed_teams", "team_docs"),
+            ("landed_heroes", "hero_docs"),
+        ]
+    )
+
+
+def _with(select: str, cut: int | None = None) -> str:
+    """The warehouse chain over the landed batches <= ``cut`` (all when None), then ``select``."""
+    return "WITH " + _landed(cut) + ",\n" + WAREHOUSE_CTES.strip() + "\n" + select.strip()
 
 
 def _hundredths_to_decimal(h: str) -> str:
@@ -389,10 +403,177 @@ FROM (SELECT fetch_id, pos, {_int(_field('e', 'match_id'), 'BIGINT')} AS match_i
 WHERE pos < 100""",
 }
 
+# Landing batch after which the rerun scenarios start, and the epoch second at
+# which a landing batch's UTC day begins (batch 1 is 2025-01-06).
+_CUT = 300
+
+
+def _day_start(batch: int) -> int:
+    return 1736121600 + (batch - 1) * 86400
+
+
+_HISTORY_CTES = f"""
+hist_entries AS (
+  SELECT fetch_id, team_id, fetched_at, pos, {_int(_field('e', 'match_id'), 'BIGINT')} AS match_id,
+    {_int(_field('e', 'start_time'), 'BIGINT')} AS start_time
+  FROM (SELECT fetch_id, team_id, fetched_at, unnest(l) AS e, (generate_subscripts(l, 1) - 1)::INTEGER AS pos
+        FROM (SELECT fetch_id, team_id, fetched_at, json_extract(raw_json, '$[*]') AS l FROM history_docs))
+),
+hist_window AS (
+  SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY start_time DESC NULLS LAST, pos)::INTEGER AS rank
+  FROM hist_entries WHERE pos < 100
+),
+judged AS (
+  SELECT w.*, CASE
+      WHEN w.match_id IN (SELECT match_id FROM fact_matches) THEN 'Already exists'
+      WHEN w.start_time IS NULL OR w.start_time <= (SELECT coalesce(max(start_time), 0) FROM fact_matches) THEN 'Too old'
+    END AS reason
+  FROM hist_window w
+),
+rerun_list AS (
+  SELECT * FROM judged WHERE fetch_id = (
+    SELECT arg_max(fetch_id, (fetched_at, fetch_id)) FROM history_docs
+    WHERE team_id = 7001 AND epoch(fetched_at) >= {_day_start(_CUT + 1)} AND epoch(fetched_at) < {_day_start(_CUT + 2)})
+)
+"""
+
+
+CUT_SELECTS = {
+    "high_water_mark": "SELECT coalesce(max(start_time), 0)::BIGINT AS mark FROM fact_matches",
+    "load_mode": """
+SELECT CASE WHEN count(*) = 0 THEN 'initial' ELSE 'incremental' END AS mode,
+  (CASE WHEN count(*) = 0 THEN 50 ELSE 3 END)::INTEGER AS match_limit
+FROM fact_matches""",
+}
+
+HISTORY_SELECTS = {
+    "history_selection_all_teams": f"""
+SELECT fetch_id, rank, match_id,
+  CASE WHEN reason IS NOT NULL THEN reason
+    WHEN row_number() OVER (PARTITION BY fetch_id, reason IS NULL ORDER BY rank) <= 3 THEN 'selected'
+    ELSE 'not reached' END AS status
+FROM judged WHERE epoch(fetched_at) >= {_day_start(_CUT + 1)}""",
+    "select_new_matches": """
+SELECT row_number() OVER (ORDER BY rank)::INTEGER AS rank, match_id, start_time
+FROM rerun_list WHERE reason IS NULL
+QUALIFY row_number() OVER (ORDER BY rank) <= 3""",
+    "skip_reasons": """
+SELECT match_id, start_time, reason, strftime(make_timestamp(start_time * 1000000), '%Y-%m-%d %H:%M:%S') AS start_time_text
+FROM rerun_list WHERE reason IS NOT NULL""",
+}
+
+FULL_SELECTS = {
+    "check_types": f"""
+, ld AS (SELECT row_number() OVER () AS rid, * FROM md),
+ld_entries AS (
+  SELECT rid, unnest(ps) AS p FROM (SELECT rid, json_extract(raw_json, '$.players[*]') AS ps FROM ld WHERE is_json)
+),
+ld_roster_bad AS (SELECT rid, bool_or({_ENTRY_BAD}) AS roster_bad FROM ld_entries GROUP BY rid),
+hd AS (
+  SELECT batch_seq, raw_json,
+    CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'ARRAY' ELSE false END AS is_array
+  FROM landed_heroes
+),
+hd_elements AS (
+  SELECT batch_seq, raw_json, unnest(json_extract(raw_json, '$[*]')) AS h FROM hd WHERE is_array
+),
+hd_bad AS (
+  SELECT batch_seq, raw_json, bool_or({_bad('h', 'id')}) AS bad FROM hd_elements GROUP BY batch_seq, raw_json
+)
+SELECT 'match_docs' AS source, ld.batch_seq, ld.raw_json,
+  CASE WHEN NOT ld.is_json THEN 'malformed'
+    WHEN ({_MATCH_BAD.replace('raw_json', 'ld.raw_json')}) OR coalesce(rb.roster_bad, false) THEN 'bad_value' END AS problem
+FROM ld LEFT JOIN ld_roster_bad rb USING (rid)
+WHERE NOT ld.is_json OR ({_MATCH_BAD.replace('raw_json', 'ld.raw_json')}) OR coalesce(rb.roster_bad, false)
+UNION ALL
+SELECT 'player_docs', batch_seq, raw_json, problem FROM pd_problems WHERE problem IS NOT NULL
+UNION ALL
+SELECT 'team_docs', batch_seq, raw_json,
+  CASE WHEN NOT is_json THEN 'malformed' WHEN {_bad('raw_json', 'team_id')} THEN 'bad_value' END
+FROM td WHERE NOT is_json OR {_bad('raw_json', 'team_id')}
+UNION ALL
+SELECT 'hero_docs', hd.batch_seq, hd.raw_json, CASE WHEN NOT hd.is_array THEN 'malformed' ELSE 'bad_value' END
+FROM hd LEFT JOIN hd_bad b USING (batch_seq, raw_json)
+WHERE NOT hd.is_array OR coalesce(b.bad, false)""",
+    "check_primary_key": """
+, cand AS (SELECT * FROM classified WHERE problem IS DISTINCT FROM 'bad_value'),
+cand_team AS (
+  SELECT match_id, radiant_team_id AS team_id FROM cand WHERE radiant_team_id > 0
+  UNION ALL SELECT match_id, dire_team_id FROM cand WHERE dire_team_id > 0
+),
+cand_player AS (
+  SELECT e.match_id, e.account_id FROM entries_flagged e JOIN cand USING (match_id) WHERE e.ident
+)
+SELECT 'fact_team_match_stats' AS table_name, match_id, team_id::BIGINT AS entity_id, count(*) AS occurrences
+FROM cand_team GROUP BY match_id, team_id HAVING count(*) > 1 OR match_id IS NULL OR team_id IS NULL
+UNION ALL
+SELECT 'fact_player_match_stats', match_id, account_id, count(*)
+FROM cand_player GROUP BY match_id, account_id HAVING count(*) > 1 OR match_id IS NULL OR account_id IS NULL""",
+    "check_foreign_key": """
+, cand AS (SELECT * FROM classified WHERE problem IS DISTINCT FROM 'bad_value'),
+cand_player AS (
+  SELECT e.match_id, e.account_id, e.hero_id,
+    CASE WHEN e.player_slot < 128 THEN cand.radiant_team_id ELSE cand.dire_team_id END AS team_id
+  FROM entries_flagged e JOIN cand USING (match_id) WHERE e.ident
+)
+SELECT 'hero' AS fk, match_id, account_id, hero_id::BIGINT AS missing_value FROM cand_player
+WHERE hero_id IS NOT NULL AND hero_id NOT IN (SELECT hero_id FROM dim_heroes)
+UNION ALL
+SELECT 'team', match_id, account_id, team_id::BIGINT FROM cand_player
+WHERE team_id IS NOT NULL AND team_id NOT IN (SELECT team_id FROM dim_teams)
+UNION ALL
+SELECT 'player', match_id, account_id, account_id FROM cand_player
+WHERE account_id NOT IN (SELECT account_id FROM dim_players)
+UNION ALL
+SELECT 'match', match_id, account_id, match_id FROM cand_player
+WHERE match_id NOT IN (SELECT match_id FROM fact_matches)""",
+    "delete_cascade": """
+, gone AS (SELECT match_id FROM fact_matches WHERE start_time < 1740787200)
+SELECT 'fact_matches' AS table_name, count(*) FILTER (WHERE start_time < 1740787200) AS removed,
+  count(*) FILTER (WHERE NOT coalesce(start_time < 1740787200, false)) AS remaining FROM fact_matches
+UNION ALL
+SELECT 'fact_team_match_stats', count(*) FILTER (WHERE match_id IN (SELECT match_id FROM gone) OR team_id = 7001),
+  count(*) FILTER (WHERE NOT (match_id IN (SELECT match_id FROM gone) OR team_id = 7001)) FROM fact_team_match_stats
+UNION ALL
+SELECT 'fact_player_match_stats', count(*) FILTER (WHERE match_id IN (SELECT match_id FROM gone)),
+  count(*) FILTER (WHERE match_id NOT IN (SELECT match_id FROM gone)) FROM fact_player_match_stats
+UNION ALL
+SELECT 'dim_teams', count(*) FILTER (WHERE team_id = 7001), count(*) FILTER (WHERE team_id <> 7001) FROM dim_teams""",
+    "delete_set_null": """
+SELECT match_id, account_id,
+  CASE WHEN team_id = 7001 AND 7001 IN (SELECT team_id FROM dim_teams) THEN NULL ELSE team_id END AS team_id,
+  CASE WHEN hero_id = (SELECT min(hero_id) FROM dim_heroes) THEN NULL ELSE hero_id END AS hero_id
+FROM fact_player_match_stats
+WHERE (team_id = 7001 AND 7001 IN (SELECT team_id FROM dim_teams)) OR hero_id = (SELECT min(hero_id) FROM dim_heroes)""",
+    "latest_staged_documents": f"""
+, player_keyed AS (
+  SELECT 'player' AS entity, profile_account_id::VARCHAR AS entity_key, batch_seq, raw_json
+  FROM pd_problems WHERE is_json AND profile_account_id IS NOT NULL
+),
+team_keyed AS (
+  SELECT 'team' AS entity, {_field('raw_json', 'team_id')} AS entity_key, batch_seq, raw_json
+  FROM td WHERE is_json AND {_field('raw_json', 'team_id')} IS NOT NULL
+),
+keyed AS (SELECT * FROM player_keyed UNION ALL SELECT * FROM team_keyed)
+SELECT entity, entity_key, arg_max(batch_seq, (batch_seq, raw_json)) AS batch_seq,
+  arg_max(raw_json, (batch_seq, raw_json)) AS raw_json, count(DISTINCT raw_json) AS versions
+FROM keyed GROUP BY entity, entity_key""",
+}
+
 # Queries whose result does not need the warehouse chain.
 _STANDALONE = {"read_hero_lists", "read_history_lists", "history_window"}
 
 
+def _with_extra(extra: str, cut: int | None = None) -> str:
+    """The warehouse chain, extra CTEs (text starting with a comma) and a final SELECT."""
+    return "WITH " + _landed(cut) + ",\n" + WAREHOUSE_CTES.strip() + "\n" + extra.strip()
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over the landed tables."""
-    return {name: (sql.strip() if name in _STANDALONE else _with(sql)) for name, sql in SELECTS.items()}
+    out = {name: (sql.strip() if name in _STANDALONE else _with(sql)) for name, sql in SELECTS.items()}
+    out.update({name: _with(sql, _CUT) for name, sql in CUT_SELECTS.items()})
+    out.update({name: _with_extra(", " + _HISTORY_CTES.strip() + "\n" + sql, _CUT) for name, sql in HISTORY_SELECTS.items()})
+    for name, sql in FULL_SELECTS.items():
+        out[name] = _with_extra(sql) if sql.lstrip().startswith(",") else _with(sql)
+    return out

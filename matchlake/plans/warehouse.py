@@ -13,7 +13,10 @@ copying its manifest into a new root.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +102,20 @@ class Warehouse:
         return other
 
 
+def concurrently(*steps: Callable[[], object], workers: int = 6) -> list:
+    """Run independent steps (each submitting its own Spark jobs) from driver threads.
+
+    Results come back in order; the first failure is raised.  Small loads are
+    dominated by per-job latency, which overlapping hides; large ones gain
+    from keeping the cluster busy while another step plans or commits.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=min(workers, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 class Transaction:
     """New segments of one load, published together by ``commit``."""
 
@@ -108,11 +125,14 @@ class Transaction:
         self.tables = {name: list(wh.manifest.get(name, [])) for name in TABLE_DDL}
         self.id = uuid.uuid4().hex[:12]
         self._n = 0
+        self._lock = threading.Lock()
         self.committed = False
 
     def _path(self, kind: str, name: str) -> str:
-        self._n += 1
-        return f"{self.wh.root}/{kind}/{name}/{self.id}-{self._n:03d}"
+        with self._lock:
+            self._n += 1
+            n = self._n
+        return f"{self.wh.root}/{kind}/{name}/{self.id}-{n:03d}"
 
     def table(self, name: str) -> DataFrame:
         """A table as this transaction sees it, uncommitted segments included."""
@@ -126,13 +146,15 @@ class Transaction:
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df`` as a new segment of ``name``; returns the segment as written."""
         path = self._write(name, df)
-        self.tables[name] = self.tables[name] + [path]
+        with self._lock:
+            self.tables[name] = self.tables[name] + [path]
         return self.wh.read_paths(name, [path])
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole content of ``name``; returns it as written."""
         path = self._write(name, df)
-        self.tables[name] = [path]
+        with self._lock:
+            self.tables[name] = [path]
         return self.wh.read_paths(name, [path])
 
     def materialize(self, df: DataFrame, tag: str) -> DataFrame:
