@@ -560,6 +560,92 @@ SELECT entity, entity_key, arg_max(batch_seq, (batch_seq, raw_json)) AS batch_se
 FROM keyed GROUP BY entity, entity_key""",
 }
 
+_COUNTED = ["stg_matches", "stg_players", "stg_teams", "hero_list", "dim_players", "dim_heroes", "dim_teams",
+            "fact_matches", "fact_team_match_stats", "fact_player_match_stats"]
+
+
+def _counts(tables: list[str]) -> str:
+    names = {"hero_list": "stg_heroes"}
+    return "\nUNION ALL ".join(f"SELECT '{names.get(t, t)}' AS table_name, count(*) AS row_count FROM {t}" for t in tables)
+
+
+def _sub(select: str, cut: int | None = None) -> str:
+    """A warehouse-chain query usable as a subquery."""
+    return "(" + _with(select, cut) + ")"
+
+
+def _composed() -> dict[str, str]:
+    b = _CUT + 1
+    heroes_of = """
+  SELECT hero_id, hero_name, hero_main_role FROM (
+    SELECT {id} AS hero_id, {name} AS hero_name, {attr} AS hero_main_role, pos
+    FROM (SELECT unnest(json_extract(raw_json, '$[*]')) AS h, generate_subscripts(json_extract(raw_json, '$[*]'), 1) - 1 AS pos
+          FROM hero_docs WHERE batch_seq = (SELECT {pick}(batch_seq) FROM hero_docs)))
+  WHERE hero_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hero_id ORDER BY pos) = 1"""
+    fields = dict(id=_int(_field("h", "id")), name=_field("h", "localized_name"), attr=_field("h", "primary_attr"))
+    return {
+        "full_load": _with(_counts(_COUNTED) + "\nUNION ALL SELECT 'quarantine', count(*) FROM classified WHERE problem IS NOT NULL"),
+        "rebuild_from_staging": _with(_counts(["dim_heroes", "dim_players", "dim_teams", "fact_matches",
+                                               "fact_team_match_stats", "fact_player_match_stats"])),
+        "full_refresh": _with("SELECT * FROM fact_matches"),
+        "stage_append": f"SELECT raw_json, batch_seq AS _ingest_seq FROM match_docs WHERE batch_seq <= {b}",
+        "stage_landed_batch": _with(f"""
+SELECT 'match' AS entity, match_id AS entity_id FROM stg_matches WHERE _ingest_seq = {b}
+UNION ALL SELECT 'player', account_id FROM stg_players WHERE _ingest_seq = {b}
+UNION ALL SELECT 'team', TRY_CAST(team_key AS BIGINT) FROM stg_teams WHERE _ingest_seq = {b}
+UNION ALL SELECT 'hero_list', NULL::BIGINT FROM hero_list WHERE _ingest_seq = {b}""", b),
+        "upsert_by_key": f"""
+WITH t AS ({heroes_of.format(pick='min', **fields)}),
+s AS ({heroes_of.format(pick='max', **fields)})
+SELECT coalesce(s.hero_id, t.hero_id) AS hero_id,
+  CASE WHEN s.hero_id IS NOT NULL THEN s.hero_name ELSE t.hero_name END AS hero_name,
+  CASE WHEN s.hero_id IS NOT NULL THEN s.hero_main_role ELSE t.hero_main_role END AS hero_main_role
+FROM t FULL OUTER JOIN s USING (hero_id)""",
+        "update_from": f"""
+SELECT t.team_id, t.team_name, t.region, s.total_matches, s.win_count, s.loss_count, s.avg_match_gold, s.avg_match_xp,
+  s.avg_match_kills, s.avg_match_deaths, s.avg_match_kda
+FROM {_sub("SELECT * FROM dim_teams", _CUT)} t
+LEFT JOIN {_sub("SELECT * FROM dim_teams_stats")} s USING (team_id)""",
+        "discover_teams": f"""
+SELECT DISTINCT n.team_id FROM (
+  SELECT team_id FROM {_sub(f"SELECT radiant_team_id AS team_id FROM valid WHERE batch_seq > {_CUT} UNION ALL SELECT dire_team_id FROM valid WHERE batch_seq > {_CUT}")}
+) n
+WHERE n.team_id IS NOT NULL AND n.team_id <> 0
+  AND n.team_id NOT IN (SELECT team_id FROM {_sub("SELECT team_id FROM dim_teams", _CUT)})
+  AND n.team_id::VARCHAR IN (SELECT team_key FROM {_sub("SELECT team_key FROM stg_teams")})""",
+        "append_strict": _with("""
+SELECT bad = 0 AS accepted, bad::BIGINT AS bad_keys,
+  (SELECT count(*) FROM fact_team_match_stats) + CASE WHEN bad = 0 THEN n ELSE 0 END AS rows_after
+FROM (
+  SELECT count(*) FILTER (WHERE s.match_id IS NULL OR s.team_id IS NULL OR r.k > 1 OR t.match_id IS NOT NULL) AS bad, count(*) AS n
+  FROM (SELECT f.match_id, f.team_id FROM (
+          SELECT match_id FROM fact_player_match_stats GROUP BY match_id HAVING count(*) <= 5) p
+        JOIN LATERAL (SELECT radiant_team_id AS team_id, match_id FROM fact_matches WHERE match_id = p.match_id
+                      UNION ALL SELECT dire_team_id, match_id FROM fact_matches WHERE match_id = p.match_id) f ON true) s
+  LEFT JOIN (SELECT match_id, team_id, count(*) AS k FROM (
+          SELECT f.match_id, f.team_id FROM (
+            SELECT match_id FROM fact_player_match_stats GROUP BY match_id HAVING count(*) <= 5) p
+          JOIN LATERAL (SELECT radiant_team_id AS team_id, match_id FROM fact_matches WHERE match_id = p.match_id
+                        UNION ALL SELECT dire_team_id, match_id FROM fact_matches WHERE match_id = p.match_id) f ON true)
+        GROUP BY match_id, team_id) r ON r.match_id = s.match_id AND r.team_id = s.team_id
+  LEFT JOIN (SELECT DISTINCT match_id, team_id FROM fact_team_match_stats) t
+    ON t.match_id = s.match_id AND t.team_id = s.team_id
+)"""),
+        "attach_match_details": _with_extra(", " + _HISTORY_CTES.strip() + f"""
+, selected AS (
+  SELECT row_number() OVER (ORDER BY rank)::INTEGER AS rank, match_id FROM rerun_list WHERE reason IS NULL
+  QUALIFY row_number() OVER (ORDER BY rank) <= 3
+),
+landed_upto AS (
+  SELECT batch_seq, raw_json, {_int(_field('raw_json', 'match_id'), 'BIGINT')} AS doc_match_id
+  FROM match_docs WHERE batch_seq <= {b} AND json_valid(raw_json) AND json_type(raw_json) = 'OBJECT'
+)
+SELECT s.match_id, s.rank, l.raw_json FROM selected s JOIN landed_upto l ON l.doc_match_id = s.match_id
+QUALIFY row_number() OVER (PARTITION BY s.match_id ORDER BY l.batch_seq, l.raw_json DESC) = 1""", _CUT),
+    }
+
+
 # Queries whose result does not need the warehouse chain.
 _STANDALONE = {"read_hero_lists", "read_history_lists", "history_window"}
 
@@ -576,4 +662,16 @@ def reference_queries() -> dict[str, str]:
     out.update({name: _with_extra(", " + _HISTORY_CTES.strip() + "\n" + sql, _CUT) for name, sql in HISTORY_SELECTS.items()})
     for name, sql in FULL_SELECTS.items():
         out[name] = _with_extra(sql) if sql.lstrip().startswith(",") else _with(sql)
+    out.update(_composed())
+    # A stream ends in the same state as a batch load of the same documents.
+    for stream, batch in STREAM_EQUIVALENTS.items():
+        out[stream] = out[batch]
     return out
+
+
+STREAM_EQUIVALENTS = {
+    "stream_ingest": "full_load",
+    "stream_player_facts": "fact_player_match_stats",
+    "stream_team_statistics": "dim_teams_stats",
+    "stream_quarantine_documents": "check_types",
+}
