@@ -633,3 +633,25 @@ def match_outcome_model(spark: SparkSession, landing_dir: str, train_fraction: f
     from matchlake.plans.outcome import match_outcome_model as fit_and_score
 
     return fit_and_score(models.match_sides(valid_matches(built_warehouse(spark, landing_dir))), train_fraction)
+
+
+def head_to_head(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The record between every pair of teams that met."""
+    from matchlake.plans.trends import head_to_head as record
+
+    return record(models.match_sides(valid_matches(built_warehouse(spark, landing_dir))))
+
+
+def hero_pick_trends(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Picks and win rate per hero, patch and UTC week."""
+    from matchlake.plans.trends import hero_pick_trends as trends
+
+    wh = built_warehouse(spark, landing_dir)
+    return trends(wh.table("fact_player_match_stats"), wh.table("fact_matches"), wh.table("dim_heroes"))
+
+
+def team_roster_stability(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of each team's monthly player slots filled by its five most frequent players."""
+    from matchlake.plans.trends import team_roster_stability as stability
+
+    return stability(built_warehouse(spark, landing_dir).table("fact_player_match_stats"))

@@ -393,6 +393,36 @@ SELECT fetch_id, team_id, pos, {_int(_field('e', 'match_id'), 'BIGINT')} AS matc
   {_int(_field('e', 'start_time'), 'BIGINT')} AS start_time
 FROM (SELECT fetch_id, team_id, unnest(l) AS e, (generate_subscripts(l, 1) - 1)::INTEGER AS pos
       FROM (SELECT fetch_id, team_id, json_extract(raw_json, '$[*]') AS l FROM history_docs))""",
+    "head_to_head": """
+SELECT least(radiant_team_id, dire_team_id) AS team_a, greatest(radiant_team_id, dire_team_id) AS team_b,
+  count(*) AS matches,
+  count(*) FILTER (WHERE (radiant_team_id < dire_team_id) = radiant_win) AS a_wins,
+  count(*) FILTER (WHERE (radiant_team_id < dire_team_id) <> radiant_win) AS b_wins,
+  count(*) FILTER (WHERE radiant_win IS NULL) AS undecided,
+  max(start_time) AS last_start_time
+FROM valid
+WHERE radiant_team_id > 0 AND dire_team_id > 0 AND radiant_team_id <> dire_team_id
+GROUP BY 1, 2""",
+    "hero_pick_trends": f"""
+SELECT p.hero_id, h.hero_name, m.patch, date_trunc('week', make_timestamp(p.start_time * 1000000))::DATE AS week_start,
+  count(*) AS picks, count(*) FILTER (WHERE p.win_flag) AS wins,
+  {_win_rate("count(*) FILTER (WHERE p.win_flag)", "count(*)")} AS win_rate
+FROM fact_player_match_stats p JOIN fact_matches m USING (match_id) JOIN dim_heroes h ON h.hero_id = p.hero_id
+WHERE p.start_time IS NOT NULL
+GROUP BY p.hero_id, h.hero_name, m.patch, week_start""",
+    "team_roster_stability": """
+SELECT team_id, month, matches, core_appearances,
+  CAST(((20000 * core_appearances + 5 * matches) // (10 * matches))::DECIMAL(20, 0) / 100 AS DECIMAL(10, 2)) AS core_share
+FROM (
+  SELECT c.team_id, c.month, m.matches, sum(c.n) AS core_appearances FROM (
+    SELECT team_id, month, account_id, n FROM (
+      SELECT team_id, date_trunc('month', make_timestamp(start_time * 1000000))::DATE AS month, account_id, count(*) AS n
+      FROM fact_player_match_stats WHERE team_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2, 3)
+    QUALIFY row_number() OVER (PARTITION BY team_id, month ORDER BY n DESC, account_id) <= 5) c
+  JOIN (SELECT team_id, date_trunc('month', make_timestamp(start_time * 1000000))::DATE AS month, count(DISTINCT match_id) AS matches
+        FROM fact_player_match_stats WHERE team_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2) m
+    USING (team_id, month)
+  GROUP BY c.team_id, c.month, m.matches)""",
     "history_window": f"""
 SELECT fetch_id, row_number() OVER (PARTITION BY fetch_id ORDER BY start_time DESC NULLS LAST, pos)::INTEGER AS rank,
   pos, match_id, start_time
