@@ -11,7 +11,7 @@ lists can be judged at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.timefmt import epoch_text
@@ -22,14 +22,11 @@ INCREMENTAL_LIMIT = 3
 HISTORY_DEPTH = 100
 
 
-def load_mode(fact_matches: DataFrame | None, limit: int | None = None) -> DataFrame:
+def load_mode(fact_matches: DataFrame | None, limit: int | None = None, spark: SparkSession | None = None) -> DataFrame:
     """mode ('initial' when the match facts are missing or empty, else 'incremental') and match_limit."""
-    spark = None
     if fact_matches is None:
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.getActiveSession()
-        base = spark.range(1).select(F.lit(0).cast("bigint").alias("n"))
+        session = spark or SparkSession.getActiveSession()
+        base = session.range(1).select(F.lit(0).cast("bigint").alias("n"))
     else:
         base = fact_matches.agg(F.count(F.lit(1)).alias("n"))
     initial = F.col("n") == 0

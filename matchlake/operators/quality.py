@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.casts import any_true, bad_int
-from matchlake.operators.matches import parse_match_documents
+from matchlake.operators.matches import parse_match_documents, spread
 from matchlake.operators.staging import profile_problem
 from matchlake.schemas import FOREIGN_KEYS, HERO_LIST_DDL, PRIMARY_KEYS
 from matchlake.sources.documents import player_profiles, team_documents
@@ -34,7 +34,7 @@ def match_problems(parsed: DataFrame) -> DataFrame:
 
 
 def match_doc_problems(match_docs: DataFrame) -> DataFrame:
-    return match_problems(parse_match_documents(match_docs.select("batch_seq", "raw_json")))
+    return match_problems(parse_match_documents(spread(match_docs).select("batch_seq", "raw_json")))
 
 
 def player_doc_problems(player_docs: DataFrame) -> DataFrame:
@@ -105,11 +105,15 @@ def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent row."""
-    parent_keys = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    return child.where(F.col(child_col).isNotNull()).join(
-        parent_keys, F.col(child_col) == F.col("_pk"), "left_anti"
-    )
+    """Child rows whose non-NULL reference has no parent row.
+
+    Parent keys are first reduced to those the child refers to (a semi-join
+    whose small side can be broadcast), so checking a new batch against a
+    large parent scans the parent's key column without shuffling it.
+    """
+    refs = child.select(F.col(child_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    found = parent.select(F.col(parent_col).alias("_pk")).join(refs, "_pk", "left_semi").distinct()
+    return child.where(F.col(child_col).isNotNull()).join(found, F.col(child_col) == F.col("_pk"), "left_anti")
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str | None = None) -> DataFrame:

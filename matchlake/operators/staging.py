@@ -44,8 +44,15 @@ def first_landing_per_key(docs: DataFrame, key: Column, key_name: str, payload:
 
 
 def unseen(candidates: DataFrame, staged: DataFrame, key: str) -> DataFrame:
-    """Candidates whose key is not staged yet."""
-    return candidates.join(staged.select(key), key, "left_anti")
+    """Candidates whose key is not staged yet.
+
+    The staged key column is semi-joined with the candidates' keys first, so
+    the large side is only scanned (the batch's keys can be broadcast) and
+    the anti-join runs between two batch-sized inputs.
+    """
+    keys = candidates.select(key).where(F.col(key).isNotNull()).distinct()
+    already = staged.select(key).join(keys, key, "left_semi").distinct()
+    return candidates.join(already, key, "left_anti")
 
 
 def stage_append(staged: DataFrame, docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.timefmt import epoch_of
+from matchlake.functions.timefmt import BATCH_ONE_EPOCH, SECONDS_PER_DAY, epoch_of, instant_seconds
 from matchlake.operators import incremental as inc
 from matchlake.operators import models, quality, staging
 from matchlake.operators.matches import classify_matches, parse_matches
@@ -329,7 +329,7 @@ def rerun(
 
 def load_mode(spark: SparkSession, landing_dir: str, cut: int = CUT_BATCH, limit: int | None = None) -> DataFrame:
     if cut == 0:
-        return inc.load_mode(None, limit)
+        return inc.load_mode(None, limit, spark)
     return inc.load_mode(built_warehouse(spark, landing_dir, cut).table("fact_matches"), limit)
 
 
@@ -364,8 +364,6 @@ def catch_up_loads(
     hist = history_fetched_after_batch(read_landed(spark, landing_dir, "history_docs"), cut).where(
         F.col("team_id") == F.lit(team_id)
     )
-    from matchlake.functions.timefmt import BATCH_ONE_EPOCH, SECONDS_PER_DAY, instant_seconds
-
     fetches = (
         hist.select(
             "fetch_id",
@@ -480,8 +478,8 @@ def refresh_team_statistics(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def check_types(spark: SparkSession, landing_dir: str) -> DataFrame:
-    d = landed(spark, landing_dir)
-    return quality.check_types(d.match_docs, d.player_docs, d.team_docs, d.hero_docs)
+    """Landed documents failing their types; a load records them in ``rejected_documents``."""
+    return built_warehouse(spark, landing_dir).table("rejected_documents")
 
 
 def _candidate_matches(wh: Warehouse) -> DataFrame:

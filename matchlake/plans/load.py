@@ -60,16 +60,25 @@ def _stage_heroes(tx: Transaction, hero_docs: DataFrame) -> DataFrame:
     return staged
 
 
-def _refresh_teams(tx: Transaction, new_fact_matches: DataFrame, totals: DataFrame) -> None:
-    """Name every known team from staged documents and attach its statistics from the running totals."""
-    ids = (
-        tx.table("dim_teams")
-        .select("team_id")
-        .unionByName(models.team_ids_of_matches(new_fact_matches))
-        .distinct()
+def _refresh_teams(tx: Transaction, new_fact_matches: DataFrame, new_teams: DataFrame, totals: DataFrame) -> None:
+    """Name new teams, rename teams whose document was staged in this load, attach statistics.
+
+    Only documents of this load and documents of newly seen team ids are
+    parsed; names of known teams change only when their first document is
+    staged, since a staged document is never replaced.
+    """
+    known = tx.table("dim_teams").select("team_id", "team_name", "region")
+    new_ids = models.team_ids_of_matches(new_fact_matches).join(known.select("team_id"), "team_id", "left_anti")
+    docs_of_new = tx.table("stg_teams").join(
+        new_ids.select(F.col("team_id").cast("string").alias("team_key")), "team_key", "left_semi"
+    )
+    named_new = models.name_teams(new_ids, docs_of_new)
+    renames = models.team_names(new_teams).where(F.col("name").isNotNull())
+    renamed = known.join(renames, known["team_id"].cast("string") == renames["team_key"], "left").select(
+        "team_id", F.coalesce(F.col("name"), F.col("team_name")).alias("team_name"), "region"
     )
-    named = models.name_teams(ids, tx.table("stg_teams"))
-    tx.replace("dim_teams", models.with_stats(named, models.stats_from_totals(totals)))
+    teams = renamed.unionByName(named_new)
+    tx.replace("dim_teams", models.with_stats(teams, models.stats_from_totals(totals)))
 
 
 def _check_before_publish(tx: Transaction, new: dict[str, DataFrame]) -> None:
@@ -163,7 +172,7 @@ def load_documents(
             models.merge_totals(tx.table("team_stat_totals"), models.team_stat_totals(new_team_facts)),
         ),
     )
-    _refresh_teams(tx, new_fact_matches, totals)
+    _refresh_teams(tx, new_fact_matches, new_teams, totals)
 
     if check:
         _check_before_publish(

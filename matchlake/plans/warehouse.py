@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.schemas import TABLE_DDL, table_schema
+from matchlake.schemas import TABLE_DDL, TABLE_SORT, table_schema
 
 MANIFEST_DDL = "version BIGINT, table_name STRING, paths ARRAY<STRING>"
 
@@ -140,7 +140,10 @@ class Transaction:
 
     def _write(self, name: str, df: DataFrame) -> str:
         path = self._path("tables", name)
-        _conform(df, name).write.mode("errorifexists").parquet(path)
+        out = _conform(df, name)
+        if name in TABLE_SORT:
+            out = out.sortWithinPartitions(*TABLE_SORT[name])
+        out.write.mode("errorifexists").parquet(path)
         return path
 
     def append(self, name: str, df: DataFrame) -> DataFrame:

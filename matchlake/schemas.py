@@ -234,6 +234,18 @@ CORE_TABLES = [
     "fact_player_match_stats",
 ]
 
+# Sort order of rows inside each written file, so Parquet min/max statistics
+# let scans that filter on a team or account skip row groups.
+TABLE_SORT = {
+    "stg_matches": ["match_id"],
+    "stg_players": ["account_id"],
+    "parsed_matches": ["match_id"],
+    "fact_team_match_stats": ["team_id", "match_id"],
+    "fact_player_match_stats": ["team_id", "account_id"],
+    "fact_matches": ["match_id"],
+    "dim_players": ["account_id"],
+}
+
 PRIMARY_KEYS = {
     "stg_matches": ["match_id"],
     "dim_players": ["account_id"],
