@@ -653,3 +653,10 @@ def team_roster_stability(spark: SparkSession, landing_dir: str) -> DataFrame:
     from matchlake.plans.trends import team_roster_stability as stability
 
     return stability(built_warehouse(spark, landing_dir).table("fact_player_match_stats"))
+
+
+def player_form(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each player's mean KDA over their ten previous matches, for every player fact."""
+    from matchlake.plans.form import player_form as form
+
+    return form(built_warehouse(spark, landing_dir).table("fact_player_match_stats"))

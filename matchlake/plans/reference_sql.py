@@ -423,6 +423,17 @@ FROM (
         FROM fact_player_match_stats WHERE team_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2) m
     USING (team_id, month)
   GROUP BY c.team_id, c.month, m.matches)""",
+    "player_form": f"""
+SELECT account_id, match_id, start_time, kda, prior_matches,
+  {_hundredths_to_decimal("(CASE WHEN d > 0 THEN sign(n) * ((2 * abs(n) + d) // (2 * d)) END)::DECIMAL(20, 0)")} AS form_kda
+FROM (
+  SELECT account_id, match_id, start_time, kda,
+    (count(*) OVER w)::INTEGER AS prior_matches,
+    sum(round(kda * 100)::BIGINT) OVER w AS n,
+    count(kda) OVER w AS d
+  FROM fact_player_match_stats
+  WHERE account_id IS NOT NULL AND start_time IS NOT NULL AND match_id IS NOT NULL
+  WINDOW w AS (PARTITION BY account_id ORDER BY start_time, match_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))""",
     "history_window": f"""
 SELECT fetch_id, row_number() OVER (PARTITION BY fetch_id ORDER BY start_time DESC NULLS LAST, pos)::INTEGER AS rank,
   pos, match_id, start_time
