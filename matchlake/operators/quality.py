@@ -120,21 +120,44 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, paren
     return orphans(child, parent, child_col, parent_col or child_col)
 
 
-def integrity_counts(tables: dict[str, DataFrame]) -> DataFrame:
+def key_collisions(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``existing`` whose key is also a key of ``new``.
+
+    The existing table is only scanned for its key columns and semi-joined
+    with the new keys, so appending a batch never shuffles the whole table.
+    """
+    return existing.select(*keys).join(new.select(*keys).distinct(), keys, "left_semi")
+
+
+def integrity_counts(
+    tables: dict[str, DataFrame],
+    parents: dict[str, DataFrame] | None = None,
+    existing: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """check_name, violations for every primary and foreign key whose tables are given.
 
-    pk_<table>: rows whose key is NULL or repeated.  fk_*: child rows with a
-    non-NULL reference missing from the parent.
+    pk_<table>: rows of ``tables`` whose key is NULL or repeated.  fk_*: rows
+    of a child in ``tables`` with a non-NULL reference missing from the
+    parent, looked up in ``parents`` first.  new_<table>: when ``tables``
+    holds only rows about to be appended and ``existing`` the table before
+    them, existing rows with a key among the new ones.
     """
+    parents = parents or {}
+    existing = existing or {}
     parts = []
+
+    def add(check: str, rows: DataFrame) -> None:
+        parts.append(rows.select(F.lit(check).alias("check_name"), F.col("v").cast("bigint").alias("violations")))
+
     for name, keys in PRIMARY_KEYS.items():
         if name in tables:
-            v = key_violations(tables[name], keys).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("v"))
-            parts.append(v.select(F.lit(f"pk_{name}").alias("check_name"), F.col("v").cast("bigint").alias("violations")))
+            add(f"pk_{name}", key_violations(tables[name], keys).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("v")))
+            if name in existing:
+                add(f"new_{name}", key_collisions(existing[name], tables[name], keys).agg(F.count(F.lit(1)).alias("v")))
     for check, child, ccol, parent, pcol in FOREIGN_KEYS:
-        if child in tables and parent in tables:
-            v = orphans(tables[child], tables[parent], ccol, pcol).agg(F.count(F.lit(1)).alias("v"))
-            parts.append(v.select(F.lit(check).alias("check_name"), F.col("v").cast("bigint").alias("violations")))
+        parent_rows = parents.get(parent, tables.get(parent))
+        if child in tables and parent_rows is not None:
+            add(check, orphans(tables[child], parent_rows, ccol, pcol).agg(F.count(F.lit(1)).alias("v")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -82,17 +82,17 @@ def _refresh_teams(tx: Transaction, new_fact_matches: DataFrame, new_teams: Data
 
 
 def _check_before_publish(tx: Transaction, new: dict[str, DataFrame]) -> None:
-    """Keys of the new rows must be unique and their references must resolve."""
-    tables = {
-        "dim_players": tx.table("dim_players"),
-        "dim_heroes": tx.table("dim_heroes"),
-        "dim_teams": tx.table("dim_teams"),
-        "fact_matches": tx.table("fact_matches"),
-        "stg_matches": new["stg_matches"],
-        "fact_team_match_stats": new["fact_team_match_stats"],
-        "fact_player_match_stats": new["fact_player_match_stats"],
-    }
-    bad = [r for r in integrity_counts(tables).collect() if r.violations]
+    """Keys of the new rows must be unique and new, and their references must resolve.
+
+    Appended tables are checked on their new rows only (plus a semi-join of
+    the published keys with the new ones), so the cost of a load follows the
+    batch, not the warehouse.  Dimensions rewritten by the load are checked
+    whole.
+    """
+    whole = {name: tx.table(name) for name in ("dim_players", "dim_heroes", "dim_teams", "fact_matches")}
+    tables = {**new, "dim_heroes": whole["dim_heroes"], "dim_teams": whole["dim_teams"]}
+    published = {name: tx.wh.table(name) for name in new}
+    bad = [r for r in integrity_counts(tables, parents=whole, existing=published).collect() if r.violations]
     if bad:
         raise IntegrityError(", ".join(f"{r.check_name}={r.violations}" for r in bad))
 
@@ -165,7 +165,7 @@ def load_documents(
     )
 
     # Wave 5 and 6: the player dimension, team statistics, the team dimension.
-    _, totals = concurrently(
+    new_dim_players, totals = concurrently(
         lambda: tx.append("dim_players", models.dim_players(new_players)),
         lambda: tx.replace(
             "team_stat_totals",
@@ -179,6 +179,8 @@ def load_documents(
             tx,
             {
                 "stg_matches": new_matches,
+                "fact_matches": new_fact_matches,
+                "dim_players": new_dim_players,
                 "fact_team_match_stats": new_team_facts,
                 "fact_player_match_stats": new_player_facts,
             },

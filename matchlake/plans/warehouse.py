@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.schemas import TABLE_DDL, TABLE_SORT, table_schema
+from matchlake.schemas import PRIMARY_KEYS, TABLE_DDL, TABLE_SORT, table_schema
 
 MANIFEST_DDL = "version BIGINT, table_name STRING, paths ARRAY<STRING>"
 
@@ -93,6 +93,31 @@ class Warehouse:
     def begin(self) -> "Transaction":
         return Transaction(self)
 
+    def compact(self, names: list[str] | None = None, min_segments: int = 2) -> int:
+        """Rewrite each table holding at least ``min_segments`` segments as one segment.
+
+        Appending loads leave one segment per load in every appended table;
+        compacting folds them into one, published as the next version.  Rows
+        are range-partitioned on the table's sort order followed by its key,
+        so every file covers a narrow key range (tight min/max statistics)
+        and a hot leading value still spreads over several files; adaptive
+        execution sizes the files.  Nothing is deleted: earlier versions keep
+        their segments.  Returns the version now current.
+        """
+        picked = [n for n in (names or sorted(self.manifest)) if len(self.manifest.get(n, [])) >= min_segments]
+        if not picked:
+            return self.version
+        tx = self.begin()
+
+        def rewrite(name: str) -> None:
+            order = list(TABLE_SORT.get(name, []))
+            order += [k for k in PRIMARY_KEYS.get(name, []) if k not in order]
+            rows = tx.table(name)
+            tx.replace(name, rows.repartitionByRange(*order) if order else rows)
+
+        concurrently(*(lambda n=n: rewrite(n) for n in picked))
+        return tx.commit()
+
     def clone(self, root: str) -> "Warehouse":
         """A new warehouse at ``root`` whose first version shares this version's segments."""
         other = Warehouse(self.spark, root)
