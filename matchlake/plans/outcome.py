@@ -2,9 +2,8 @@
 
 Features come from ``match_sides``: for each side, the team's decided
 matches and wins that started strictly before the match.  The running record
-is computed in two levels so that no window holds one team's whole history:
-a per-(team, day) total whose running sum is taken over days (at most one row
-per day of the feed's span), plus a running count inside the team's day.
+comes from ``operators.running.sums_before``, so no task holds one team's
+whole history, however many matches that team has.
 
 A logistic regression is trained on matches before a time cut (by default
 the 80th percentile of start times) and scores every match; the later ones
@@ -16,44 +15,34 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.timefmt import SECONDS_PER_DAY
+from matchlake.operators.running import sums_before
 
 FEATURES = ["radiant_prior_rate", "dire_prior_rate", "radiant_prior_games", "dire_prior_games", "rate_gap"]
 
 
 def prior_records(sides: DataFrame) -> DataFrame:
-    """match_id, side, prior_games, prior_wins: the team's decided matches before this one."""
+    """match_id, side, prior_games, prior_wins: the team's decided matches before this one.
+
+    Matches starting at the same second do not see each other.
+    """
     s = sides.where(F.col("team_id").isNotNull() & (F.col("team_id") > 0) & F.col("start_time").isNotNull())
-    s = s.withColumn("day", F.floor(F.col("start_time") / F.lit(SECONDS_PER_DAY)).cast("bigint"))
-    s = s.withColumn("decided", F.col("win").isNotNull().cast("int")).withColumn(
-        "won", F.coalesce(F.col("win").cast("int"), F.lit(0))
-    )
-    per_day = s.groupBy("team_id", "day").agg(F.sum("decided").alias("g"), F.sum("won").alias("w"))
-    before_day = Window.partitionBy("team_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    day_base = per_day.select(
-        "team_id",
-        "day",
-        F.coalesce(F.sum("g").over(before_day), F.lit(0)).alias("g0"),
-        F.coalesce(F.sum("w").over(before_day), F.lit(0)).alias("w0"),
-    )
-    # Matches starting at the same second do not see each other.
-    same_day = Window.partitionBy("team_id", "day").orderBy("start_time").rangeBetween(Window.unboundedPreceding, -1)
-    within = s.select(
+    s = s.select(
         "match_id",
         "side",
         "team_id",
-        "day",
-        F.coalesce(F.sum("decided").over(same_day), F.lit(0)).alias("g1"),
-        F.coalesce(F.sum("won").over(same_day), F.lit(0)).alias("w1"),
+        "start_time",
+        F.col("win").isNotNull().cast("int").alias("decided"),
+        F.coalesce(F.col("win").cast("int"), F.lit(0)).alias("won"),
     )
-    return within.join(day_base, ["team_id", "day"]).select(
+    before = sums_before(s, "team_id", "start_time", ["decided", "won"])
+    return s.join(before, ["team_id", "start_time"]).select(
         "match_id",
         "side",
-        (F.col("g0") + F.col("g1")).cast("bigint").alias("prior_games"),
-        (F.col("w0") + F.col("w1")).cast("bigint").alias("prior_wins"),
+        F.col("decided_before").cast("bigint").alias("prior_games"),
+        F.col("won_before").cast("bigint").alias("prior_wins"),
     )
 
 

@@ -45,14 +45,24 @@ def _expected(rows, last=10):
     return out
 
 
+@pytest.fixture
+def many_partitions(spark):
+    # Keep every sort partition, so the hot account really spans several of them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 @pytest.mark.parametrize("block_rows,partitions", [(10, 1), (11, 7), (16, 13), (4096, 3)])
-def test_form_equals_brute_force(spark, block_rows, partitions):
+def test_form_equals_brute_force(spark, many_partitions, block_rows, partitions):
     rows = _built_rows()
-    facts = spark.createDataFrame(rows, SCHEMA).repartition(partitions)
-    got = {
-        (r.account_id, r.match_id): (r.start_time, r.kda, r.prior_matches, r.form_kda)
-        for r in player_form(facts, last=10, block_rows=block_rows).collect()
-    }
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        facts = spark.createDataFrame(rows, SCHEMA)
+        out = player_form(facts, last=10, block_rows=block_rows)
+        got = {(r.account_id, r.match_id): (r.start_time, r.kda, r.prior_matches, r.form_kda) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == _expected(rows)
 
 
@@ -70,7 +80,7 @@ def test_bad_parameters(spark):
         player_form(facts, last=10, block_rows=5)
 
 
-def test_form_on_warehouse_equals_one_window(spark, data_dir):
+def test_form_on_warehouse_equals_one_window(spark, many_partitions, data_dir):
     landing = os.path.join(data_dir, "sf0.01")
     facts = jobs.fact_player_match_stats(spark, landing)
     got = player_form(facts, block_rows=16)
