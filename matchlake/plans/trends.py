@@ -5,8 +5,9 @@
 * ``team_roster_stability``: how much of a team's month its five most
   frequent players carried.
 
-All are grouped aggregations with map-side partial aggregation; the only
-window is over one team's accounts in one month.
+All are grouped aggregations with map-side partial aggregation; the one
+ranking (a team's most frequent accounts in a month) is taken in two stages
+so a team with very many accounts is not ranked in one task.
 """
 
 from __future__ import annotations
@@ -61,6 +62,25 @@ def hero_pick_trends(player_facts: DataFrame, fact_matches: DataFrame, dim_heroe
     )
 
 
+def top_per_group(rows: DataFrame, group: list[str], order: list, k: int, spread_by: str, buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, which must be a total order.
+
+    The top k are taken first inside (group, hash bucket of ``spread_by``) and
+    then among those candidates, so a group with very many rows is ranked by
+    many tasks and the final window holds at most ``k * buckets`` rows.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))
+    first = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    candidates = (
+        rows.withColumn("_bucket", bucket)
+        .withColumn("_rank", F.row_number().over(first))
+        .where(F.col("_rank") <= k)
+        .drop("_bucket", "_rank")
+    )
+    final = Window.partitionBy(*group).orderBy(*order)
+    return candidates.withColumn("_rank", F.row_number().over(final)).where(F.col("_rank") <= k).drop("_rank")
+
+
 def team_roster_stability(player_facts: DataFrame, core: int = 5) -> DataFrame:
     """team_id, month, matches, core_appearances, core_share (percent of the team's player slots).
 
@@ -73,8 +93,7 @@ def team_roster_stability(player_facts: DataFrame, core: int = 5) -> DataFrame:
         F.date_trunc("month", epoch_to_ntz(F.col("start_time"))).cast("date").alias("month"),
     )
     per_account = f.groupBy("team_id", "month", "account_id").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("team_id", "month").orderBy(F.col("n").desc(), F.col("account_id").asc())
-    core_rows = per_account.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= core)
+    core_rows = top_per_group(per_account, ["team_id", "month"], [F.col("n").desc(), F.col("account_id").asc()], core, "account_id")
     core_sum = core_rows.groupBy("team_id", "month").agg(F.sum("n").alias("core_appearances"))
     matches = f.groupBy("team_id", "month").agg(F.countDistinct("match_id").alias("matches"))
     return matches.join(core_sum, ["team_id", "month"]).select(
