@@ -25,7 +25,7 @@ from matchlake.operators import models, quality, staging
 from matchlake.operators.matches import classify_matches, parse_matches
 from matchlake.operators.merge import append_strict, require_unique, update_from, upsert_by_key
 from matchlake.plans import analytics, reports
-from matchlake.plans.load import FULL_LOAD_TABLES, full_load as run_full_load, load_documents, table_counts
+from matchlake.plans.load import full_load as run_full_load, load_documents, table_counts
 from matchlake.plans.warehouse import IntegrityError, Warehouse
 from matchlake.schemas import STAT_COLUMNS
 from matchlake.session import scratch_path
