@@ -58,7 +58,7 @@ def avg_match_duration(
     return out.orderBy(F.col("avg_duration_minutes").desc_nulls_first(), F.col("team_name").asc())
 
 
-def _mean_kda(kda: Column) -> Column:
+def mean_kda(kda: Column) -> Column:
     """Exact mean of stored 2-place KDAs, rounded half up to 2 places, as DECIMAL(10,2)."""
     return units_to_decimal(round_ratio(F.sum(double_to_units(kda)), F.count(kda), 0), 2)
 
@@ -69,7 +69,7 @@ def top_players_by_kda(
     """The k player names with the highest mean per-match KDA while playing for the team."""
     f = _team_filter(player_facts.select("account_id", "team_id", "kda"), team_id)
     rows = f.join(dim_players.select("account_id", "player_name"), "account_id")
-    out = rows.groupBy("player_name").agg(_mean_kda(F.col("kda")).alias("avg_kda"))
+    out = rows.groupBy("player_name").agg(mean_kda(F.col("kda")).alias("avg_kda"))
     return out.orderBy(F.col("avg_kda").desc_nulls_first(), F.col("player_name").asc()).limit(k)
 
 
@@ -82,7 +82,7 @@ def kda_leaderboard(
     )
     out = (
         rows.groupBy("player_name")
-        .agg(_mean_kda(F.col("kda")).alias("avg_kda"), F.count(F.lit(1)).alias("matches_played"))
+        .agg(mean_kda(F.col("kda")).alias("avg_kda"), F.count(F.lit(1)).alias("matches_played"))
         .where(F.col("matches_played") > F.lit(more_than))
     )
     return out.orderBy(F.col("avg_kda").desc_nulls_first(), F.col("player_name").asc()).limit(k)

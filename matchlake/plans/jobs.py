@@ -660,3 +660,11 @@ def player_form(spark: SparkSession, landing_dir: str) -> DataFrame:
     from matchlake.plans.form import player_form as form
 
     return form(built_warehouse(spark, landing_dir).table("fact_player_match_stats"))
+
+
+def player_hero_mastery(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each player's matches, wins, win rate and mean KDA on every hero they played."""
+    from matchlake.plans.trends import player_hero_mastery as mastery
+
+    wh = built_warehouse(spark, landing_dir)
+    return mastery(wh.table("fact_player_match_stats"), wh.table("dim_heroes"))

@@ -423,6 +423,13 @@ FROM (
         FROM fact_player_match_stats WHERE team_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2) m
     USING (team_id, month)
   GROUP BY c.team_id, c.month, m.matches)""",
+    "player_hero_mastery": f"""
+SELECT p.account_id, p.hero_id, h.hero_name, count(*) AS matches, count(*) FILTER (WHERE p.win_flag) AS wins,
+  {_win_rate("count(*) FILTER (WHERE p.win_flag)", "count(*)")} AS win_rate,
+  {_mean_kda()} AS avg_kda, min(p.start_time) AS first_start_time, max(p.start_time) AS last_start_time
+FROM fact_player_match_stats p LEFT JOIN dim_heroes h ON h.hero_id = p.hero_id
+WHERE p.account_id IS NOT NULL AND p.hero_id IS NOT NULL
+GROUP BY p.account_id, p.hero_id, h.hero_name""",
     "player_form": f"""
 SELECT account_id, match_id, start_time, kda, prior_matches,
   {_hundredths_to_decimal("(CASE WHEN d > 0 THEN sign(n) * ((2 * abs(n) + d) // (2 * d)) END)::DECIMAL(20, 0)")} AS form_kda

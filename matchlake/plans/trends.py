@@ -4,6 +4,7 @@
 * ``hero_pick_trends``: picks and win rate per hero, patch and week.
 * ``team_roster_stability``: how much of a team's month its five most
   frequent players carried.
+* ``player_hero_mastery``: each player's record on each hero they played.
 
 All are grouped aggregations with map-side partial aggregation; the one
 ranking (a team's most frequent accounts in a month) is taken in two stages
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.numeric import round_ratio, units_to_decimal
 from matchlake.functions.timefmt import epoch_to_ntz
-from matchlake.plans.analytics import win_rate
+from matchlake.plans.analytics import mean_kda, win_rate
 
 
 def head_to_head(sides: DataFrame) -> DataFrame:
@@ -100,3 +101,32 @@ def team_roster_stability(player_facts: DataFrame, core: int = 5) -> DataFrame:
         "team_id", "month", "matches", "core_appearances",
         units_to_decimal(round_ratio(F.col("core_appearances") * 100, F.col("matches") * core, 2), 2).alias("core_share"),
     )
+
+
+def player_hero_mastery(player_facts: DataFrame, dim_heroes: DataFrame) -> DataFrame:
+    """account_id, hero_id, hero_name, matches, wins, win_rate, avg_kda, first_start_time, last_start_time.
+
+    One row per account and hero it played.  win_rate is 100 * wins /
+    matches and avg_kda the mean KDA, both half up to 2 places; a hero
+    missing from the hero dimension keeps its row with a NULL name.
+    """
+    f = player_facts.where(F.col("account_id").isNotNull() & F.col("hero_id").isNotNull())
+    agg = f.groupBy("account_id", "hero_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("win_flag")).alias("wins"),
+        mean_kda(F.col("kda")).alias("avg_kda"),
+        F.min("start_time").alias("first_start_time"),
+        F.max("start_time").alias("last_start_time"),
+    )
+    names = F.broadcast(dim_heroes.select("hero_id", "hero_name"))
+    return agg.join(names, "hero_id", "left").select(
+        "account_id",
+        "hero_id",
+        "hero_name",
+        "matches",
+        "wins",
+        win_rate(F.col("wins"), F.col("matches")).alias("win_rate"),
+        "avg_kda",
+        "first_start_time",
+        "last_start_time",
+    )
