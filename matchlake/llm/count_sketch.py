@@ -7,12 +7,15 @@ occurs twice always has its bit set; an item that occurs once has it set when an
 shares its counter, which gets more frequent as the corpus grows.  Users treat the bit as
 a filter before an exact step, so a full sketch costs time and never a result.
 
-The merged sketch has a fixed size of 128 MB, whatever the input, and is broadcast.
+The merged sketch is broadcast.  It takes at most 128 MB, whatever the input, and is sent compressed, as few
+of its bits are set until it fills up.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,25 @@ _BLOCKS = 1 << (CELL_BITS - _BLOCK_BITS)
 _HELD = 16 << 20
 
 
+class Sketch:
+    """The merged bits by block, unpacked where they are first used."""
+
+    def __init__(self, blocks: dict[int, bytes]):
+        self.blocks = blocks
+
+    @cached_property
+    def bits(self) -> np.ndarray:
+        found = np.zeros((_BLOCKS, 1 << (_BLOCK_BITS - 3)), dtype=np.uint8)
+        for block, packed in self.blocks.items():
+            found[block] = np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+        return found.reshape(-1)
+
+    def maybe_repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each item may occur more than once; never false for one that does."""
+        cells = _cells(hashes)
+        return (self.bits[cells >> np.uint32(3)] >> (np.uint8(7) - (cells & np.uint32(7)).astype(np.uint8))) & np.uint8(1) == 1
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
 
@@ -48,7 +70,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, counts = -1, np.zeros(1 << _BLOCK_BITS, dtype=np.int64)
 
     def result() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(counts > 1).tobytes()])], ["block", "bits"])
+        packed = zlib.compress(np.packbits(counts > 1).tobytes(), 1)
+        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([packed])], ["block", "bits"])
 
     for batch in batches:
         blocks = batch["block"].to_numpy()
@@ -80,14 +103,5 @@ def repeated_items(frame: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator
 
     counted = frame.mapInArrow(count, "block int, cells binary")
     merged = counted.repartition("block").sortWithinPartitions("block").mapInArrow(_merge, "block int, bits binary").toArrow()
-    sketch = np.zeros((_BLOCKS, 1 << (_BLOCK_BITS - 3)), dtype=np.uint8)
-    for batch in merged.to_batches():
-        for block, bits in zip(batch["block"].to_pylist(), batch["bits"]):
-            sketch[block] = np.frombuffer(bits.as_buffer(), dtype=np.uint8)
-    return frame.sparkSession.sparkContext.broadcast(sketch.reshape(-1))
-
-
-def maybe_repeated(sketch: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each item may occur more than once; never false for one that does."""
-    cells = _cells(hashes)
-    return (sketch[cells >> np.uint32(3)] >> (np.uint8(7) - (cells & np.uint32(7)).astype(np.uint8))) & np.uint8(1) == 1
+    blocks = dict(zip(merged["block"].to_pylist(), merged["bits"].to_pylist()))
+    return frame.sparkSession.sparkContext.broadcast(Sketch(blocks))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .buffers import range_hashes, text_slices
-from .count_sketch import maybe_repeated, repeated_items
+from .count_sketch import repeated_items
 from .scratch import written
 from .suffixes import common_prefixes, suffix_array
 
@@ -150,7 +150,7 @@ def remove_repeated_bytes(
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for anchors, row, begin, end, first, data in _stretches(batch["text"], length):
-                kept = np.flatnonzero(maybe_repeated(sketch.value, anchors))
+                kept = np.flatnonzero(sketch.value.maybe_repeated(anchors))
                 size = (end - begin)[kept]
                 texts = [data[a : a + n].tobytes() for a, n in zip(first[kept], size)]
                 digests = range_hashes(data, first[kept], first[kept] + size)

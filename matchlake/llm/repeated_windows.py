@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .buffers import range_hashes, sequence_hashes, text_slices, word_ranges
-from .count_sketch import maybe_repeated, repeated_items
+from .count_sketch import repeated_items
 
 WINDOW_WORDS = 13
 
@@ -70,7 +70,7 @@ def remove_repeated_windows(
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for hashes, row, position in _windows(batch["text"], length):
-                found = maybe_repeated(sketch.value, hashes)
+                found = sketch.value.maybe_repeated(hashes)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[found].view(np.int64)), batch["id"].take(pa.array(row[found])), pa.array(position[found])],
                     ["window", "id", "position"],
