@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from .buffers import range_hashes, text_slices
 from .count_sketch import repeated_items
+from .packed import packed, unpack
 from .scratch import written
 from .suffixes import common_prefixes, suffix_array
 
@@ -117,8 +118,8 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 def _without_ranges(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     """Bytes of each text, bytes removed, removed runs, and the bytes left."""
     rows = []
-    for text, covered in zip(texts.cast(pa.binary()), ranges):
-        data = text.as_py() or b""
+    for text, covered in zip(texts, ranges):
+        data = unpack(text.as_py())
         if not covered.is_valid:
             rows.append((len(data), 0, 0, data))
             continue
@@ -193,7 +194,8 @@ def remove_repeated_bytes(
         .agg(F.collect_list(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("ranges"))
     )
     clean = F.arrow_udf(_without_ranges, "struct<n_bytes:long,n_removed:long,n_spans:long,left:binary>")
-    return rows.join(covered, "id", "left").select(F.col("id").alias(id_column), clean("text", "ranges").alias("c")).select(id_column, "c.*")
+    texts = rows.select("id", packed(F.col("text")).alias("text"))
+    return texts.join(covered, "id", "left").select(F.col("id").alias(id_column), clean("text", "ranges").alias("c")).select(id_column, "c.*")
 
 
 def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
