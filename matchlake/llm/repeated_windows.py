@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .buffers import range_hashes, sequence_hashes, text_slices, word_ranges
 from .count_sketch import repeated_items
+from .packed import packed, unpack
 
 WINDOW_WORDS = 13
 
@@ -36,8 +37,8 @@ def _windows(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.nda
 def _without_windows(texts: pa.Array, covered: pa.Array, length: int) -> pa.Array:
     """Number of words, number removed, and the words left, joined by one space."""
     rows = []
-    for text, positions in zip(texts.cast(pa.binary()), covered):
-        words = (text.as_py() or b"").split()
+    for text, positions in zip(texts, covered):
+        words = unpack(text.as_py()).split()
         if positions.is_valid:
             change = np.zeros(len(words) + 1, dtype=np.int64)
             at = np.asarray(positions.values)
@@ -78,18 +79,17 @@ def remove_repeated_windows(
 
     kind = rows.schema["id"].dataType.simpleString()
     windows = known.mapInArrow(candidates, f"window long, id {kind}, position int")
-    earliest = (
-        windows.groupBy("window").agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).where("earliest < latest")
-    )
+    earliest = windows.groupBy("window").agg(F.min("id").alias("earliest"))
     covered = (
-        windows.join(earliest.select("window", "earliest"), "window")
+        windows.join(earliest, "window")
         .where(F.col("id") > F.col("earliest"))
         .groupBy("id")
         .agg(F.collect_set("position").alias("positions"))
     )
     clean = F.arrow_udf(lambda t, p: _without_windows(t, p, length), "struct<n_words:long,n_removed:long,text:string>")
     return (
-        rows.join(covered, "id", "left")
+        rows.select("id", packed(F.col("text")).alias("text"))
+        .join(covered, "id", "left")
         .select(F.col("id").alias(id_column), clean("text", "positions").alias("c"))
         .select(id_column, "c.*")
     )

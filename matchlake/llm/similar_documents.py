@@ -8,7 +8,7 @@ a prefix.  The more repeated shingles the shortest prefix has, the more candidat
 the longer a prefix is published (k grows), and the more published shingles must be shared before
 the whole sets are compared.
 
-No pair is ever a row.  Every published shingle names the most central document that published it, and all
+No pair is ever a row.  Every shingle of a shortest prefix names the most central document that has it there, and all
 documents that share the shingle meet in that document's family.  Families are compared with
 matrix products inside tasks; a large one is cut into blocks, and every two blocks meet in a task of their own.
 The work inside one family grows with the square of its number of different texts; equal
@@ -32,7 +32,7 @@ from .scratch import written
 SHINGLE_WORDS = 4
 PERCENT = 85
 #: Documents of a family that are compared in one task, at most twice as many.
-BLOCK = 1024
+BLOCK = 1536
 _CODES = 4096
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -77,7 +77,7 @@ def _shared(owner: np.ndarray, code: np.ndarray, documents: int) -> np.ndarray:
         present = np.zeros((documents, min(_CODES, width - start)), dtype=np.float32)
         present[owner[first:last], code[first:last] - start] = 1
         total += present @ present.T
-    return total.astype(np.int64)
+    return total.astype(np.int32)
 
 
 def _family_links(members: pa.StructArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,8 +146,9 @@ def similar_components(
     )
     firsts = sets.where("open > 0").select(F.col("first").alias("id"))
     candidates = described.where("matches is not null").join(firsts, "id", "left_semi")
+    shortest = (F.col("published") - F.col("matches") + 1).cast("int")
     postings = candidates.select(
-        "id", (F.col("own") / F.col("n")).alias("own"), F.explode(F.slice("shingles", F.lit(1), F.col("published").cast("int"))).alias("shingle")
+        "id", (F.col("own") / F.col("n")).alias("own"), F.explode(F.slice("shingles", F.lit(1), shortest)).alias("shingle")
     )
     centres = postings.groupBy("shingle").agg(F.min(F.struct("own", "id")).alias("c"), F.max("id").alias("last"), F.min("id").alias("least"))
     centres = centres.where("least < last").select("shingle", F.col("c.id").alias("family"))
@@ -157,7 +158,8 @@ def similar_components(
     cells = (
         members.join(sizes, "family")
         .withColumn("own_block", own_block)
-        .select("family", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "own_block")
+        .select("family", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "own_block", "blocks")
+        .where("blocks = 1 or other != own_block")
         .select("family", "id", F.least("own_block", "other").alias("i"), F.greatest("own_block", "other").alias("j"))
     )
     grouped = (
