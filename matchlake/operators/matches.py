@@ -18,8 +18,6 @@ facts, in this order of precedence:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +39,6 @@ from matchlake.schemas import (
 )
 from matchlake.sources.documents import is_object
 
-# Hero dimensions up to this many ids are inlined into the validity check as a
-# literal array; larger ones go through a join.
-HERO_LITERAL_LIMIT = 100_000
-
 ROSTER_TYPE = (
     "struct<pos: INT, account_id: BIGINT, personaname_state: STRING, personaname: STRING, "
     "name_state: STRING, name: STRING, " + ", ".join(f"{f}: INT" for f in ROSTER_INT_FIELDS) + ">"
@@ -80,16 +74,13 @@ def _entry_is_bad(e: Column) -> Column:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Spread documents over all cores when the scan yields fewer splits than that.
+    """Spread documents over all cores when they come from fewer files than that.
 
-    Large landings already arrive in many splits and are left alone, so this
-    never adds a shuffle at scale; a small landing in one file would
-    otherwise be parsed by a single task.
+    Large landings have many files and are left alone; a small landing in one
+    file would otherwise be parsed by a single task.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
+    return docs.repartition(cores) if len(docs.inputFiles()) < cores else docs
 
 
 def parse_match_documents(docs: DataFrame) -> DataFrame:
@@ -151,43 +142,27 @@ def _identified_ids(roster: Column) -> Column:
     return F.transform(F.filter(roster, lambda e: identified(e["account_id"])), lambda e: e["account_id"])
 
 
-def classify_matches(parsed: DataFrame, dim_heroes: DataFrame, hero_ids: Iterable[int] | None = None) -> DataFrame:
+def classify_matches(parsed: DataFrame, dim_heroes: DataFrame) -> DataFrame:
     """Add ``problem`` (NULL for a valid match) to parsed matches.
 
-    The hero check inlines the hero ids when the hero dimension is small
-    enough (it comes from one landed document); otherwise it anti-joins the
-    identified roster entries with the dimension.
+    The hero check anti-joins the identified roster entries with the hero dimension.
     """
     roster = F.col("roster")
     ids = _identified_ids(roster)
     duplicate = F.size(ids) != F.size(F.array_distinct(ids))
     same_team = (F.col("radiant_team_id") == F.col("dire_team_id")) & (F.col("radiant_team_id") > 0)
 
-    if hero_ids is None:
-        rows = dim_heroes.select("hero_id").where(F.col("hero_id").isNotNull()).limit(HERO_LITERAL_LIMIT + 1).collect()
-        hero_ids = None if len(rows) > HERO_LITERAL_LIMIT else sorted({r.hero_id for r in rows})
-
-    if hero_ids is not None:
-        known = F.array(*[F.lit(int(h)) for h in hero_ids]).cast("array<int>")
-        unknown = F.exists(
-            roster,
-            lambda e: identified(e["account_id"])
-            & e["hero_id"].isNotNull()
-            & ~F.array_contains(known, e["hero_id"]),
-        )
-        with_flag = parsed.withColumn("_unknown_hero", unknown)
-    else:
-        entries = parsed.select("match_id", F.explode(roster).alias("e")).where(
-            identified(F.col("e.account_id")) & F.col("e.hero_id").isNotNull()
-        )
-        offenders = (
-            entries.select("match_id", F.col("e.hero_id").alias("hero_id"))
-            .join(dim_heroes.select("hero_id"), "hero_id", "left_anti")
-            .select("match_id")
-            .distinct()
-            .withColumn("_unknown_hero", F.lit(True))
-        )
-        with_flag = parsed.join(offenders, "match_id", "left").fillna({"_unknown_hero": False})
+    entries = parsed.select("match_id", F.explode(roster).alias("e")).where(
+        identified(F.col("e.account_id")) & F.col("e.hero_id").isNotNull()
+    )
+    offenders = (
+        entries.select("match_id", F.col("e.hero_id").alias("hero_id"))
+        .join(dim_heroes.select("hero_id"), "hero_id", "left_anti")
+        .select("match_id")
+        .distinct()
+        .withColumn("_unknown_hero", F.lit(True))
+    )
+    with_flag = parsed.join(offenders, "match_id", "left").fillna({"_unknown_hero": False})
 
     problem = (
         F.when(F.col("bad_value"), F.lit("bad_value"))

@@ -93,7 +93,7 @@ def hero_win_rate(
 ) -> DataFrame:
     """hero_name, win_rate, total_matches_played for heroes picked at least min_picks times, best first."""
     f = _team_filter(player_facts.select("hero_id", "team_id", "win_flag"), team_id)
-    rows = f.join(F.broadcast(dim_heroes.select("hero_id", "hero_name")), "hero_id")
+    rows = f.join(dim_heroes.select("hero_id", "hero_name"), "hero_id")
     out = (
         rows.groupBy("hero_name")
         .agg(
@@ -133,7 +133,7 @@ def kda_quantiles_by_hero(dim_heroes: DataFrame, player_facts: DataFrame, accura
         F.count(F.lit(1)).alias("picks"),
         F.percentile_approx("kda", [0.5, 0.9], accuracy).alias("q"),
     )
-    return q.join(F.broadcast(dim_heroes.select("hero_id", "hero_name")), "hero_id").select(
+    return q.join(dim_heroes.select("hero_id", "hero_name"), "hero_id").select(
         "hero_id",
         "hero_name",
         "picks",

@@ -43,12 +43,19 @@ def landed(spark: SparkSession, landing_dir: str) -> Landed:
     return Landed.read(spark, landing_dir)
 
 
+def _built_key(spark: SparkSession, landing_dir: str, upto: int | None = None) -> tuple:
+    docs = landed(spark, landing_dir)
+    tables = (docs.match_docs, docs.player_docs, docs.team_docs, docs.hero_docs)
+    files = frozenset(file for table in tables for file in table.inputFiles())
+    return spark.sparkContext.applicationId, files, upto
+
+
 def built_warehouse(spark: SparkSession, landing_dir: str, upto: int | None = None) -> Warehouse:
     """The warehouse after a full load of the landed batches <= ``upto`` (all when None).
 
-    Built once per session and reused read-only by every job that needs it.
+    Built once per session and set of landed files, and reused read-only by every job that needs it.
     """
-    key = (spark.sparkContext.applicationId, landing_dir.rstrip("/"), upto)
+    key = _built_key(spark, landing_dir, upto)
     if key in _BUILT:
         root, version = _BUILT[key]
         return Warehouse(spark, root, version)
@@ -218,12 +225,12 @@ def discover_teams(spark: SparkSession, landing_dir: str, cut: int = CUT_BATCH)
 def full_load(spark: SparkSession, landing_dir: str, batches_per_run: int | None = None) -> DataFrame:
     """Row counts of every table after loading all landed documents into a new warehouse.
 
-    The warehouse becomes the session's shared full-load warehouse when there
-    is none yet, so later queries read it instead of loading again.
+    The warehouse becomes the session's shared full-load warehouse, so later
+    queries read it instead of loading again.
     """
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     run_full_load(wh, landed(spark, landing_dir), batches_per_run)
-    _BUILT.setdefault((spark.sparkContext.applicationId, landing_dir.rstrip("/"), None), (wh.root, wh.version))
+    _BUILT[_built_key(spark, landing_dir)] = (wh.root, wh.version)
     return table_counts(wh)
 
 
@@ -307,9 +314,12 @@ def incremental_load(
 
 def rerun(
     spark: SparkSession, wh: Warehouse, landing_dir: str, team_id: int, batch: int,
-    limit: int | None = None, oldest_first: bool = False, fetch: DataFrame | None = None,
+    limit: int | None = None, oldest_first: bool = False, fetch: DataFrame | None = None, loaded: int | None = None,
 ) -> DataFrame:
-    """One incremental run on ``wh`` for the documents landed up to ``batch``; returns the matches added."""
+    """One incremental run on ``wh`` for the documents landed up to ``batch``; returns the matches added.
+
+    Player, team and hero documents are staged from the batches after ``loaded`` (the one before ``batch`` by default).
+    """
     docs = landed(spark, landing_dir)
     if fetch is None:
         hist = history_fetched_in_batch(read_landed(spark, landing_dir, "history_docs"), batch)
@@ -321,7 +331,8 @@ def rerun(
         F.col("match_id"), F.lit(None).cast("bigint").alias("feed_team_id"), "batch_seq",
         F.lit(None).cast("timestamp").alias("landed_at"), "raw_json",
     )
-    batch_docs = docs.only(batch)
+    since = batch - 1 if loaded is None else loaded
+    batch_docs = docs.where_batch(lambda b: (b > F.lit(since)) & (b <= F.lit(batch)))
     run_docs = Landed(match_rows, batch_docs.player_docs, batch_docs.team_docs, batch_docs.hero_docs)
     result = load_documents(wh, run_docs)
     return result.new_fact_matches.select("match_id", "start_time")
@@ -357,8 +368,8 @@ def catch_up_loads(
 
     One row per judged history entry and run: run (1-based), fetch_id,
     match_id, status: 'loaded' when the run added it, 'selected, no
-    document' when chosen but never landed, or the skip reason.  Runs stop
-    after the first run that selects nothing.
+    document' when chosen but never landed, or the skip reason.  A fetch that
+    selects nothing loads nothing; the documents landed until then are staged by the next load.
     """
     wh = working_copy(spark, landing_dir, cut)
     hist = history_fetched_after_batch(read_landed(spark, landing_dir, "history_docs"), cut).where(
@@ -376,10 +387,15 @@ def catch_up_loads(
         .collect()
     )
     runs = []
+    loaded_batch = cut
     for run, f in enumerate(fetches, start=1):
         fetch = hist.where(F.col("fetch_id") == F.lit(f.fetch_id))
         labels = inc.label_entries(inc.history_window(fetch), wh.table("fact_matches"), _limit_for(wh, limit))
-        added = rerun(spark, wh, landing_dir, team_id, int(f.batch), limit, fetch=fetch)
+        if labels.where(F.col("status") == "selected").isEmpty():
+            runs.append(labels.select(F.lit(run).alias("run"), "fetch_id", "match_id", "status"))
+            continue
+        added = rerun(spark, wh, landing_dir, team_id, int(f.batch), limit, fetch=fetch, loaded=loaded_batch)
+        loaded_batch = int(f.batch)
         loaded = added.select("match_id").withColumn("_added", F.lit(True))
         status = (
             F.when(F.col("status") != "selected", F.col("status"))
@@ -391,8 +407,6 @@ def catch_up_loads(
                 F.lit(run).alias("run"), "fetch_id", "match_id", status.alias("status")
             )
         )
-        if labels.where(F.col("status") == "selected").isEmpty():
-            break
     if not runs:
         return spark.createDataFrame([], "run INT, fetch_id BIGINT, match_id BIGINT, status STRING")
     return reduce(DataFrame.unionByName, runs)

@@ -128,10 +128,12 @@ def load_documents(
     # Wave 2: the new matches (first landing of each unseen id), and rejected documents.
     def rejected() -> None:
         if record_rejected:
-            tx.append(
-                "rejected_documents",
-                check_types(landed.match_docs, landed.player_docs, landed.team_docs, landed.hero_docs, parsed),
-            )
+            found = check_types(landed.match_docs, landed.player_docs, landed.team_docs, landed.hero_docs, parsed)
+            known = tx.table("rejected_documents")
+            # A rerun over the same documents records nothing again, and genuine repeats stay repeated.
+            # A stream delivers each row once, so all of its rows are new.
+            found = found.select(known.columns)
+            tx.append("rejected_documents", found if stream_commit is not None else found.exceptAll(known))
 
     new, _ = concurrently(
         lambda: tx.materialize(

@@ -36,7 +36,7 @@ def preview_player_facts(player_facts: DataFrame, n: int = 10) -> DataFrame:
 def _latest_per_key(docs: DataFrame, entity: str) -> DataFrame:
     """entity, entity_key, batch_seq, raw_json of the newest landing per key, and its number of versions."""
     newest = F.max(F.struct("batch_seq", "raw_json")).alias("w")
-    return docs.groupBy("entity_key").agg(newest, F.countDistinct("raw_json").alias("versions")).select(
+    return docs.groupBy("entity_key").agg(newest, F.countDistinct(F.sha2("raw_json", 256)).alias("versions")).select(
         F.lit(entity).alias("entity"),
         "entity_key",
         F.col("w.batch_seq").alias("batch_seq"),
@@ -70,7 +70,7 @@ def relanded_match_changes(match_docs: DataFrame, stg_matches: DataFrame) -> Dat
     per = (
         docs.select(F.col("doc_match_id").alias("match_id"), "batch_seq", "raw_json")
         .groupBy("match_id")
-        .agg(F.max("batch_seq").alias("last_batch"), F.countDistinct("raw_json").alias("versions"))
+        .agg(F.max("batch_seq").alias("last_batch"), F.countDistinct(F.sha2("raw_json", 256)).alias("versions"))
         .where(F.col("versions") > 1)
     )
     return per.join(stg_matches.select("match_id", F.col("_ingest_seq").alias("staged_batch")), "match_id").select(
@@ -91,7 +91,7 @@ def late_match_report(valid_matches: DataFrame) -> DataFrame:
     marks = per_batch.select("batch_seq", F.coalesce(F.max("batch_max").over(w), F.lit(0).cast("bigint")).alias("mark_before"))
     # Batches are landing days, so the marks table stays small as matches grow.
     return (
-        m.join(F.broadcast(marks), "batch_seq")
+        m.join(marks, "batch_seq")
         .where(F.col("start_time") <= F.col("mark_before"))
         .select(
             "match_id",

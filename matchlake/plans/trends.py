@@ -57,7 +57,7 @@ def hero_pick_trends(player_facts: DataFrame, fact_matches: DataFrame, dim_heroe
     agg = with_patch.groupBy("hero_id", "patch", "week_start").agg(
         F.count(F.lit(1)).alias("picks"), F.count_if(F.col("win_flag")).alias("wins")
     )
-    return agg.join(F.broadcast(dim_heroes.select("hero_id", "hero_name")), "hero_id").select(
+    return agg.join(dim_heroes.select("hero_id", "hero_name"), "hero_id").select(
         "hero_id", "hero_name", "patch", "week_start", "picks", "wins",
         win_rate(F.col("wins"), F.col("picks")).alias("win_rate"),
     )
@@ -118,7 +118,7 @@ def player_hero_mastery(player_facts: DataFrame, dim_heroes: DataFrame) -> DataF
         F.min("start_time").alias("first_start_time"),
         F.max("start_time").alias("last_start_time"),
     )
-    names = F.broadcast(dim_heroes.select("hero_id", "hero_name"))
+    names = dim_heroes.select("hero_id", "hero_name")
     return agg.join(names, "hero_id", "left").select(
         "account_id",
         "hero_id",

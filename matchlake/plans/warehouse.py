@@ -53,15 +53,23 @@ class Warehouse:
                 latest = rows.agg(F.max("version").alias("v")).collect()[0].v
                 version = int(latest) if latest is not None else 0
             picked = rows.where(F.col("version") == F.lit(version)).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return 0, {}
         return version, {r.table_name: list(r.paths) for r in picked}
 
     def _publish(self, version: int, tables: dict[str, list[str]]) -> None:
         rows = [(version, name, paths) for name, paths in sorted(tables.items())]
         df = self.spark.createDataFrame(rows, MANIFEST_DDL).coalesce(1)
-        # errorifexists: two writers racing for one version cannot both publish.
-        df.write.mode("errorifexists").json(f"{self.root}/_manifest/v{version:010d}")
+        try:
+            df.write.mode("errorifexists").json(f"{self.root}/_manifest/v{version:010d}")
+        except AnalysisException as error:
+            # A version that can be read belongs to another writer; an empty folder was left by a writer that died.
+            if error.getCondition() != "PATH_ALREADY_EXISTS" or self._read_manifest(version)[1]:
+                raise
+            self._publish(version + 1, tables)
+            return
         self.version, self.manifest = version, dict(tables)
 
     # ------------------------------------------------------------ reading

@@ -26,11 +26,13 @@ def is_object(parsed: Column, raw: Column) -> Column:
 
     ``_corrupt_record`` is set on a syntax error and, with partial results,
     when a nested field has the wrong shape; only the second kind still has
-    top-level keys.
+    top-level keys.  The parser stops at the closing brace, so text after it
+    shows only when the document stands as the one element of an array.
     """
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1, F.lit(False))
     return F.when(parsed.isNull(), F.lit(False)).when(
-        parsed["_corrupt_record"].isNull(), F.lit(True)
-    ).otherwise(F.json_object_keys(raw).isNotNull())
+        parsed["_corrupt_record"].isNull(), alone
+    ).otherwise(F.json_object_keys(raw).isNotNull() & alone)
 
 
 def match_documents(match_docs: DataFrame) -> DataFrame:

@@ -79,21 +79,28 @@ def last_epoch(wh: Warehouse, stream: str) -> int:
 
 
 class WarehouseSink:
-    """foreachBatch target that loads each micro-batch into a warehouse exactly once."""
+    """foreachBatch target that loads each micro-batch into a warehouse exactly once.
 
-    def __init__(self, warehouse_root: str, stream: str = "documents"):
+    Micro-batches are remembered by the id of the streaming query, which lives in its checkpoint: a
+    restart continues, and another feed into the same warehouse counts its own.
+    """
+
+    def __init__(self, warehouse_root: str, stream: str | None = None):
         self.warehouse_root = warehouse_root
         self.stream = stream
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         wh = Warehouse(spark, self.warehouse_root).create_tables()
-        if epoch_id <= last_epoch(wh, self.stream):
+        stream = self.stream or spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not stream:
+            raise ValueError("name the stream when the sink is called outside a streaming query")
+        if epoch_id <= last_epoch(wh, stream):
             return
         # Parse once per micro-batch: the rows are persisted for the many jobs of one load.
         feed = batch.persist()
         try:
-            marker = spark.createDataFrame([(self.stream, int(epoch_id))], "stream STRING, epoch BIGINT")
+            marker = spark.createDataFrame([(stream, int(epoch_id))], "stream STRING, epoch BIGINT")
             load_documents(wh, feed_to_landed(feed), stream_commit=marker)
         finally:
             feed.unpersist()

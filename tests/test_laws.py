@@ -8,6 +8,7 @@ from matchlake.plans import jobs, load
 from matchlake.plans.warehouse import Warehouse
 from matchlake.schemas import CORE_TABLES
 from matchlake.session import scratch_path
+from matchlake.sources.documents import read_match_documents
 from matchlake.sources.landed import DOCUMENT_KINDS, Landed
 from matchlake.streaming.ingest import WarehouseSink, ingest_available
 from tests.landing import write_landing
@@ -67,9 +68,7 @@ def test_rerun_changes_nothing(spark, landing):
     before = contents(wh)
     result = load.load_documents(wh, docs.where_batch(lambda b: b > 0))
     assert result.new_matches.count() == 0 and result.new_players.count() == 0
-    after = contents(wh)
-    after["rejected_documents"] = before["rejected_documents"]
-    assert after == before
+    assert contents(wh) == before
 
 
 def test_failed_load_leaves_previous_version(spark, landing, monkeypatch):
@@ -100,7 +99,7 @@ def test_stream_equals_batch_and_replays_are_skipped(spark, landing, tmp_path):
     got = contents(streamed)
     assert got == contents(batch)
     # A micro-batch replayed after its publish changes nothing.
-    sink = WarehouseSink(wh_root)
+    sink = WarehouseSink(wh_root, streamed.table("stream_commits").first().stream)
     replay = spark.read.parquet(feed["match_docs"]).select(
         F.lit("match_docs").alias("kind"), "batch_seq", "landed_at", F.col("match_id").alias("doc_id"), "raw_json"
     )
@@ -123,3 +122,37 @@ def test_newest_first_with_limit_skips_older_matches_for_good(spark, tmp_path):
                        104: "Already exists", 105: "Already exists"}
     again = jobs.rerun(spark, wh, landing, 10, 2, fetch=fetch)
     assert again.count() == 0
+
+
+def test_two_feeds_with_their_own_checkpoints_both_arrive(spark, tmp_path):
+    wh_root = scratch_path(spark, "law")
+    for feed, match_id in (("a", 1), ("b", 2)):
+        source = write_landing(spark, str(tmp_path), matches=[(match_id, m(match_id, 1700000000, [(1, 0)]))], heroes=[(1, HEROES)])
+        wh = ingest_available(spark, {k: f"{source}/{k}.parquet" for k in DOCUMENT_KINDS}, wh_root, str(tmp_path / f"checkpoint-{feed}"))
+    assert sorted(r.match_id for r in wh.table("fact_matches").collect()) == [1, 2]
+
+
+def test_load_after_an_interrupted_publish(spark, landing):
+    docs = Landed.read(spark, landing)
+    wh = load.full_load(Warehouse(spark, scratch_path(spark, "law")), docs.upto(2))
+    # a writer that died while publishing leaves a version folder without a readable file
+    spark.range(0).write.json(f"{wh.root}/_manifest/v{wh.version + 1:010d}")
+    assert Warehouse(spark, wh.root).version == wh.version
+    load.full_load(wh, docs.where_batch(lambda b: b > 2))
+    whole = load.full_load(Warehouse(spark, scratch_path(spark, "law")), docs)
+    assert contents(Warehouse(spark, wh.root)) == contents(whole)
+
+
+def test_catch_up_reads_past_an_idle_list(spark, tmp_path):
+    matches = [(1, m(1, 1700000000, [(1, 0)])), (2, m(2, 1700000100, [(2, 0)])), (4, m(3, 1700000200, [(3, 0)]))]
+    lists = [[2, 1], [2, 1], [3, 2, 1]]
+    history = [(70 + i, 10, 2 + i, [{"match_id": k, "start_time": 1700000000 + 100 * (k - 1)} for k in ids]) for i, ids in enumerate(lists)]
+    landing = write_landing(spark, str(tmp_path), matches=matches, heroes=[(1, HEROES)], history=history)
+    runs = jobs.catch_up_loads(spark, landing, team_id=10, cut=1).where("status = 'loaded'").collect()
+    assert sorted((r.run, r.match_id) for r in runs) == [(1, 2), (3, 3)]
+
+
+def test_text_after_the_closing_brace_is_malformed(spark):
+    # deliberately broken documents
+    rows = spark.createDataFrame([(1, t) for t in ('{"match_id":1} trailing', '{"match_id":1},{}', '{"match_id":1}')], "batch_seq long, raw_json string")
+    assert [r.is_json for r in read_match_documents(rows).collect()] == [False, False, True]
