@@ -41,7 +41,7 @@ _BLOCKS = frozenset(
     "th thead tr ul".split()
 )
 _LEFT_OUT = frozenset("nav footer aside form dialog menu head".split())
-#: Parts left out that stand around the main text; others can stand inside it and cost one word each.
+#: Parts left out that stand around the main text; others can stand inside it and cost as little as a tag there.
 _EDGES = frozenset("nav footer header head menu".split())
 _GAP = "part left out"
 _MAIN = frozenset(["article", "main"])
@@ -163,7 +163,7 @@ def learn_costs(pages: DataFrame, id_column: str = "page_id", html_column: str =
         outside += around
     share = (sum(inside.values()) + 1) / (sum(outside.values()) + 1)
     odds = {tag: math.log(share * (outside[tag] + 0.5) / (inside[tag] + 0.5)) for tag in inside | outside}
-    return {tag: INSIDE_COST + WORDS_PER_UNIT * max(0.0, value) for tag, value in odds.items()} | {_GAP: 1.0}
+    return {tag: INSIDE_COST + WORDS_PER_UNIT * max(0.0, value) for tag, value in odds.items()} | {_GAP: INSIDE_COST}
 
 
 def extract_text(

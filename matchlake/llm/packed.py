@@ -11,8 +11,8 @@ def _pack(texts: pa.Array) -> pa.Array:
     codec = pa.Codec("zstd")
     packed = []
     for text in texts.cast(pa.binary()):
-        data = text.as_buffer() if text.is_valid else None
-        packed.append(data and len(data).to_bytes(8, "little") + codec.compress(data, asbytes=True))
+        data = text.as_py()
+        packed.append(len(data).to_bytes(8, "little") + codec.compress(data, asbytes=True) if data else None)
     return pa.array(packed, pa.binary())
 
 

@@ -1,7 +1,7 @@
 """Remove every byte string of a given length that also starts elsewhere.
 
 Equal strings must meet in one task without sending every suffix of the corpus.  Each window of
-200 bytes has an anchor, the 32 bytes in it with the smallest hash; equal windows have
+200 bytes has an anchor, the 64 bytes in it with the smallest hash; equal windows have
 equal anchors.  Windows that follow one another mostly share theirs, so a document
 becomes a row of stretches, each with its anchor.  A count-min sketch drops the anchors that occur once, which
 leaves the stretches that can hold a repeated window.
@@ -29,7 +29,7 @@ from .scratch import written
 from .suffixes import common_prefixes, suffix_array
 
 LENGTH = 200
-ANCHOR = 32
+ANCHOR = 64
 #: Different stretches of one anchor that share a shard, and bytes for which one suffix array is built.
 SHARD = 4096
 ARRAY_BYTES = 1 << 20
