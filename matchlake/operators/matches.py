@@ -35,9 +35,10 @@ from matchlake.schemas import (
     MATCH_BIGINT_FIELDS,
     MATCH_DOC_DDL,
     MATCH_INT_FIELDS,
+    ROSTER_ENTRY_DDL,
     ROSTER_INT_FIELDS,
 )
-from matchlake.sources.documents import is_object
+from matchlake.sources.documents import all_elements, is_object
 
 ROSTER_TYPE = (
     "struct<pos: INT, account_id: BIGINT, personaname_state: STRING, personaname: STRING, "
@@ -95,6 +96,9 @@ def parse_match_documents(docs: DataFrame) -> DataFrame:
     texts = [j[f] for f in MATCH_BIGINT_FIELDS + MATCH_INT_FIELDS]
     values = [F.col("doc_match_id"), F.col("start_time")] + [F.col(f) for f in MATCH_INT_FIELDS]
     keep = [c for c in docs.columns if c != "raw_json"]
+    players = all_elements(
+        j["players"], F.from_json(F.col("raw_json"), "players ARRAY<STRING>")["players"], ROSTER_ENTRY_DDL
+    )
     parsed = docs.withColumn("_j", F.from_json(F.col("raw_json"), MATCH_DOC_DDL)).select(
         *keep,
         "raw_json",
@@ -105,7 +109,7 @@ def parse_match_documents(docs: DataFrame) -> DataFrame:
         bool_of(j["radiant_win"]).alias("radiant_win"),
         bad_bool(j["radiant_win"]).alias("_bad_win"),
         F.json_array_length(j["teamfights"]).cast("int").alias("team_fights"),
-        F.transform(j["players"], _typed_entry).alias("_roster"),
+        F.transform(players, _typed_entry).alias("_roster"),
         _count_present(texts).alias("_n_text"),
     )
     bad = any_true(

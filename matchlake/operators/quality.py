@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from matchlake.functions.casts import any_true, bad_int
 from matchlake.operators.matches import parse_match_documents, spread
 from matchlake.operators.staging import profile_problem
-from matchlake.schemas import FOREIGN_KEYS, HERO_LIST_DDL, PRIMARY_KEYS
-from matchlake.sources.documents import player_profiles, team_documents
+from matchlake.schemas import FOREIGN_KEYS, HERO_DDL, PRIMARY_KEYS
+from matchlake.sources.documents import listed, player_profiles, team_documents
 
 CHECK_TYPES_COLUMNS = ["source", "batch_seq", "raw_json", "problem"]
 
@@ -51,7 +51,7 @@ def team_doc_problems(team_docs: DataFrame) -> DataFrame:
 
 
 def hero_doc_problems(hero_docs: DataFrame) -> DataFrame:
-    heroes = hero_docs.withColumn("_a", F.from_json(F.col("raw_json"), HERO_LIST_DDL))
+    heroes = hero_docs.withColumn("_a", listed(F.col("raw_json"), HERO_DDL))
     is_array = F.json_array_length(F.col("raw_json")).isNotNull()
     bad = F.exists(F.col("_a"), lambda e: any_true(bad_int(e["id"])))
     problem = F.when(~is_array, F.lit("malformed")).when(F.coalesce(bad, F.lit(False)), F.lit("bad_value"))

@@ -50,11 +50,14 @@ def _built_key(spark: SparkSession, landing_dir: str, upto: int | None = None) -
     return spark.sparkContext.applicationId, files, upto
 
 
-def built_warehouse(spark: SparkSession, landing_dir: str, upto: int | None = None) -> Warehouse:
+def built_warehouse(spark: SparkSession, landing_dir: str | Warehouse, upto: int | None = None) -> Warehouse:
     """The warehouse after a full load of the landed batches <= ``upto`` (all when None).
 
     Built once per session and set of landed files, and reused read-only by every job that needs it.
+    Reports also take a warehouse that already exists in place of the folder, and read it as it is.
     """
+    if isinstance(landing_dir, Warehouse):
+        return landing_dir
     key = _built_key(spark, landing_dir, upto)
     if key in _BUILT:
         root, version = _BUILT[key]
@@ -467,12 +470,12 @@ def update_from_job(spark: SparkSession, landing_dir: str, cut: int = CUT_BATCH)
 def append_strict_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Try to append team totals derived from player facts to the team facts under strict keys."""
     wh = working_copy(spark, landing_dir)
-    target = wh.table("fact_team_match_stats")
     source = models.team_stats_from_players(wh.table("fact_matches"), wh.table("fact_player_match_stats"))
-    accepted, bad, content = append_strict(target, source, ["match_id", "team_id"])
+    accepted, bad, _ = append_strict(wh.table("fact_team_match_stats"), source, ["match_id", "team_id"])
     if accepted:
         tx = wh.begin()
-        tx.replace("fact_team_match_stats", content)
+        added = models.team_stat_totals(tx.append("fact_team_match_stats", source))
+        tx.replace("team_stat_totals", models.merge_totals(tx.table("team_stat_totals"), added))
         tx.commit()
     rows_after = wh.table("fact_team_match_stats").count()
     return spark.createDataFrame([(accepted, bad, rows_after)], "accepted BOOLEAN, bad_keys BIGINT, rows_after BIGINT")

@@ -9,7 +9,10 @@ The staging rules decide precedence by each row's ``batch_seq``, not by the
 order of runs, so loading many batches in one run gives the same warehouse
 as loading them one at a time in ascending order.  Facts are appended for
 newly staged matches only: a staged match is never replaced, so earlier
-facts stay right.
+facts stay right.  The one exception are matches quarantined because no hero
+list had landed yet: the load that stages the list judges them again.  A
+profile landed between such a match and the hero list is then staged as
+landed, while a single run over all batches stages the sighting in the match.
 """
 
 from __future__ import annotations
@@ -145,6 +148,12 @@ def load_documents(
 
     # Wave 3: stage them, and classify them against the hero dimension.
     typed = new.select("match_id", F.col("_ingest_seq").alias("batch_seq"), "is_json", *PARSED_COLUMNS)
+    waiting = tx.table("parsed_matches").where(F.col("problem") == "unknown_hero")
+    judge_again = not new_heroes.isEmpty() and not waiting.isEmpty()
+    if judge_again:
+        typed = typed.unionByName(waiting.select(typed.columns))
+        for name in ("parsed_matches", "quarantine"):
+            tx.replace(name, tx.table(name).where(~F.col("problem").eqNullSafe("unknown_hero")))
     new_matches, classified = concurrently(
         lambda: tx.append("stg_matches", new.select("match_id", "raw_json", "_ingest_seq")),
         lambda: tx.append("parsed_matches", classify_matches(typed, tx.table("dim_heroes"))),
@@ -158,7 +167,7 @@ def load_documents(
             "quarantine",
             classified.where(F.col("problem").isNotNull())
             .select("match_id", "batch_seq", "problem")
-            .join(new.select("match_id", "raw_json"), "match_id"),
+            .join((tx.table("stg_matches") if judge_again else new).select("match_id", "raw_json"), "match_id"),
         ),
         lambda: tx.append("stg_players", unseen(cands, tx.table("stg_players"), "account_id")),
         lambda: tx.append("fact_matches", models.fact_matches(valid)),

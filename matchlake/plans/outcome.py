@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.running import sums_before
+from matchlake.session import scratch_root
 
 FEATURES = ["radiant_prior_rate", "dire_prior_rate", "radiant_prior_games", "dire_prior_games", "rate_gap"]
 
@@ -71,7 +72,9 @@ def match_features(sides: DataFrame) -> DataFrame:
 
 def match_outcome_model(sides: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """Train on early matches, score all; split says which matches were held out."""
-    feats = match_features(sides).where(F.col("start_time").isNotNull())
+    scratch_root(sides.sparkSession)
+    # read by the quantile, every pass of the fit and the scoring
+    feats = match_features(sides).where(F.col("start_time").isNotNull()).checkpoint()
     cut = feats.approxQuantile("start_time", [train_fraction], 0.001)[0]
     split = F.when(F.col("start_time") < F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
     feats = feats.withColumn("split", split)

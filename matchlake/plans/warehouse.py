@@ -36,6 +36,12 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it wants it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 class Warehouse:
     """A warehouse root pinned to one published version."""
 
@@ -47,17 +53,15 @@ class Warehouse:
     # ------------------------------------------------------------ manifests
 
     def _read_manifest(self, version: int | None) -> tuple[int, dict[str, list[str]]]:
-        try:
-            rows = self.spark.read.schema(MANIFEST_DDL).json(f"{self.root}/_manifest/*")
-            if version is None:
-                latest = rows.agg(F.max("version").alias("v")).collect()[0].v
-                version = int(latest) if latest is not None else 0
-            picked = rows.where(F.col("version") == F.lit(version)).collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return 0, {}
-        return version, {r.table_name: list(r.paths) for r in picked}
+        """The given version, or the newest one that was published whole."""
+        files, folder = _file_system(self.spark, f"{self.root}/_manifest")
+        names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+        for name in sorted(names, reverse=True):
+            if version in (None, int(name[1:])):
+                rows = self.spark.read.schema(MANIFEST_DDL).json(f"{self.root}/_manifest/{name}").collect()
+                if rows:
+                    return int(name[1:]), {r.table_name: list(r.paths) for r in rows}
+        return version or 0, {}
 
     def _publish(self, version: int, tables: dict[str, list[str]]) -> None:
         rows = [(version, name, paths) for name, paths in sorted(tables.items())]
@@ -87,6 +91,11 @@ class Warehouse:
     def tables(self, *names: str) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}
 
+    def create_views(self) -> None:
+        """Make every table of this version a temporary view, for ``spark.sql``."""
+        for name in self.manifest:
+            self.table(name).createOrReplaceTempView(name)
+
     def exists(self) -> bool:
         return self.version > 0
 
@@ -159,6 +168,7 @@ class Transaction:
         self.id = uuid.uuid4().hex[:12]
         self._n = 0
         self._lock = threading.Lock()
+        self._work: list[str] = []
         self.committed = False
 
     def _path(self, kind: str, name: str) -> str:
@@ -194,8 +204,9 @@ class Transaction:
         return self.wh.read_paths(name, [path])
 
     def materialize(self, df: DataFrame, tag: str) -> DataFrame:
-        """Write an intermediate result and read it back, cutting its lineage."""
+        """Write an intermediate result and read it back, cutting its lineage; ``commit`` removes it."""
         path = self._path("_work", tag)
+        self._work.append(path)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -205,4 +216,7 @@ class Transaction:
             raise RuntimeError("transaction already committed")
         self.wh._publish(self.wh.version + 1, self.tables)
         self.committed = True
+        for path in self._work:
+            files, folder = _file_system(self.spark, path)
+            files.delete(folder, True)
         return self.wh.version

@@ -119,9 +119,9 @@ PLAYER_DOC_DDL = (
 
 TEAM_DOC_DDL = "team_id STRING, name STRING, _corrupt_record STRING"
 
-HERO_LIST_DDL = "ARRAY<STRUCT<id: STRING, localized_name: STRING, primary_attr: STRING>>"
+HERO_DDL = "STRUCT<id: STRING, localized_name: STRING, primary_attr: STRING>"
 
-HISTORY_LIST_DDL = "ARRAY<STRUCT<match_id: STRING, start_time: STRING>>"
+HISTORY_ENTRY_DDL = "STRUCT<match_id: STRING, start_time: STRING>"
 
 # Account id the feed uses for anonymous players.
 ANONYMOUS_ACCOUNT = 4294967295

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.casts import bigint_of, int_of
 from matchlake.schemas import (
-    HERO_LIST_DDL,
-    HISTORY_LIST_DDL,
+    HERO_DDL,
+    HISTORY_ENTRY_DDL,
     MATCH_ID_DDL,
     PLAYER_DOC_DDL,
     TEAM_DOC_DDL,
@@ -35,6 +35,20 @@ def is_object(parsed: Column, raw: Column) -> Column:
     ).otherwise(F.json_object_keys(raw).isNotNull() & alone)
 
 
+def all_elements(parsed: Column, texts: Column, element_ddl: str) -> Column:
+    """A parsed array of objects that keeps its good elements beside odd ones.
+
+    Spark drops the whole array when one element is not an object.  Only then are
+    the elements parsed one by one from ``texts``; an odd one has only NULL fields.
+    """
+    return F.coalesce(parsed, F.transform(texts, lambda text: F.from_json(text, element_ddl)))
+
+
+def listed(raw: Column, element_ddl: str) -> Column:
+    """The elements of a document that is a JSON array."""
+    return all_elements(F.from_json(raw, f"ARRAY<{element_ddl}>"), F.from_json(raw, "ARRAY<STRING>"), element_ddl)
+
+
 def match_documents(match_docs: DataFrame) -> DataFrame:
     """Landed match rows with ``is_json`` and ``doc_match_id`` (the JSON match id as BIGINT)."""
     j = F.from_json(F.col("raw_json"), MATCH_ID_DDL)
@@ -88,7 +102,7 @@ def read_team_documents(team_docs: DataFrame) -> DataFrame:
 
 def hero_elements(hero_lists: DataFrame, seq_col: str = "batch_seq") -> DataFrame:
     """One row per element of each hero list: seq_col, pos, hero_id, localized_name, primary_attr, id_text."""
-    parsed = hero_lists.select(seq_col, F.from_json(F.col("raw_json"), HERO_LIST_DDL).alias("_a"))
+    parsed = hero_lists.select(seq_col, listed(F.col("raw_json"), HERO_DDL).alias("_a"))
     return parsed.select(seq_col, F.posexplode("_a").alias("pos", "_e")).select(
         seq_col,
         F.col("pos").cast("int").alias("pos"),
@@ -106,7 +120,7 @@ def read_hero_lists(hero_docs: DataFrame) -> DataFrame:
 def read_history_lists(history_docs: DataFrame) -> DataFrame:
     """One row per entry of each landed history list, with its 0-based position as landed."""
     parsed = history_docs.select(
-        "fetch_id", "team_id", F.from_json(F.col("raw_json"), HISTORY_LIST_DDL).alias("_a")
+        "fetch_id", "team_id", listed(F.col("raw_json"), HISTORY_ENTRY_DDL).alias("_a")
     )
     return parsed.select("fetch_id", "team_id", F.posexplode("_a").alias("pos", "_e")).select(
         "fetch_id",

@@ -156,3 +156,49 @@ def test_text_after_the_closing_brace_is_malformed(spark):
     # deliberately broken documents
     rows = spark.createDataFrame([(1, t) for t in ('{"match_id":1} trailing', '{"match_id":1},{}', '{"match_id":1}')], "batch_seq long, raw_json string")
     assert [r.is_json for r in read_match_documents(rows).collect()] == [False, False, True]
+
+
+def test_a_late_hero_list_gives_the_same_tables_both_ways(spark, tmp_path):
+    matches = [(1, m(1, 1700000000, [(1, 0), (2, 128)])), (1, m(2, 1700000050, [(1, 0), (1, 128)])),
+               (1, m(3, 1700000060, [(3, 0)], players=[{"account_id": 3, "hero_id": 99, "player_slot": 0}])),
+               (3, m(4, 1700000100, [(2, 0)]))]
+    landing = write_landing(spark, str(tmp_path), matches=matches, heroes=[(2, HEROES)])
+    docs = Landed.read(spark, landing)
+    one = load.full_load(Warehouse(spark, scratch_path(spark, "law")), docs)
+    each = load.full_load(Warehouse(spark, scratch_path(spark, "law")), docs, batches_per_run=1)
+    assert sorted(r.match_id for r in each.table("fact_matches").collect()) == [1, 4]
+    assert {r.match_id: r.problem for r in each.table("quarantine").collect()} == {2: "duplicate_account", 3: "unknown_hero"}
+    assert contents(one) == contents(each)
+
+
+def test_odd_elements_leave_the_good_ones(spark, tmp_path):
+    # deliberately odd elements between good ones
+    odd = m(1, 1700000000, [(5, 0), (6, 128)])
+    odd["players"].insert(1, 7)
+    history = [{"match_id": 1, "start_time": 1700000000}, 7, None, {"match_id": 2, "start_time": 1700000100}]
+    landing = write_landing(spark, str(tmp_path), matches=[(1, odd)], heroes=[(1, [*HEROES, "x"])], history=[(7, 10, 1, history)])
+    assert [(r.pos, r.match_id) for r in jobs.read_history_lists(spark, landing).orderBy("pos").collect()] == [(0, 1), (1, None), (2, None), (3, 2)]
+    wh = load.full_load(Warehouse(spark, scratch_path(spark, "law")), Landed.read(spark, landing))
+    assert sorted(r.account_id for r in wh.table("fact_player_match_stats").collect()) == [5, 6]
+    assert wh.table("dim_heroes").count() == len(HEROES)
+
+
+def test_jobs_and_sql_read_an_existing_warehouse(spark, landing):
+    wh = load.full_load(Warehouse(spark, scratch_path(spark, "law")), Landed.read(spark, landing).upto(2))
+    opened = Warehouse(spark, wh.root)
+    assert jobs.fact_matches(spark, opened).count() == 3
+    assert jobs.hero_win_rate(spark, opened, team_id=None).columns == ["hero_name", "win_rate", "total_matches_played"]
+    opened.create_views()
+    assert spark.sql("SELECT count(*) AS n FROM fact_matches").first().n == 3
+
+
+def test_strict_append_adds_missing_team_facts(spark, landing):
+    wh = load.full_load(Warehouse(spark, scratch_path(spark, "law")), Landed.read(spark, landing))
+    refused = jobs.append_strict_job(spark, wh).first()
+    assert not refused.accepted and refused.bad_keys > 0
+    tx = wh.begin()
+    for name in ("fact_team_match_stats", "team_stat_totals"):
+        tx.replace(name, wh.table(name).limit(0))
+    tx.commit()
+    taken = jobs.append_strict_job(spark, wh).first()
+    assert taken.accepted and taken.bad_keys == 0 and taken.rows_after > 0
