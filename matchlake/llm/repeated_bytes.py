@@ -6,11 +6,11 @@ equal anchors.  Windows that follow one another mostly share theirs, so a docume
 becomes a row of stretches, each with its anchor.  A count-min sketch drops the anchors that occur once, which
 leaves the stretches that can hold a repeated window.
 
-Stretches that are equal as a whole are repeated as a whole.  The different stretches of one
-anchor go to a shard, which builds a suffix array and common prefixes over them: windows that share
-all their bytes with a neighbour are repeated.  An anchor with very many different stretches is dealt over
-several shards.  Each of these then publishes the hash of every distinct window, and a window found in
-two of them is repeated as well.
+Stretches that are equal as a whole are repeated as a whole, which hashes and positions tell.  The
+different stretches of one anchor are cut out of the texts, once each, and go to a shard, which builds
+a suffix array and common prefixes over them: windows that share all their bytes with a neighbour are
+repeated.  An anchor with very many different stretches is dealt over several shards.  Each of these then
+publishes the hash of every distinct window, and a window found in two of them is repeated as well.
 """
 
 from __future__ import annotations
@@ -62,6 +62,22 @@ def _stretches(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]
         yield hashes[(least[first] & _LOW).astype(np.int64)], row[first] + part.first, first - begin, last - begin + length - 1, first, part.data
 
 
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches that each packed text has to show, with their bytes, about ``ARRAY_BYTES`` at a time."""
+    names = ["anchor", "digest", "size", "shards", "shard"]
+    for batch in batches:
+        first, held, texts = 0, 0, []
+        for row, (text, places) in enumerate(zip(batch["text"], batch["places"]), 1):
+            data = unpack(text.as_py())
+            for start, size in zip(places.values.field("start").to_pylist(), places.values.field("size").to_pylist()):
+                texts.append(data[start : start + size])
+                held += size
+            if held >= ARRAY_BYTES or row == batch.num_rows:
+                shown = batch["places"].slice(first, row - first).flatten()
+                yield pa.RecordBatch.from_arrays([*(shown.field(name) for name in names), pa.array(texts, pa.binary())], [*names, "text"])
+                first, held, texts = row, 0, []
+
+
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated ranges inside the different stretches of each anchor, and the windows to compare between shards."""
     names = ["anchor", "digest", "begin", "end", "window"]
@@ -153,29 +169,30 @@ def remove_repeated_bytes(
             for anchors, row, begin, end, first, data in _stretches(batch["text"], length):
                 kept = np.flatnonzero(sketch.value.maybe_repeated(anchors))
                 size = (end - begin)[kept]
-                texts = [data[a : a + n].tobytes() for a, n in zip(first[kept], size)]
                 digests = range_hashes(data, first[kept], first[kept] + size)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(pa.array(row[kept])), pa.array(begin[kept]), pa.array(size), pa.array(anchors[kept].view(np.int64)), pa.array(digests.view(np.int64)), pa.array(texts, pa.binary())],
-                    ["id", "start", "size", "anchor", "digest", "text"],
+                    [batch["id"].take(pa.array(row[kept])), pa.array(begin[kept]), pa.array(size), pa.array(anchors[kept].view(np.int64)), pa.array(digests.view(np.int64))],
+                    ["id", "start", "size", "anchor", "digest"],
                 )
 
-    stretches = written(known.mapInArrow(candidates, f"id {kind}, start long, size long, anchor long, digest long, text binary"), "stretches")
+    stretches = written(known.mapInArrow(candidates, f"id {kind}, start long, size long, anchor long, digest long"), "stretches")
     kinds = written(
         stretches.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"), F.min(F.struct("id", "start")).alias("at")), "kinds"
     )
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
-    wanted = kinds.join(mixed, "anchor").select(
-        F.col("at.id").alias("id"), F.col("at.start").alias("start"), F.ceil(F.col("different") / SHARD).alias("shards")
-    )
-    shards = (
-        stretches.join(wanted.distinct(), ["id", "start"])
-        .withColumn("shard", F.pmod("digest", "shards"))
+    shards = F.ceil(F.col("different") / SHARD)
+    place = F.struct(F.col("at.start").alias("start"), "size", "anchor", "digest", shards.alias("shards"), F.pmod("digest", shards).alias("shard"))
+    wanted = kinds.join(mixed, "anchor").groupBy(F.col("at.id").alias("id")).agg(F.collect_list(place).alias("places"))
+    stretch_texts = (
+        known.select("id", packed(F.col("text")).alias("text"))
+        .join(wanted, "id")
+        .select("text", "places")
+        .mapInArrow(_cut_out, "anchor long, digest long, size long, shards long, shard long, text binary")
         .repartition("anchor", "shard")
         .sortWithinPartitions("anchor", "shard")
     )
     found = written(
-        shards.select("anchor", "digest", "size", "shards", "shard", "text").mapInArrow(
+        stretch_texts.mapInArrow(
             lambda batches: _repeats(batches, length), "anchor long, digest long, begin long, end long, window long"
         ),
         "repeats",
