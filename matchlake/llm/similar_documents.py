@@ -145,11 +145,12 @@ def similar_components(
         "sets",
     )
     firsts = sets.where("open > 0").select(F.col("first").alias("id"))
-    candidates = described.where("matches is not null").join(firsts, "id", "left_semi")
     shortest = (F.col("published") - F.col("matches") + 1).cast("int")
-    postings = candidates.select(
-        "id", (F.col("own") / F.col("n")).alias("own"), F.explode(F.slice("shingles", F.lit(1), shortest)).alias("shingle")
+    prefixes = described.where("matches is not null").select(
+        "id", (F.col("own") / F.col("n")).alias("own"), F.slice("shingles", F.lit(1), shortest).alias("prefix")
     )
+    # An inner join moves the prefixes only; below a semi join Spark would move the whole sets.
+    postings = prefixes.join(firsts, "id").select("id", "own", F.explode("prefix").alias("shingle"))
     centres = postings.groupBy("shingle").agg(F.min(F.struct("own", "id")).alias("c"), F.max("id").alias("last"), F.min("id").alias("least"))
     centres = centres.where("least < last").select("shingle", F.col("c.id").alias("family"))
     members = written(postings.select("id", "shingle").join(centres, "shingle").select("family", "id").distinct(), "families")
