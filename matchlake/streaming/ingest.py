@@ -29,11 +29,15 @@ from matchlake.sources.landed import DOCUMENT_KINDS, Landed
 FEED_COLUMNS = ["kind", "batch_seq", "landed_at", "doc_id", "raw_json"]
 
 
-def document_stream(spark: SparkSession, landing: dict[str, str]) -> DataFrame:
-    """One streaming DataFrame over the landed files of every document kind in ``landing``."""
+def document_stream(spark: SparkSession, landing: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """One streaming DataFrame over the landed files of every document kind in ``landing``.
+
+    ``max_files_per_trigger`` bounds the files of each kind in a micro-batch; later micro-batches carry the rest.
+    """
     parts = []
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     for kind, path in landing.items():
-        s = spark.readStream.schema(LANDED[kind]).parquet(path)
+        s = spark.readStream.schema(LANDED[kind]).options(**limit).parquet(path)
         doc_id = {
             "match_docs": F.col("match_id"),
             "player_docs": F.col("account_id"),
@@ -113,17 +117,19 @@ def start_stream(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
 ):
     """Start ingesting ``landing`` (kind -> folder of landed Parquet files) into a warehouse.
 
     With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps polling every ``processing_time``.
+    otherwise it keeps polling every ``processing_time``.  A large backlog is
+    loaded in several micro-batches when ``max_files_per_trigger`` is set.
     """
     unknown = set(landing) - set(DOCUMENT_KINDS)
     if unknown:
         raise ValueError(f"unknown document kinds: {sorted(unknown)}")
     writer = (
-        document_stream(spark, landing)
+        document_stream(spark, landing, max_files_per_trigger)
         .writeStream.foreachBatch(WarehouseSink(warehouse_root))
         .option("checkpointLocation", checkpoint)
     )
