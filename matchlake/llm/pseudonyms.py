@@ -5,7 +5,9 @@ addresses by range, calendar dates by the calendar, phone and social security
 numbers by shape) are replaced by others of the same format.  The
 replacement is a keyed Feistel permutation of the values of that format, so
 equal values get equal pseudonyms in every document, different values stay
-different, and the holder of the key can undo it.  E-mail addresses and
+different, and the holder of the key can undo it.  (Where a number of four digits
+stands directly before a card, the check digit tells where the card begins; one such
+pseudonym in ten can be read both ways and may not be undone.)  E-mail addresses and
 access keys are not numbers; they get keyed one-way pseudonyms of a fixed shape.
 
 Everything is a Spark SQL expression: texts without a digit or an @ are passed on
@@ -22,7 +24,14 @@ _DOTTED = r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\.?\d)"
 _IPV4 = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 _SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<=[ .-])\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-_CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+_NUMBERS = "|".join([_ISO, _DOTTED, _IPV4, _SSN, _PHONE])
+_UNBROKEN = r"\d{13,19}(?!\d)"
+_SIX = r"\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)"
+#: Four or more groups of four digits; a year, a security code or another card can be among them.
+_FOURS = rf"\d{{4}}(?:[ -](?!{_NUMBERS}|{_SIX})\d{{4}}(?!\d)){{3,}}+(?:[ -](?!{_NUMBERS})\d{{3}}(?!\d))?"
+#: Any other spacing, up to where another number begins.
+_SPACED = rf"\d(?:(?:[ -](?!{_NUMBERS}|{_UNBROKEN}|{_SIX}|{_FOURS}))?\d){{12,18}}(?!\d)"
+_CARD = rf"(?<!\d)(?:{_UNBROKEN}|{_SIX}|{_FOURS}|{_SPACED})"
 _EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}"
 _KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
 _SECRET = r"(?:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}\"?[0-9A-Za-z+/_-]{12,}"
@@ -97,6 +106,43 @@ def _card(found: Column, key: str, reverse: bool) -> Column:
     return F.when(_luhn(digits), _refill(found, F.concat(body, F.element_at(check, 1).cast("string"))))
 
 
+def _is_row(found: Column) -> Column:
+    """Whether a match has more digits in groups of four than one card of 16."""
+    return found.rlike(r"^\d{4}(?:[ -]\d{4}){3,}+[ -]\d{3}$|^\d{4}(?:[ -]\d{4}){4,}+$")
+
+
+def _part(groups: Column, first: Column, size: Column) -> Column:
+    return F.array_join(F.slice(groups, first, size), "")
+
+
+def _cards_in_row(groups: Column) -> Column:
+    """First group and number of groups of every card in a row, from the left; a card of 16 digits goes before one of 19."""
+    def size_at(i: Column) -> Column:
+        valid = lambda n, length: (F.length(digits(n)) == length) & _luhn(digits(n))
+        digits = lambda n: F.regexp_replace(_part(groups, i, F.lit(n)), "[^0-9]", "")
+        return F.when(valid(4, 16), 4).when(valid(5, 19), 5).otherwise(0)
+
+    sizes = F.transform(F.sequence(F.lit(1), F.size(groups) - 3), lambda i: F.struct(i.alias("first"), size_at(i).alias("size")))
+    free = lambda kept: F.coalesce(F.get(kept, F.size(kept) - 1)["first"] + F.get(kept, F.size(kept) - 1)["size"], F.lit(1))
+    return F.aggregate(
+        F.filter(sizes, lambda c: c["size"] > 0),
+        F.array().cast("array<struct<first:int,size:int>>"),
+        lambda kept, c: F.when(c["first"] >= free(kept), F.concat(kept, F.array(c))).otherwise(kept),
+    )
+
+
+def _row(found: Column, key: str, reverse: bool) -> Column:
+    groups = F.split(found, "(?=[ -])")
+
+    def step(state: Column, c: Column) -> Column:
+        before = _part(groups, state["free"], c["first"] - state["free"])
+        made = _card(_part(groups, c["first"], c["size"]), key, reverse)
+        return F.struct(F.concat(state["out"], before, made).alias("out"), (c["first"] + c["size"]).alias("free"))
+
+    rest = lambda s: F.concat(s["out"], _part(groups, s["free"], F.size(groups)))
+    return F.aggregate(_cards_in_row(groups), F.struct(F.lit("").alias("out"), F.lit(1).alias("free")), step, rest)
+
+
 def _date(found: Column, pattern: str, key: str, reverse: bool) -> Column:
     day = F.datediff(F.try_to_date(found, pattern), F.lit("1900-01-01").cast("date")).cast("long")
     moved = F.date_add(F.lit("1900-01-01").cast("date"), permute(day, *_DAYS, key, "date", reverse).cast("int"))
@@ -135,6 +181,7 @@ def pseudonym(found: Column, key: str, reverse: bool = False) -> Column:
         .when(whole(r"(?:\d{1,3}\.){3}\d{1,3}"), _ipv4(found, key, reverse))
         .when(whole(r"\d{3}-\d{2}-\d{4}"), _refill(found, _permute_digits(F.replace(found, F.lit("-"), F.lit("")), key, "ssn", reverse)))
         .when(whole(r"[+(\d][\d ().+-]*[ .-]\d{3}[ .-]\d{4}") & (F.length(F.regexp_replace(found, "[^0-9]", "")) <= 13) & found.rlike(r"^\+|^\(|^\d{3}[ .-]\d{3}[ .-]\d{4}$"), _phone(found, key, reverse))
+        .when(_is_row(found), _row(found, key, reverse))
         .when(whole(r"[\d -]+"), _card(found, key, reverse))
         .when(found.contains("@"), one_way(F.concat(_letters(F.substring(email, 1, 10)), F.lit("@"), _letters(F.substring(email, 11, 8)), F.lit(".example"))))
         .when(found.startswith("AKIA"), one_way(F.concat(F.lit("AKIA"), F.upper(F.substring(_keyed(key, F.lit("key"), found), 1, 16)))))
@@ -163,7 +210,9 @@ def pseudonymise(
     joined = F.array_join(
         F.zip_with(F.split(text, _ALL, -1), F.col(temp)["new"], lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
     )
-    count = F.coalesce(F.size(F.filter(F.col(temp), lambda m: m["old"] != m["new"])), F.lit(0)).cast("long")
+    values = lambda m: F.when(_is_row(m["old"]), F.size(_cards_in_row(F.split(m["old"], "(?=[ -])")))).otherwise(1)
+    changed = F.filter(F.col(temp), lambda m: m["old"] != m["new"])
+    count = F.coalesce(F.aggregate(changed, F.lit(0), lambda n, m: n + values(m)), F.lit(0)).cast("long")
     columns = [
         (F.when(F.col(temp).isNotNull(), joined).otherwise(text)).alias(c) if c == text_column else F.col(c)
         for c in documents.columns

@@ -124,6 +124,27 @@ def test_numbers_and_dates_get_reversible_pseudonyms(spark, none):
     assert pseudonyms.pseudonymise(none, "key").count() == 0
 
 
+def test_cards_beside_other_numbers_get_pseudonyms(spark):
+    # made-up texts around card numbers that are published for trials
+    card, amex, long = "4111 1111 1111 1111", "3782 822463 10005", "6304 0000 0000 0000 000"
+    texts = [
+        f"{card} 12/27", f"{card} 123", f"12 {card}", f"2024 {card}", f"{card} 2027", f"{card} 2027-01-10", f"{card} 212-555-0100",
+        f"{card} 5500-0000-0000-0004 123", f"7 {amex} 12/27", f"2024 2025 2026 {amex}", "12 4111111111111111 123", long, "411111 1111111111",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    made = pseudonyms.pseudonymise(rows, "key", count_column="n")
+    got = {texts[r.doc_id]: r for r in made.collect()}
+    assert [got[t].n for t in texts] == [1, 1, 1, 1, 1, 2, 2, 2, 1, 1, 1, 1, 1]
+    new = got[f"{card} 12/27"].text.removesuffix(" 12/27")
+    assert new != card and len(new) == len(card)
+    for text in texts[:5]:
+        assert got[text].text == text.replace(card, new)
+    assert got[f"{card} 5500-0000-0000-0004 123"].text.startswith(new) and "0004" not in got[f"{card} 5500-0000-0000-0004 123"].text
+    assert "10005" not in got[f"7 {amex} 12/27"].text + got[f"2024 2025 2026 {amex}"].text
+    back = {r.doc_id: r.text for r in pseudonyms.pseudonymise(made, "key", reverse=True).collect()}
+    assert back == dict(enumerate(texts))
+
+
 def test_feistel_network_is_a_permutation(spark):
     moved = spark.range(17 * 31).select(pseudonyms.permute(F.col("id"), 17, 31, "key", "test").alias("p"))
     assert sorted(r.p for r in moved.collect()) == list(range(17 * 31))
