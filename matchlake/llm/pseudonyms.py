@@ -23,7 +23,7 @@ _ISO = r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])"
 _DOTTED = r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\.?\d)"
 _IPV4 = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 _SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<=[ .-])\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 _NUMBERS = "|".join([_ISO, _DOTTED, _IPV4, _SSN, _PHONE])
 _UNBROKEN = r"\d{13,19}(?!\d)"
 _SIX = r"\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)"

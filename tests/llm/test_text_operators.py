@@ -145,6 +145,16 @@ def test_cards_beside_other_numbers_get_pseudonyms(spark):
     assert back == dict(enumerate(texts))
 
 
+def test_phone_numbers_get_pseudonyms_wherever_they_start(spark):
+    # made-up phone numbers
+    text = "212-555-0100\n212-555-0100\t212-555-0100 Tel:212-555-0100 \"212-555-0100\" [212.555.0100] +1 212 555 0100"
+    rows = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    made = pseudonyms.pseudonymise(rows, "key", count_column="n")
+    got = made.first()
+    assert got.n == 7 and "555" not in got.text and "+1 " in got.text
+    assert pseudonyms.pseudonymise(made, "key", reverse=True).first().text == text
+
+
 def test_feistel_network_is_a_permutation(spark):
     moved = spark.range(17 * 31).select(pseudonyms.permute(F.col("id"), 17, 31, "key", "test").alias("p"))
     assert sorted(r.p for r in moved.collect()) == list(range(17 * 31))
