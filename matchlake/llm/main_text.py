@@ -46,6 +46,19 @@ _EDGES = frozenset("nav footer header head menu".split())
 _GAP = "part left out"
 _MAIN = frozenset(["article", "main"])
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Start tags that leave the head open; the head ends at any other.
+_IN_HEAD = frozenset("base basefont bgsound head link meta".split())
+_CELLS, _LISTS = frozenset(["td", "th"]), frozenset(["ul", "ol", "menu"])
+_ROWS = _CELLS | {"tr"}
+_SECTIONS = _ROWS | {"tbody", "thead", "tfoot"}
+#: Elements without an end tag that a start tag ends, and the elements that it does not reach out of.
+_SIBLINGS = (
+    {"li": (frozenset(["li"]), _LISTS)}
+    | dict.fromkeys(["dt", "dd"], (frozenset(["dt", "dd"]), frozenset(["dl"])))
+    | dict.fromkeys(_CELLS, (_CELLS, frozenset(["table"])))
+    | {"tr": (_ROWS, frozenset(["table"]))}
+    | dict.fromkeys(["tbody", "thead", "tfoot"], (_SECTIONS, frozenset(["table"])))
+)
 _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
     r"comments?|replies|disqus|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|sharing|social|"
@@ -72,35 +85,81 @@ def _is_left_out(name: str, attributes: str, in_main: bool) -> bool:
     return bool(_MARKED.search(names) or _ROLES.search(attributes) or _HIDDEN.search(attributes))
 
 
+def _end_siblings(opened: list[str], name: str) -> None:
+    """Take the elements off the open ones that end without an end tag where an element of this name begins."""
+    if name in _SIBLINGS:
+        ended, stops = _SIBLINGS[name]
+        first = None
+        for i in range(len(opened) - 1, -1, -1):
+            if opened[i] in stops:
+                break
+            if opened[i] in ended:
+                first = i
+        if first is not None:
+            del opened[first:]
+    if name in _BLOCKS:
+        _end_element(opened, "p")
+
+
+def _end_element(opened: list[str], name: str) -> None:
+    """Take the innermost element of this name and all inside it off the open ones, if an end tag here can reach it."""
+    if name in _SIBLINGS:
+        stops = _SIBLINGS[name][1]
+    elif name == "table":
+        stops = frozenset()
+    else:
+        stops = _CELLS if name in _BLOCKS and name != "p" else _BLOCKS
+    for i in range(len(opened) - 1, -1, -1):
+        if opened[i] == name:
+            del opened[i:]
+            return
+        if opened[i] in stops:
+            return
+
+
 def page_tokens(page: str) -> list[tuple[str, str]]:
     """The tags (``""`` and a tag such as ``p`` or ``/p``) and texts (the text and ``""``) of a page, in order.
 
     Text of elements that are left out is dropped; a tag stands for each of them.  Such an element ends
-    at its own end tag, or where the body ends or an article begins if it has none.
+    at its own end tag or, if it has none, where HTML ends it: at a sibling, or with the element around it.
+    It also ends where the body ends or an article begins.
     """
     tokens: list[tuple[str, str]] = []
-    at, depth, skipped, main = 0, 0, "", 0
+    opened: list[str] = []
+    # the place among the open elements of the one that is left out
+    skipped: int | None = None
+    at, main = 0, 0
     for match in _TOKEN.finditer(page):
-        if match.start() > at and not depth:
+        if match.start() > at and skipped is None:
             tokens.append((page[at : match.start()], ""))
         at = match.end()
         if not match[3]:
             continue
         name, closing = match[3].lower(), bool(match[2])
-        if depth:
-            if name in _MAIN and not closing or name == "body":
-                depth = 0
-            else:
-                depth += (name == skipped) * (-1 if closing else 1)
+        if skipped is not None:
+            left_out = opened[skipped]
+            if name == "body" or not closing and (name in _MAIN or left_out == "head" and name not in _IN_HEAD):
+                del opened[skipped:]
+        (_end_element if closing else _end_siblings)(opened, name)
+        if skipped is not None:
+            if len(opened) > skipped:
+                if not closing and name not in _VOID:
+                    opened.append(name)
+                continue
+            own_end = closing and name == left_out and len(opened) == skipped
+            skipped = None
+            if own_end:
                 continue
         if name in _MAIN:
             main = max(0, main + (-1 if closing else 1))
-        if not closing and name not in _VOID and _is_left_out(name, match[4], main > 0):
-            skipped, depth = name, 1
-            tokens.append(("", f"{name} left out" if name in _EDGES else _GAP))
-            continue
+        if not closing and name not in _VOID:
+            opened.append(name)
+            if _is_left_out(name, match[4], main > 0):
+                skipped = len(opened) - 1
+                tokens.append(("", f"{name} left out" if name in _EDGES else _GAP))
+                continue
         tokens.append(("", "/" * closing + name))
-    if at < len(page) and not depth:
+    if at < len(page) and skipped is None:
         tokens.append((page[at:], ""))
     return tokens
 

@@ -212,3 +212,17 @@ def test_main_text():
     )
     assert main_text.main_text(page, costs) == "A&B\n\nFirst one here\n\nSecond"
     assert main_text.main_text(None, costs) == main_text.main_text("<p>", costs) == ""
+
+
+def test_parts_left_out_end_without_an_end_tag():
+    pages = {
+        "<article><p class=notice>x<p>a</p><p>b</p></article>": "a\n\nb",
+        "<article><p class=notice>x<div>a</div></article>": "a",
+        "<article><div><p class=notice>x</div>a</article>": "a",
+        "<article><ul><li class=ad>x<ul><li>x</ul><li>a</ul>b</article>": "a\n\nb",
+        "<table><tr><td class=ad>x<table><tr><td>x</table><td>a<tr class=ad><td>x<tr><td>b</table>": "a\n\nb",
+        "<dl><dt class=ad>x<dd>a</dl>": "a",
+        "<article><div class=ad>x<p>x</p><b>x</article>a": "a",
+        "<head><meta name=x><title>x</title><p>a": "a",
+    }
+    assert {page: main_text.main_text(page, {}) for page in pages} == pages
