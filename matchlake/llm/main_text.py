@@ -5,7 +5,8 @@ what labelled pages say: tags that stand outside the main text cost many words,
 tags that stand inside it cost little.  One linear scan finds the
 part with the highest sum.  Menus, footers, forms, adverts, notices, reader
 comments and other parts that are marked as such never score and are left out even
-where they stand inside that part.
+where they stand inside that part.  A name such as widget, which says little about
+the text, only adds a cost.
 
 Labelled pages are pages that mark their article themselves; a bounded sample of
 them is enough to learn one cost for each HTML tag.
@@ -61,10 +62,13 @@ _SIBLINGS = (
 )
 _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
-    r"comments?|replies|disqus|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|sharing|social|"
-    r"related|recommended|widget|toolbar|pagination|pager|login|signup|skip)(?:$|[\s_-])",
+    r"comments?|replies|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|sharing|social|"
+    r"related|recommended|toolbar|pagination|pager|login|signup|skip)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of boxes that hold the main text on some pages and something else on others; they cost what labelled pages say.
+_BOX = re.compile(r"(?:^|[\s_-])(?:widget|side)(?:$|[\s_-])", re.IGNORECASE)
+_BOX_TAG = "named box"
 _PAGE_HEADER = re.compile(r"(?:^|\s)(?:(?:site|page|top|global)[-_]?)?header(?:$|\s)", re.IGNORECASE)
 #: Words in the names of wrappers that only say what stands inside.
 _ABOUT = re.compile(r"\b(?:has|with|no|without)[-_]\S+", re.IGNORECASE)
@@ -73,13 +77,18 @@ _ROLES = re.compile(r"role\s*=\s*[\"']?(?:navigation|banner|contentinfo|compleme
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none", re.IGNORECASE)
 
 
+def _own_names(attributes: str) -> str:
+    """The classes, id and role of an element, without those that only say what stands inside."""
+    return _ABOUT.sub(" ", " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)))
+
+
 def _is_left_out(name: str, attributes: str, in_main: bool) -> bool:
     """Whether an element is marked as something other than the main text."""
     if name in _LEFT_OUT or (name == "header" and not in_main):
         return True
     if not attributes or name in _MAIN or name in ("body", "html"):
         return False
-    names = _ABOUT.sub(" ", " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)))
+    names = _own_names(attributes)
     if not in_main and _PAGE_HEADER.search(names):
         return True
     return bool(_MARKED.search(names) or _ROLES.search(attributes) or _HIDDEN.search(attributes))
@@ -158,6 +167,8 @@ def page_tokens(page: str) -> list[tuple[str, str]]:
                 skipped = len(opened) - 1
                 tokens.append(("", f"{name} left out" if name in _EDGES else _GAP))
                 continue
+            if match[4] and name not in _MAIN and name != "body" and name != "html" and _BOX.search(_own_names(match[4])):
+                tokens.append(("", _BOX_TAG))
         tokens.append(("", "/" * closing + name))
     if at < len(page) and skipped is None:
         tokens.append((page[at:], ""))

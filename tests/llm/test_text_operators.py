@@ -226,3 +226,12 @@ def test_parts_left_out_end_without_an_end_tag():
         "<head><meta name=x><title>x</title><p>a": "a",
     }
     assert {page: main_text.main_text(page, {}) for page in pages} == pages
+
+
+def test_boxes_with_general_names_are_scored():
+    box = '<div class="elementor-widget elementor-widget-text-editor"><p>the text of the page</p></div>'
+    assert main_text.main_text(f"<article>{box}</article>", {}) == main_text.main_text(box, {}) == "the text of the page"
+    beside = '<p>the text of the page</p><div class="widget">two words</div>'
+    assert main_text.main_text(beside, {"named box": 9.0}) == "the text of the page"
+    within, around = main_text.count_tags(f"<article>{box}</article><div class=side>x</div>")
+    assert within["named box"] == around["named box"] == 1
