@@ -8,7 +8,8 @@ contains, however unequal they are.
 
 A text of fewer than five words is one shingle.  Where no hash lies below the
 fraction, the smallest one is kept, so that only texts without words have an
-empty fingerprint.
+empty fingerprint.  Fingerprints of longer texts do not hold such a hash, so whether
+they contain the short text is not known from them; a larger fraction makes this rarer.
 """
 
 from __future__ import annotations
@@ -52,6 +53,12 @@ def resemblance(a: Column, b: Column) -> Column:
     return F.when(union == 0, F.lit(1.0)).otherwise(common / union)
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first document's shingles that the second one holds; 1 if the first has none."""
-    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+def containment(a: Column, b: Column, keep_one_in: int = KEEP_ONE_IN) -> Column:
+    """Estimated share of the first document's shingles that the second one holds; 1 if the first has none.
+
+    NULL (not known) if the first fingerprint has only a hash above the kept fraction and the second one
+    does not reach up to it.  Both must be made with the given ``keep_one_in``.
+    """
+    unknown = (F.array_min(a) >= (1 << 32) // keep_one_in) & (F.array_min(a) > F.array_max(b))
+    share = F.size(F.array_intersect(a, b)) / F.size(a)
+    return F.when(F.size(a) == 0, F.lit(1.0)).when(unknown, F.lit(None).cast("double")).otherwise(share)

@@ -171,6 +171,18 @@ def test_fingerprints(spark):
     assert share == 1.0 and 0.05 < alike < 0.16
 
 
+def test_short_texts_are_held_or_not_known(spark):
+    words = [f"w{i}" for i in range(400)]
+    short = [" ".join(words[i : i + 8]) for i in range(0, 400, 8)]
+    rows = spark.createDataFrame([(s, b) for s in short for b in (" ".join(words), s, "")], "s string, b string")
+    made = fingerprints.with_fingerprint(fingerprints.with_fingerprint(rows, F.col("s"), "f"), F.col("b"), "g")
+    found = made.select("s", "b", "f", fingerprints.containment(F.col("f"), F.col("g")).alias("share")).collect()
+    unkept = {r.s for r in found if r.f[0] >= 2**32 // fingerprints.KEEP_ONE_IN}
+    assert 0 < len(unkept) < len(short)
+    for r in found:
+        assert r.share == (0.0 if not r.b else 1.0 if r.b == r.s or r.s not in unkept else None)
+
+
 def test_mix_reaches_its_targets(spark, none):
     rows = [(i, "w " * (1 + i % 9), [None, "a", "b", "b", "b"][i % 5]) for i in range(4000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).cache()
