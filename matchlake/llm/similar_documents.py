@@ -3,9 +3,9 @@
 The join is exact.  All shingles have one order: those that a count-min sketch knows to stand in
 a single document come first.  A document with n shingles can only be linked with one that
 shares c = ceil(threshold * n) of them, so two linked documents share at least k of their first n - c + k
-shingles, for every k.  A document whose first n - c + 1 shingles are all its own is done.  The others publish such
-a prefix.  The more repeated shingles the shortest prefix has, the more candidates it would meet, so
-the longer a prefix is published (k grows), and the more published shingles must be shared before
+shingles, for every k.  A document whose first n - c + 1 shingles are all its own is done.  The others meet
+through this shortest prefix.  The more repeated shingles it has, the more candidates it meets, so
+the longer a prefix is tested where they meet (k grows), and the more of its shingles must be shared before
 the whole sets are compared.
 
 No pair is ever a row.  Every shingle of a shortest prefix names the most central document that has it there, and all
