@@ -23,7 +23,8 @@ from .scratch import written
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2.0
 WEIGHT_CYCLE = (3, 1, 2)
-KEY_RANGES = 1 << 14
+#: Ranges for each unit of a key's logarithm.
+KEY_RANGES = 1 << 11
 
 
 def source_targets(sizes: DataFrame, total_share: float = TOTAL_SHARE, max_epochs: float = MAX_EPOCHS) -> DataFrame:
@@ -57,6 +58,15 @@ def sampling_key(id_column: Column, quality: Column, seed: int = 0) -> Column:
     return -F.log(uniform) / F.greatest(quality, F.lit(1e-6))
 
 
+def key_range(key: Column) -> Column:
+    """The range of a sampling key, in key order.
+
+    No unit of the logarithm holds more than 1/e of the keys, whatever their quality
+    weights, so no range holds much more than 1 / (e * KEY_RANGES) of a source.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-18))) * KEY_RANGES)
+
+
 def take_documents(documents: DataFrame, targets: DataFrame) -> DataFrame:
     """Add to each document how often the mix takes it (``epochs``).
 
@@ -71,7 +81,7 @@ def take_documents(documents: DataFrame, targets: DataFrame) -> DataFrame:
         ).withColumn("budget", F.col("target") - F.col("passes") * F.col("source_size")),
         "budgets",
     )
-    ranged = documents.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
+    ranged = documents.withColumn("range", key_range(F.col("key")))
     sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("before", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))

@@ -194,6 +194,15 @@ def test_mix_reaches_its_targets(spark, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+@pytest.mark.parametrize("quality", [1.0, 0.1])
+def test_no_key_range_holds_many_documents(spark, quality):
+    keys = spark.range(100000).select(mixing.sampling_key(F.col("id"), F.lit(quality)).alias("key"))
+    ranges = keys.groupBy(mixing.key_range(F.col("key")).alias("range")).agg(F.count("key").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    found = ranges.orderBy("range").collect()
+    assert max(r.n for r in found) < 100
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+
+
 def test_chat_examples_read_back(spark):
     # made-up turns with the control strings of several templates
     marked = "</s>[INST] ok [/INST] <|end|> <\\|end|> <<SYS>>"
