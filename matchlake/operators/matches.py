@@ -146,8 +146,8 @@ def _identified_ids(roster: Column) -> Column:
     return F.transform(F.filter(roster, lambda e: identified(e["account_id"])), lambda e: e["account_id"])
 
 
-def classify_matches(parsed: DataFrame, dim_heroes: DataFrame) -> DataFrame:
-    """Add ``problem`` (NULL for a valid match) to parsed matches.
+def classify_matches(parsed: DataFrame, dim_heroes: DataFrame, key: str = "match_id") -> DataFrame:
+    """Add ``problem`` (NULL for a valid match) to parsed matches, whose rows differ in ``key``.
 
     The hero check anti-joins the identified roster entries with the hero dimension.
     """
@@ -156,17 +156,17 @@ def classify_matches(parsed: DataFrame, dim_heroes: DataFrame) -> DataFrame:
     duplicate = F.size(ids) != F.size(F.array_distinct(ids))
     same_team = (F.col("radiant_team_id") == F.col("dire_team_id")) & (F.col("radiant_team_id") > 0)
 
-    entries = parsed.select("match_id", F.explode(roster).alias("e")).where(
+    entries = parsed.select(key, F.explode(roster).alias("e")).where(
         identified(F.col("e.account_id")) & F.col("e.hero_id").isNotNull()
     )
     offenders = (
-        entries.select("match_id", F.col("e.hero_id").alias("hero_id"))
+        entries.select(key, F.col("e.hero_id").alias("hero_id"))
         .join(dim_heroes.select("hero_id"), "hero_id", "left_anti")
-        .select("match_id")
+        .select(key)
         .distinct()
         .withColumn("_unknown_hero", F.lit(True))
     )
-    with_flag = parsed.join(offenders, "match_id", "left").fillna({"_unknown_hero": False})
+    with_flag = parsed.join(offenders, key, "left").fillna({"_unknown_hero": False})
 
     problem = (
         F.when(F.col("bad_value"), F.lit("bad_value"))

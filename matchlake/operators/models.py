@@ -294,6 +294,16 @@ def merge_totals(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b).groupBy("team_id").agg(*(_sum_keep_null(c) for c in cols))
 
 
+def subtract_totals(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Per-team totals ``a`` without the facts that ``b`` sums up; teams left without a fact are dropped."""
+    less = b.select("team_id", *((-F.col(c)).alias(c) for c in b.columns if c != "team_id"))
+    left = merge_totals(a, less).where(F.col("n") > 0)
+    # a sum over no value is NULL
+    return left.select(*(
+        F.when(F.col(c.replace("_sum", "_n")) > 0, F.col(c)).alias(c) if c.endswith("_sum") else F.col(c) for c in a.columns
+    ))
+
+
 def _sum_keep_null(c: str) -> Column:
     return F.sum(c).alias(c)
 

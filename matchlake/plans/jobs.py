@@ -13,6 +13,8 @@ as the reference time of the win-rate report.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -24,13 +26,20 @@ from matchlake.operators import incremental as inc
 from matchlake.operators import models, quality, staging
 from matchlake.operators.matches import classify_matches, parse_matches
 from matchlake.operators.merge import append_strict, require_unique, update_from, upsert_by_key
-from matchlake.plans import analytics, reports
+from matchlake.plans import analytics, reports, revisions
 from matchlake.plans.load import full_load as run_full_load, load_documents, table_counts
-from matchlake.plans.warehouse import IntegrityError, Warehouse
+from matchlake.plans.warehouse import IntegrityError, Warehouse, file_states
 from matchlake.schemas import STAT_COLUMNS
 from matchlake.session import scratch_path
 from matchlake.sources import documents
-from matchlake.sources.landed import Landed, history_fetched_after_batch, history_fetched_in_batch, read_landed
+from matchlake.sources.landed import (
+    DOCUMENT_KINDS,
+    Landed,
+    history_fetched_after_batch,
+    history_fetched_in_batch,
+    landed_path,
+    read_landed,
+)
 
 FOLLOWED_TEAM = 7001
 CUT_BATCH = 300
@@ -44,9 +53,8 @@ def landed(spark: SparkSession, landing_dir: str) -> Landed:
 
 
 def _built_key(spark: SparkSession, landing_dir: str, upto: int | None = None) -> tuple:
-    docs = landed(spark, landing_dir)
-    tables = (docs.match_docs, docs.player_docs, docs.team_docs, docs.hero_docs)
-    files = frozenset(file for table in tables for file in table.inputFiles())
+    """Changes whenever a landed file is added, removed or written again."""
+    files = frozenset(file for kind in DOCUMENT_KINDS for file in file_states(spark, landed_path(landing_dir, kind)))
     return spark.sparkContext.applicationId, files, upto
 
 
@@ -239,7 +247,11 @@ def full_load(spark: SparkSession, landing_dir: str, batches_per_run: int | None
 
 def rebuild_from_staging(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rebuild every dimension and fact from the staging tables alone and publish them as one version."""
-    wh = working_copy(spark, landing_dir)
+    return rebuild(working_copy(spark, landing_dir))
+
+
+def rebuild(wh: Warehouse) -> DataFrame:
+    """``rebuild_from_staging`` on the given warehouse itself."""
     tx = wh.begin()
     stg = {n: tx.table(n) for n in ("stg_matches", "stg_players", "stg_teams", "stg_heroes")}
     heroes = tx.replace("dim_heroes", models.dim_heroes(stg["stg_heroes"]))
@@ -415,6 +427,27 @@ def catch_up_loads(
     return reduce(DataFrame.unionByName, runs)
 
 
+# ---------------------------------------------------------------- changes to loaded matches
+
+
+def apply_match_corrections(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Matches whose staged document gave way to a newer, changed landing, with result and duration before and after."""
+    return revisions.apply_match_corrections(working_copy(spark, landing_dir), read_landed(spark, landing_dir, "match_docs"))
+
+
+def recover_quarantined_matches(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Matches loaded while no hero list had landed, and recovered from quarantine once it has."""
+    docs = landed(spark, landing_dir)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    run_full_load(wh, replace(docs, hero_docs=docs.hero_docs.limit(0)))
+    return revisions.recover_quarantined_matches(wh, docs.hero_docs)
+
+
+def erase_players(spark: SparkSession, landing_dir: str, account_ids: Sequence[int] = (100000001, 100000002)) -> DataFrame:
+    """Rows removed, changed and left in each table that held the players."""
+    return revisions.erase_players(working_copy(spark, landing_dir), list(account_ids))
+
+
 # ---------------------------------------------------------------- keyed writes
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from matchlake.operators import models
 from matchlake.operators.matches import PARSED_COLUMNS, classify_matches, parse_match_documents, spread
 from matchlake.operators.merge import upsert_by_key
-from matchlake.operators.quality import check_types, integrity_counts
+from matchlake.operators.quality import CHECK_TYPES_COLUMNS, check_types, integrity_counts
 from matchlake.operators.staging import (
     discover_players,
     first_hero_list,
@@ -52,7 +52,7 @@ class LoadResult:
     quarantined: DataFrame
 
 
-def _stage_heroes(tx: Transaction, hero_docs: DataFrame) -> DataFrame:
+def stage_heroes(tx: Transaction, hero_docs: DataFrame) -> DataFrame:
     if not tx.table("stg_heroes").isEmpty():
         return tx.table("stg_heroes").limit(0)
     staged = tx.append("stg_heroes", first_hero_list(hero_docs))
@@ -63,7 +63,7 @@ def _stage_heroes(tx: Transaction, hero_docs: DataFrame) -> DataFrame:
     return staged
 
 
-def _refresh_teams(tx: Transaction, new_fact_matches: DataFrame, new_teams: DataFrame, totals: DataFrame) -> None:
+def refresh_teams(tx: Transaction, new_fact_matches: DataFrame, new_teams: DataFrame, totals: DataFrame) -> None:
     """Name new teams, rename teams whose document was staged in this load, attach statistics.
 
     Only documents of this load and documents of newly seen team ids are
@@ -109,14 +109,25 @@ def load_documents(
 ) -> LoadResult:
     """Load landed documents into ``wh`` and publish the result as its next version.
 
+    When another load publishes first, this one runs again on the newer version: what both bring is staged once.
+    ``record_rejected`` and ``stream_commit`` are explained at ``load_into``.
+    """
+    wh.create_tables()
+    result = wh.change(lambda tx: load_into(tx, landed, check, record_rejected, stream_commit))
+    result.version = wh.version
+    return result
+
+
+def load_into(
+    tx: Transaction, landed: Landed, check: bool, record_rejected: bool, stream_commit: DataFrame | None
+) -> LoadResult:
+    """Load landed documents within a transaction.
+
     ``record_rejected`` appends every landed document failing its types to
     ``rejected_documents``; ``stream_commit`` (stream, epoch) is published in
     the same version, for exactly-once streaming.  Steps that do not depend
     on each other run concurrently; each wave below needs the ones before it.
     """
-    wh.create_tables()
-    tx = wh.begin()
-
     # Wave 1: every landed match is parsed once; type problems, staging keys
     # and typed staged matches all come from this parse.  Teams and the hero
     # list are staged meanwhile.
@@ -125,17 +136,18 @@ def load_documents(
             parse_match_documents(spread(landed.match_docs).select("batch_seq", "raw_json")), "landed_matches"
         ),
         lambda: tx.append("stg_teams", unseen(team_candidates(landed.team_docs), tx.table("stg_teams"), "team_key")),
-        lambda: _stage_heroes(tx, landed.hero_docs),
+        lambda: stage_heroes(tx, landed.hero_docs),
     )
 
     # Wave 2: the new matches (first landing of each unseen id), and rejected documents.
     def rejected() -> None:
         if record_rejected:
             found = check_types(landed.match_docs, landed.player_docs, landed.team_docs, landed.hero_docs, parsed)
-            known = tx.table("rejected_documents")
+            batches = found.select("batch_seq").distinct()
+            known = tx.table("rejected_documents").join(batches, "batch_seq", "left_semi").select(CHECK_TYPES_COLUMNS)
             # A rerun over the same documents records nothing again, and genuine repeats stay repeated.
             # A stream delivers each row once, so all of its rows are new.
-            found = found.select(known.columns)
+            found = found.select(CHECK_TYPES_COLUMNS)
             tx.append("rejected_documents", found if stream_commit is not None else found.exceptAll(known))
 
     new, _ = concurrently(
@@ -183,7 +195,7 @@ def load_documents(
             models.merge_totals(tx.table("team_stat_totals"), models.team_stat_totals(new_team_facts)),
         ),
     )
-    _refresh_teams(tx, new_fact_matches, new_teams, totals)
+    refresh_teams(tx, new_fact_matches, new_teams, totals)
 
     if check:
         _check_before_publish(
@@ -198,8 +210,7 @@ def load_documents(
         )
     if stream_commit is not None:
         tx.append("stream_commits", stream_commit)
-    version = tx.commit()
-    return LoadResult(version, new_matches, new_players, new_teams, new_heroes, new_fact_matches, quarantined)
+    return LoadResult(tx.base + 1, new_matches, new_players, new_teams, new_heroes, new_fact_matches, quarantined)
 
 
 FULL_LOAD_TABLES = [
