@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import models
@@ -260,3 +260,13 @@ def full_load(wh: Warehouse, landed: Landed, batches_per_run: int | None = None)
         group = nums[i : i + batches_per_run]
         load_documents(wh, landed.between(group[0], group[-1]))
     return wh
+
+
+def load_feeds(spark: SparkSession, root: str, feeds: list[Landed], batches_per_run: int | None = None) -> Warehouse:
+    """Load several feeds into one warehouse at the same time, each in ascending batch order.
+
+    Every load publishes while the others run.  One that finds a newer version repeats its run on that, so
+    documents that several feeds bring are staged once and nothing published is lost.
+    """
+    concurrently(*(lambda f=feed: full_load(Warehouse(spark, root).create_tables(), f, batches_per_run) for feed in feeds))
+    return Warehouse(spark, root)
