@@ -52,3 +52,29 @@ def sums_before(rows: DataFrame, key: str, order: str, values: list[str]) -> Dat
     return inside.join(part_base, [key, "_part"]).select(
         key, order, *((F.col(f"_base_{v}") + F.col(f"_in_{v}")).alias(f"{v}_before") for v in values)
     )
+
+
+def placed(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """The rows sorted by key and order over all partitions, with their place, for ``with_neighbour``."""
+    scratch_root(rows.sparkSession)
+    sorted_rows = rows.orderBy(key, order).withColumn("_pos", F.monotonically_increasing_id())
+    return sorted_rows.checkpoint(eager=True).withColumn("_part", F.shiftright("_pos", _ROW_BITS))
+
+
+def with_neighbour(rows: DataFrame, key: str, value: str, name: str, after: bool = False) -> DataFrame:
+    """Add ``name``: the value of the row before (or after) each row of the same key, NULL for the first (or last).
+
+    ``rows`` comes from ``placed`` and may have lost rows since.  Only one row per key and partition crosses partitions.
+    """
+    place = F.col("_pos") if not after else -F.col("_pos")
+    inside = Window.partitionBy(key, "_part").orderBy(place)
+    held = F.struct(F.col(value).alias("v"))
+    edge = F.max_by(held, place).alias("_edge")
+    parts = Window.partitionBy(key).orderBy(F.desc("_part") if after else F.asc("_part"))
+    beyond = rows.groupBy(key, "_part").agg(edge).select(key, "_part", F.lag("_edge").over(parts).alias("_beyond"))
+    return (
+        rows.withColumn("_near", F.lag(held).over(inside))
+        .join(beyond, [key, "_part"])
+        .withColumn(name, F.coalesce("_near", "_beyond")["v"])
+        .drop("_near", "_beyond")
+    )

@@ -26,7 +26,7 @@ from matchlake.operators import incremental as inc
 from matchlake.operators import models, quality, staging
 from matchlake.operators.matches import classify_matches, parse_matches
 from matchlake.operators.merge import append_strict, require_unique, update_from, upsert_by_key
-from matchlake.plans import analytics, reports, revisions
+from matchlake.plans import analytics, circles, matchups, names, outliers, ratings, reconcile, reports, revisions
 from matchlake.plans.load import full_load as run_full_load, load_documents, table_counts
 from matchlake.plans.warehouse import IntegrityError, Warehouse, file_states
 from matchlake.schemas import STAT_COLUMNS
@@ -718,3 +718,54 @@ def player_hero_mastery(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     wh = built_warehouse(spark, landing_dir)
     return mastery(wh.table("fact_player_match_stats"), wh.table("dim_heroes"))
+
+
+def team_strength_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every team's games, wins and rating by results and strength of opponents."""
+    return ratings.team_strength_ratings(built_warehouse(spark, landing_dir).table("fact_matches"))
+
+
+def player_name_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every name each account used, with the time it applied."""
+    return names.player_name_history(valid_matches(built_warehouse(spark, landing_dir)), read_landed(spark, landing_dir, "player_docs"))
+
+
+def hero_matchups(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How every two heroes fare together and against each other."""
+    wh = built_warehouse(spark, landing_dir)
+    return matchups.hero_matchups(valid_matches(wh), wh.table("dim_heroes"))
+
+
+def reconcile_match_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What the teams' latest history entries say about each match, compared with the warehouse."""
+    wh = built_warehouse(spark, landing_dir)
+    tables = (wh.table(name) for name in ("stg_matches", "quarantine", "fact_matches"))
+    return reconcile.reconcile_match_history(read_landed(spark, landing_dir, "history_docs"), *tables)
+
+
+def teammate_groups(spark: SparkSession, landing_dir: str, min_matches: int = 5) -> DataFrame:
+    """The circle of regular teammates that each account belongs to."""
+    return circles.teammate_groups(valid_matches(built_warehouse(spark, landing_dir)), min_matches)
+
+
+def match_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Player performances far outside the usual range of their hero."""
+    return outliers.match_outliers(built_warehouse(spark, landing_dir).table("fact_player_match_stats"))
+
+
+def query_published_warehouse(spark: SparkSession, landing_dir: str | Warehouse) -> DataFrame:
+    """The five reports over all teams as rows of one table, read from a published warehouse alone."""
+    wh = Warehouse(spark, built_warehouse(spark, landing_dir).root)
+    nothing = F.lit(None).cast("bigint")
+    found = {
+        "team_win_rate": (team_win_rate(spark, wh, team_id=None), "team_name", "win_rate", F.col("matches_played")),
+        "avg_match_duration": (avg_match_duration(spark, wh, team_id=None), "team_name", "avg_duration_minutes", nothing),
+        "top_players_by_kda": (top_players_by_kda(spark, wh, team_id=None), "player_name", "avg_kda", nothing),
+        "hero_win_rate": (hero_win_rate(spark, wh, team_id=None), "hero_name", "win_rate", F.col("total_matches_played")),
+        "kda_leaderboard": (kda_leaderboard(spark, wh), "player_name", "avg_kda", F.col("matches_played")),
+    }
+    parts = [
+        rows.select(F.lit(report).alias("report"), F.col(label).alias("label"), F.col(value).cast("decimal(10,2)").alias("value"), matches.cast("bigint").alias("matches"))
+        for report, (rows, label, value, matches) in found.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -608,6 +608,113 @@ SELECT entity, entity_key, arg_max(batch_seq, (batch_seq, raw_json)) AS batch_se
 FROM keyed GROUP BY entity, entity_key""",
 }
 
+# Pairs of different known heroes in one match, told apart by the side they were on.
+HERO_MATCHUPS = """
+, playing AS (
+  SELECT match_id, pos, hero_id, player_slot < 128 AS radiant, radiant_win FROM valid_entries
+  WHERE player_slot IS NOT NULL AND hero_id IN (SELECT hero_id FROM dim_heroes)
+)
+SELECT CASE WHEN a.radiant = b.radiant THEN 'with' ELSE 'against' END AS relation, a.hero_id, b.hero_id AS other_hero_id,
+  count(*) AS pairings, count(*) FILTER (WHERE a.radiant = a.radiant_win) AS wins,
+  CAST((20000 * count(*) FILTER (WHERE a.radiant = a.radiant_win) + count(*)) // (2 * count(*)) / 100.0 AS DECIMAL(10,2)) AS win_rate
+FROM playing a JOIN playing b ON a.match_id = b.match_id AND a.hero_id < b.hero_id
+GROUP BY ALL
+"""
+
+# Sightings of names in order of time; a period starts where the name before was another one.
+PLAYER_NAME_HISTORY = f"""
+, sightings AS (
+  SELECT account_id, start_time AS seen_at, personaname AS player_name FROM valid_entries
+  UNION ALL
+  SELECT {_int(_field('raw_json', 'profile.account_id'), 'BIGINT')}, epoch_us(landed_at) // 1000000, {_field('raw_json', 'profile.personaname')}
+  FROM player_docs WHERE json_valid(raw_json) AND json_type(raw_json) = 'OBJECT'
+),
+names AS (
+  SELECT account_id, seen_at, max(player_name) AS player_name FROM sightings
+  WHERE account_id NOT IN (0, 4294967295) AND seen_at IS NOT NULL AND player_name IS NOT NULL
+  GROUP BY account_id, seen_at
+),
+starts AS (
+  SELECT * FROM names
+  QUALIFY lag(player_name) OVER (PARTITION BY account_id ORDER BY seen_at) IS DISTINCT FROM player_name
+)
+SELECT account_id, seen_at AS valid_from, lead(seen_at) OVER (PARTITION BY account_id ORDER BY seen_at) AS valid_to, player_name
+FROM starts
+"""
+
+# The newest claim of each team about each match beside the match fact.
+RECONCILED_HISTORY = f"""
+, list_entries AS (
+  SELECT team_id, fetched_at, fetch_id, unnest(es) AS e, generate_subscripts(es, 1) AS pos
+  FROM (SELECT *, json_extract(raw_json, '$[*]') AS es FROM history_docs WHERE json_valid(raw_json))
+),
+claims AS (
+  SELECT team_id, {_int(_field('e', 'match_id'), 'BIGINT')} AS match_id, {_int(_field('e', 'start_time'), 'BIGINT')} AS start_time,
+    CASE WHEN json_type(e, '$.radiant') = 'BOOLEAN' THEN {_field('e', 'radiant')} = 'true' END AS radiant,
+    CASE WHEN json_type(e, '$.radiant_win') = 'BOOLEAN' THEN {_field('e', 'radiant_win')} = 'true' END AS radiant_win,
+    nullif({_int(_field('e', 'opposing_team_id'))}, 0) AS opponent, fetched_at, fetch_id, pos
+  FROM list_entries
+),
+newest AS (
+  SELECT * FROM claims WHERE match_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY team_id, match_id ORDER BY fetched_at DESC, fetch_id DESC, pos) = 1
+),
+compared AS (
+  SELECT n.team_id, n.match_id, s.match_id IS NOT NULL AS staged, c.problem IS NOT NULL AS held,
+    concat_ws(',',
+      CASE WHEN n.start_time <> f.start_time THEN 'start_time' END,
+      CASE WHEN n.radiant_win <> f.radiant_win THEN 'radiant_win' END,
+      CASE WHEN nullif(n.team_id, 0) <> nullif(CASE WHEN n.radiant THEN f.radiant_team_id WHEN NOT n.radiant THEN f.dire_team_id END, 0) THEN 'team' END,
+      CASE WHEN n.opponent <> nullif(CASE WHEN n.radiant THEN f.dire_team_id WHEN NOT n.radiant THEN f.radiant_team_id END, 0) THEN 'opponent' END
+    ) AS differences
+  FROM newest n LEFT JOIN stg_matches s USING (match_id) LEFT JOIN classified c USING (match_id) LEFT JOIN fact_matches f USING (match_id)
+)
+SELECT team_id, match_id,
+  CASE WHEN NOT staged THEN 'not staged' WHEN held THEN 'quarantined' WHEN differences <> '' THEN 'differs' ELSE 'agrees' END AS status,
+  CASE WHEN staged AND NOT held THEN differences END AS differences
+FROM compared
+"""
+
+# All accounts that a chain of regular teammates reaches from each account.
+TEAMMATE_GROUPS = """
+, on_side AS (
+  SELECT match_id, account_id, player_slot < 128 AS radiant FROM valid_entries WHERE ident AND player_slot IS NOT NULL
+),
+links AS (
+  SELECT a.account_id AS a, b.account_id AS b
+  FROM on_side a JOIN on_side b ON a.match_id = b.match_id AND a.radiant = b.radiant AND a.account_id <> b.account_id
+  GROUP BY ALL HAVING count(*) >= 5
+),
+reached AS (
+  SELECT a, b FROM links
+  UNION
+  SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b
+)
+SELECT a AS account_id, min(b) AS group_id, count(*) AS group_size, (SELECT count(*) FROM links l WHERE l.a = r.a) AS teammates
+FROM reached r GROUP BY a
+"""
+
+# Quartiles by nearest rank; KDAs as hundredths.
+MATCH_OUTLIERS = """
+, stat_values AS (
+  SELECT match_id, account_id, hero_id, 'kda' AS stat, round(kda * 100)::BIGINT AS units FROM fact_player_match_stats
+  UNION ALL SELECT match_id, account_id, hero_id, 'total_gold', total_gold FROM fact_player_match_stats
+  UNION ALL SELECT match_id, account_id, hero_id, 'total_xp', total_xp FROM fact_player_match_stats
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hero_id, stat ORDER BY units) AS place, count(*) OVER (PARTITION BY hero_id, stat) AS n
+  FROM stat_values WHERE hero_id IS NOT NULL AND units IS NOT NULL
+),
+quartiles AS (
+  SELECT hero_id, stat, max(units) FILTER (WHERE place = (n + 3) // 4) AS q1, max(units) FILTER (WHERE place = (3 * n + 3) // 4) AS q3
+  FROM ranked GROUP BY hero_id, stat
+)
+SELECT match_id, account_id, hero_id, stat, CASE WHEN stat = 'kda' THEN units / 100.0 ELSE units END::DOUBLE AS value,
+  CASE WHEN units < q1 - 3 * (q3 - q1) THEN 'low' ELSE 'high' END AS direction
+FROM ranked JOIN quartiles USING (hero_id, stat)
+WHERE units < q1 - 3 * (q3 - q1) OR units > q3 + 3 * (q3 - q1)
+"""
+
 _COUNTED = ["stg_matches", "stg_players", "stg_teams", "hero_list", "dim_players", "dim_heroes", "dim_teams",
             "fact_matches", "fact_team_match_stats", "fact_player_match_stats"]
 
@@ -711,6 +818,14 @@ def reference_queries() -> dict[str, str]:
     for name, sql in FULL_SELECTS.items():
         out[name] = _with_extra(sql) if sql.lstrip().startswith(",") else _with(sql)
     out.update(_composed())
+    reports = {
+        "hero_matchups": HERO_MATCHUPS,
+        "player_name_history": PLAYER_NAME_HISTORY,
+        "reconcile_match_history": RECONCILED_HISTORY,
+        "match_outliers": MATCH_OUTLIERS,
+        "teammate_groups": TEAMMATE_GROUPS,
+    }
+    out.update({name: _with_extra(sql).replace("WITH", "WITH RECURSIVE", 1) for name, sql in reports.items()})
     # A stream ends in the same state as a batch load of the same documents.
     for stream, batch in STREAM_EQUIVALENTS.items():
         out[stream] = out[batch]
