@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.timefmt import epoch_text
+from matchlake.functions.timefmt import SECONDS_PER_DAY, epoch_text, instant_seconds
 from matchlake.sources.documents import match_documents, read_history_lists
+from matchlake.sources.landed import history_fetched_after_batch
 
 INITIAL_LIMIT = 50
 INCREMENTAL_LIMIT = 3
@@ -125,3 +126,11 @@ def latest_history_fetch(history_docs: DataFrame, team_id: int) -> DataFrame:
     h = history_docs.where(F.col("team_id") == F.lit(team_id))
     best = h.agg(F.max(F.struct("fetched_at", "fetch_id")).alias("b")).select(F.col("b.fetch_id").alias("fetch_id"))
     return h.join(best, "fetch_id", "left_semi")
+
+
+def next_history_fetch(history_docs: DataFrame, team_id: int, cut: int) -> DataFrame:
+    """The team's last history list of the first day after landing batch ``cut`` on which one was fetched."""
+    later = history_fetched_after_batch(history_docs, cut).where(F.col("team_id") == F.lit(team_id))
+    dated = later.withColumn("_day", F.floor(instant_seconds(F.col("fetched_at")) / SECONDS_PER_DAY))
+    first = dated.agg(F.min("_day").alias("_day"))
+    return latest_history_fetch(dated.join(first, "_day", "left_semi").drop("_day"), team_id)

@@ -38,7 +38,7 @@ from matchlake.schemas import (
     ROSTER_ENTRY_DDL,
     ROSTER_INT_FIELDS,
 )
-from matchlake.sources.documents import all_elements, is_object
+from matchlake.sources.documents import STRICT, all_elements, is_object
 
 ROSTER_TYPE = (
     "struct<pos: INT, account_id: BIGINT, personaname_state: STRING, personaname: STRING, "
@@ -97,9 +97,9 @@ def parse_match_documents(docs: DataFrame) -> DataFrame:
     values = [F.col("doc_match_id"), F.col("start_time")] + [F.col(f) for f in MATCH_INT_FIELDS]
     keep = [c for c in docs.columns if c != "raw_json"]
     players = all_elements(
-        j["players"], F.from_json(F.col("raw_json"), "players ARRAY<STRING>")["players"], ROSTER_ENTRY_DDL
+        j["players"], F.from_json(F.col("raw_json"), "players ARRAY<STRING>", STRICT)["players"], ROSTER_ENTRY_DDL
     )
-    parsed = docs.withColumn("_j", F.from_json(F.col("raw_json"), MATCH_DOC_DDL)).select(
+    parsed = docs.withColumn("_j", F.from_json(F.col("raw_json"), MATCH_DOC_DDL, STRICT)).select(
         *keep,
         "raw_json",
         is_object(j, F.col("raw_json")).alias("is_json"),

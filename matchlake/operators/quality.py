@@ -52,7 +52,7 @@ def team_doc_problems(team_docs: DataFrame) -> DataFrame:
 
 def hero_doc_problems(hero_docs: DataFrame) -> DataFrame:
     heroes = hero_docs.withColumn("_a", listed(F.col("raw_json"), HERO_DDL))
-    is_array = F.json_array_length(F.col("raw_json")).isNotNull()
+    is_array = F.json_array_length(F.col("raw_json")).isNotNull() & F.try_parse_json(F.col("raw_json")).isNotNull()
     bad = F.exists(F.col("_a"), lambda e: any_true(bad_int(e["id"])))
     problem = F.when(~is_array, F.lit("malformed")).when(F.coalesce(bad, F.lit(False)), F.lit("bad_value"))
     return _problems(heroes, "hero_docs", problem)

@@ -28,7 +28,7 @@ from matchlake.operators.matches import classify_matches, parse_matches
 from matchlake.operators.merge import append_strict, require_unique, update_from, upsert_by_key
 from matchlake.plans import analytics, circles, matchups, names, outliers, ratings, reconcile, reports, revisions
 from matchlake.plans.load import full_load as run_full_load, load_documents, table_counts
-from matchlake.plans.warehouse import IntegrityError, Warehouse, file_states
+from matchlake.plans.warehouse import IntegrityError, Transaction, Warehouse, file_states
 from matchlake.schemas import STAT_COLUMNS
 from matchlake.session import scratch_path
 from matchlake.sources import documents
@@ -292,7 +292,9 @@ def select_new_matches(
     spark: SparkSession, landing_dir: str, team_id: int = FOLLOWED_TEAM, cut: int = CUT_BATCH,
     limit: int | None = None, oldest_first: bool = False,
 ) -> DataFrame:
-    wh, _, fetch = incremental_scenario(spark, landing_dir, team_id, cut)
+    """The matches that a rerun after batch ``cut`` takes from the team's next history list."""
+    wh = built_warehouse(spark, landing_dir, cut)
+    fetch = inc.next_history_fetch(read_landed(spark, landing_dir, "history_docs"), team_id, cut)
     window = inc.history_window(fetch, oldest_first=oldest_first)
     sel = inc.select_new_matches(window, wh.table("fact_matches"), _limit_for(wh, limit))
     return sel.select("rank", "match_id", "start_time")
@@ -576,17 +578,29 @@ def warehouse_integrity_report(spark: SparkSession, landing_dir: str) -> DataFra
 
 def delete_cascade(spark: SparkSession, landing_dir: str, before_epoch: int = 1740787200, team_id: int = FOLLOWED_TEAM) -> DataFrame:
     """Delete matches that started before ``before_epoch`` and one team, cascading to their facts."""
-    wh = working_copy(spark, landing_dir)
-    old = {n: wh.table(n) for n in ("fact_matches", "fact_team_match_stats", "fact_player_match_stats", "dim_teams")}
+    return delete_from_warehouse(working_copy(spark, landing_dir), before_epoch, team_id)
+
+
+def delete_from_warehouse(wh: Warehouse, before_epoch: int, team_id: int) -> DataFrame:
+    """``delete_cascade`` on the given warehouse itself.
+
+    Player facts of the team's remaining matches stay without their team, and team statistics follow the facts.
+    """
+    old = wh.tables("fact_matches", "fact_team_match_stats", "fact_player_match_stats", "dim_teams")
     gone_matches = old["fact_matches"].where(F.col("start_time") < F.lit(before_epoch)).select("match_id")
     gone_teams = old["dim_teams"].where(F.col("team_id") == F.lit(team_id)).select("team_id")
-    tx = wh.begin()
-    tx.replace("fact_matches", quality.delete_cascade(old["fact_matches"], gone_matches, "match_id"))
-    tx.replace("dim_teams", quality.delete_cascade(old["dim_teams"], gone_teams, "team_id"))
-    tf = quality.delete_cascade(old["fact_team_match_stats"], gone_matches, "match_id")
-    tx.replace("fact_team_match_stats", quality.delete_cascade(tf, gone_teams, "team_id"))
-    tx.replace("fact_player_match_stats", quality.delete_cascade(old["fact_player_match_stats"], gone_matches, "match_id"))
-    tx.commit()
+
+    def delete(tx: Transaction) -> None:
+        tx.replace("fact_matches", quality.delete_cascade(tx.table("fact_matches"), gone_matches, "match_id"))
+        team_facts = quality.delete_cascade(tx.table("fact_team_match_stats"), gone_matches, "match_id")
+        team_facts = tx.replace("fact_team_match_stats", quality.delete_cascade(team_facts, gone_teams, "team_id"))
+        player_facts = quality.delete_cascade(tx.table("fact_player_match_stats"), gone_matches, "match_id")
+        tx.replace("fact_player_match_stats", quality.delete_set_null(player_facts, gone_teams, "team_id"))
+        totals = tx.replace("team_stat_totals", models.team_stat_totals(team_facts))
+        teams = quality.delete_cascade(tx.table("dim_teams"), gone_teams, "team_id")
+        tx.replace("dim_teams", models.with_stats(teams, models.stats_from_totals(totals)))
+
+    wh.change(delete)
     parts = [
         old[n].agg(F.count(F.lit(1)).alias("before")).crossJoin(wh.table(n).agg(F.count(F.lit(1)).alias("remaining")))
         .select(F.lit(n).alias("table_name"), (F.col("before") - F.col("remaining")).alias("removed"), "remaining")

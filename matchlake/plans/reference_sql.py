@@ -482,6 +482,13 @@ rerun_list AS (
   SELECT * FROM judged WHERE fetch_id = (
     SELECT arg_max(fetch_id, (fetched_at, fetch_id)) FROM history_docs
     WHERE team_id = 7001 AND epoch(fetched_at) >= {_day_start(_CUT + 1)} AND epoch(fetched_at) < {_day_start(_CUT + 2)})
+),
+next_list AS (
+  SELECT * FROM judged WHERE fetch_id = (
+    SELECT arg_max(fetch_id, (fetched_at, fetch_id)) FROM history_docs
+    WHERE team_id = 7001 AND floor(epoch(fetched_at) / 86400) = (
+      SELECT min(floor(epoch(fetched_at) / 86400)) FROM history_docs
+      WHERE team_id = 7001 AND epoch(fetched_at) >= {_day_start(_CUT + 1)}))
 )
 """
 
@@ -503,7 +510,7 @@ SELECT fetch_id, rank, match_id,
 FROM judged WHERE epoch(fetched_at) >= {_day_start(_CUT + 1)}""",
     "select_new_matches": """
 SELECT row_number() OVER (ORDER BY rank)::INTEGER AS rank, match_id, start_time
-FROM rerun_list WHERE reason IS NULL
+FROM next_list WHERE reason IS NULL
 QUALIFY row_number() OVER (ORDER BY rank) <= 3""",
     "skip_reasons": """
 SELECT match_id, start_time, reason, strftime(make_timestamp(start_time * 1000000), '%Y-%m-%d %H:%M:%S') AS start_time_text

@@ -21,8 +21,12 @@ from matchlake.schemas import (
 )
 
 
+#: Spark's parser would also take names and text in single quotes, which is not JSON.
+STRICT = {"allowSingleQuotes": "false"}
+
+
 def is_object(parsed: Column, raw: Column) -> Column:
-    """True when ``raw`` is a JSON object.
+    """True when ``raw`` is a JSON object; ``parsed`` is read from it with ``STRICT``.
 
     ``_corrupt_record`` is set on a syntax error and, with partial results,
     when a nested field has the wrong shape; only the second kind still has
@@ -32,7 +36,7 @@ def is_object(parsed: Column, raw: Column) -> Column:
     alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1, F.lit(False))
     return F.when(parsed.isNull(), F.lit(False)).when(
         parsed["_corrupt_record"].isNull(), alone
-    ).otherwise(F.json_object_keys(raw).isNotNull() & alone)
+    ).otherwise(F.json_object_keys(raw).isNotNull() & F.try_parse_json(raw).isNotNull() & alone)
 
 
 def all_elements(parsed: Column, texts: Column, element_ddl: str) -> Column:
@@ -41,17 +45,17 @@ def all_elements(parsed: Column, texts: Column, element_ddl: str) -> Column:
     Spark drops the whole array when one element is not an object.  Only then are
     the elements parsed one by one from ``texts``; an odd one has only NULL fields.
     """
-    return F.coalesce(parsed, F.transform(texts, lambda text: F.from_json(text, element_ddl)))
+    return F.coalesce(parsed, F.transform(texts, lambda text: F.from_json(text, element_ddl, STRICT)))
 
 
 def listed(raw: Column, element_ddl: str) -> Column:
     """The elements of a document that is a JSON array."""
-    return all_elements(F.from_json(raw, f"ARRAY<{element_ddl}>"), F.from_json(raw, "ARRAY<STRING>"), element_ddl)
+    return all_elements(F.from_json(raw, f"ARRAY<{element_ddl}>", STRICT), F.from_json(raw, "ARRAY<STRING>", STRICT), element_ddl)
 
 
 def match_documents(match_docs: DataFrame) -> DataFrame:
     """Landed match rows with ``is_json`` and ``doc_match_id`` (the JSON match id as BIGINT)."""
-    j = F.from_json(F.col("raw_json"), MATCH_ID_DDL)
+    j = F.from_json(F.col("raw_json"), MATCH_ID_DDL, STRICT)
     return (
         match_docs.withColumn("_j", j)
         .withColumn("is_json", is_object(F.col("_j"), F.col("raw_json")))
@@ -67,7 +71,7 @@ def read_match_documents(match_docs: DataFrame) -> DataFrame:
 
 def player_profiles(player_docs: DataFrame) -> DataFrame:
     """Landed player rows with ``is_json``, the parsed ``profile`` and ``profile_account_id``."""
-    j = F.from_json(F.col("raw_json"), PLAYER_DOC_DDL)
+    j = F.from_json(F.col("raw_json"), PLAYER_DOC_DDL, STRICT)
     return (
         player_docs.withColumn("_j", j)
         .withColumn("is_json", is_object(F.col("_j"), F.col("raw_json")))
@@ -85,7 +89,7 @@ def read_player_profiles(player_docs: DataFrame) -> DataFrame:
 
 def team_documents(team_docs: DataFrame) -> DataFrame:
     """Landed team rows with ``is_json``, ``team_key`` (the JSON team id as text) and ``name``."""
-    j = F.from_json(F.col("raw_json"), TEAM_DOC_DDL)
+    j = F.from_json(F.col("raw_json"), TEAM_DOC_DDL, STRICT)
     return (
         team_docs.withColumn("_j", j)
         .withColumn("is_json", is_object(F.col("_j"), F.col("raw_json")))

@@ -152,10 +152,11 @@ def test_catch_up_reads_past_an_idle_list(spark, tmp_path):
     assert sorted((r.run, r.match_id) for r in runs) == [(1, 2), (3, 3)]
 
 
-def test_text_after_the_closing_brace_is_malformed(spark):
-    # deliberately broken documents
-    rows = spark.createDataFrame([(1, t) for t in ('{"match_id":1} trailing', '{"match_id":1},{}', '{"match_id":1}')], "batch_seq long, raw_json string")
-    assert [r.is_json for r in read_match_documents(rows).collect()] == [False, False, True]
+def test_only_whole_json_objects_count(spark):
+    # deliberately broken documents, and one whose roster has an unexpected shape
+    texts = ('{"match_id":1} trailing', '{"match_id":1},{}', "{'match_id': 1}", """{"match_id":1,"a":'x'}""", '{"match_id":1}', '{"match_id":[1]}')
+    rows = spark.createDataFrame([(1, t) for t in texts], "batch_seq long, raw_json string")
+    assert [r.is_json for r in read_match_documents(rows).collect()] == [False, False, False, False, True, True]
 
 
 def test_a_late_hero_list_gives_the_same_tables_both_ways(spark, tmp_path):
@@ -202,3 +203,23 @@ def test_strict_append_adds_missing_team_facts(spark, landing):
     tx.commit()
     taken = jobs.append_strict_job(spark, wh).first()
     assert taken.accepted and taken.bad_keys == 0 and taken.rows_after > 0
+
+
+def test_deleting_a_team_leaves_no_dangling_reference(spark, landing):
+    wh = load.full_load(Warehouse(spark, scratch_path(spark, "law")), Landed.read(spark, landing))
+    counts = {r.table_name: (r.removed, r.remaining) for r in jobs.delete_from_warehouse(wh, 1700000000, 10).collect()}
+    assert counts["dim_teams"][0] == 1 and counts["fact_matches"] == (1, 4)
+    assert {r.check_name: r.violations for r in jobs.warehouse_integrity_report(spark, wh).collect() if r.violations} == {}
+    players = wh.table("fact_player_match_stats").where("team_id IS NULL")
+    assert players.count() > 0
+    assert wh.table("team_stat_totals").where("team_id = 10").isEmpty()
+
+
+def test_a_rerun_takes_the_next_list_of_the_team(spark, tmp_path):
+    matches = [(1, m(1, 1700000000, [(1, 0)]))] + [(4, m(i, 1700000000 + i, [(i, 0)])) for i in range(2, 7)]
+    lists = [(70, 10, 1, []), (71, 20, 2, [{"match_id": 6, "start_time": 1700000006}]), (72, 10, 6, [{"match_id": 2, "start_time": 1700000002}]),
+             (73, 10, 4, [{"match_id": i, "start_time": 1700000000 + i} for i in (5, 4, 3, 2, 1)])]
+    landing = write_landing(spark, str(tmp_path), matches=matches, heroes=[(1, HEROES)], history=lists)
+    found = jobs.select_new_matches(spark, landing, team_id=10, cut=1).collect()
+    assert [(r["rank"], r.match_id) for r in found] == [(1, 5), (2, 4), (3, 3)]
+    assert jobs.incremental_load(spark, landing, team_id=10, cut=3).count() == 3
