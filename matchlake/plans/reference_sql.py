@@ -722,6 +722,27 @@ FROM ranked JOIN quartiles USING (hero_id, stat)
 WHERE units < q1 - 3 * (q3 - q1) OR units > q3 + 3 * (q3 - q1)
 """
 
+# When each match was named and landed; seven days are given to a document.
+ATTACHED_DETAILS = f"""
+, named AS (
+  SELECT {_int(_field('e', 'match_id'), 'BIGINT')} AS match_id, min(fetched_at) AS named_at
+  FROM (SELECT fetched_at, unnest(json_extract(raw_json, '$[*]')) AS e FROM history_docs WHERE json_valid(raw_json)) GROUP BY 1
+),
+landed AS (
+  SELECT {_int(_field('raw_json', 'match_id'), 'BIGINT')} AS match_id, min(landed_at) AS landed_at
+  FROM match_docs WHERE json_valid(raw_json) AND json_type(raw_json) = 'OBJECT' GROUP BY 1
+),
+clock AS (SELECT greatest((SELECT max(fetched_at) FROM history_docs), (SELECT max(landed_at) FROM match_docs)) AS now),
+judged AS (
+  SELECT match_id, named_at, landed_at,
+    CASE WHEN landed_at <= named_at + INTERVAL 7 DAY THEN 'attached' WHEN landed_at IS NOT NULL THEN 'late'
+      WHEN named_at + INTERVAL 7 DAY >= now THEN 'waiting' ELSE 'missing' END AS status
+  FROM named LEFT JOIN landed USING (match_id), clock WHERE match_id IS NOT NULL
+)
+SELECT match_id, named_at, landed_at, status, CASE WHEN status = 'attached' THEN raw_json END AS raw_json
+FROM judged LEFT JOIN stg_matches USING (match_id)
+"""
+
 _COUNTED = ["stg_matches", "stg_players", "stg_teams", "hero_list", "dim_players", "dim_heroes", "dim_teams",
             "fact_matches", "fact_team_match_stats", "fact_player_match_stats"]
 
@@ -831,6 +852,7 @@ def reference_queries() -> dict[str, str]:
         "reconcile_match_history": RECONCILED_HISTORY,
         "match_outliers": MATCH_OUTLIERS,
         "teammate_groups": TEAMMATE_GROUPS,
+        "stream_attach_details": ATTACHED_DETAILS,
     }
     out.update({name: _with_extra(sql).replace("WITH", "WITH RECURSIVE", 1) for name, sql in reports.items()})
     # A stream ends in the same state as a batch load of the same documents.
