@@ -14,8 +14,7 @@ of its bits are set until it fills up.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +24,57 @@ from pyspark.sql import DataFrame
 CELL_BITS = 30
 _BLOCK_BITS = 16
 _BLOCKS = 1 << (CELL_BITS - _BLOCK_BITS)
+#: Blocks that are unpacked at a time.
+_OPEN = 64
 #: Counters that a task gathers before it sends them on.
-_HELD = 16 << 20
+_HELD = 4 << 20
 
 
 class Sketch:
-    """The merged bits by block, unpacked where they are first used."""
+    """The merged bits by block, unpacked only while they are looked at."""
 
     def __init__(self, blocks: dict[int, bytes]):
         self.blocks = blocks
 
-    @cached_property
-    def bits(self) -> np.ndarray:
-        found = np.zeros((_BLOCKS, 1 << (_BLOCK_BITS - 3)), dtype=np.uint8)
-        for block, packed in self.blocks.items():
-            found[block] = np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
-        return found.reshape(-1)
-
     def maybe_repeated(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether each item may occur more than once; never false for one that does."""
+        """Whether each item may occur more than once; never false for one that does.
+
+        Every call unpacks the blocks that it needs, so many items should be looked up at once (see ``answers``).
+        """
         cells = _cells(hashes)
-        return (self.bits[cells >> np.uint32(3)] >> (np.uint8(7) - (cells & np.uint32(7)).astype(np.uint8))) & np.uint8(1) == 1
+        order = np.argsort(cells)
+        cells = cells[order]
+        repeated = np.zeros(len(cells), dtype=bool)
+        cuts = np.searchsorted(cells, np.arange(0, _BLOCKS + 1, _OPEN, dtype=np.uint64) << np.uint64(_BLOCK_BITS))
+        bits = np.empty((_OPEN, 1 << (_BLOCK_BITS - 3)), dtype=np.uint8)
+        for i in np.flatnonzero(np.diff(cuts)):
+            for j in range(_OPEN):
+                packed = self.blocks.get(int(i) * _OPEN + j)
+                bits[j] = np.frombuffer(zlib.decompress(packed), dtype=np.uint8) if packed else 0
+            inside = cells[cuts[i] : cuts[i + 1]] & np.uint32((_OPEN << _BLOCK_BITS) - 1)
+            repeated[order[cuts[i] : cuts[i + 1]]] = (bits.reshape(-1)[inside >> np.uint32(3)] << (inside & np.uint32(7)).astype(np.uint8)) & np.uint8(128) != 0
+        return repeated
+
+    def answers(self, parts: Iterable[tuple], most: int = 1 << 20) -> Iterator[tuple[tuple, np.ndarray]]:
+        """Each part, a tuple that starts with hashes, and the answers for them.
+
+        Parts are held back until there are ``most`` items to look up at once.
+        """
+        held: list[tuple] = []
+        size = 0
+
+        def looked_up() -> Iterator[tuple[tuple, np.ndarray]]:
+            repeated = self.maybe_repeated(np.concatenate([part[0] for part in held]))
+            return zip(held, np.split(repeated, np.cumsum([len(part[0]) for part in held])[:-1]))
+
+        for part in parts:
+            held.append(part)
+            size += len(part[0])
+            if size >= most:
+                yield from looked_up()
+                held, size = [], 0
+        if held:
+            yield from looked_up()
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:

@@ -166,8 +166,8 @@ def remove_repeated_bytes(
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchors, row, begin, end, first, data in _stretches(batch["text"], length):
-                kept = np.flatnonzero(sketch.value.maybe_repeated(anchors))
+            for (anchors, row, begin, end, first, data), repeated in sketch.value.answers(_stretches(batch["text"], length), 1 << 18):
+                kept = np.flatnonzero(repeated)
                 size = (end - begin)[kept]
                 digests = range_hashes(data, first[kept], first[kept] + size)
                 yield pa.RecordBatch.from_arrays(

@@ -31,7 +31,7 @@ def _windows(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.nda
         document = np.repeat(np.arange(part.last - part.first), np.diff(firsts))
         whole = np.flatnonzero(document[: len(hashes)] == document[length - 1 :])
         document = document[whole]
-        yield hashes[whole], document + part.first, (whole - firsts[document]).astype(np.int32)
+        yield hashes[whole], (document + part.first).astype(np.int32), (whole - firsts[document]).astype(np.int32)
 
 
 def _without_windows(texts: pa.Array, covered: pa.Array, length: int) -> pa.Array:
@@ -70,8 +70,7 @@ def remove_repeated_windows(
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, row, position in _windows(batch["text"], length):
-                found = sketch.value.maybe_repeated(hashes)
+            for (hashes, row, position), found in sketch.value.answers(_windows(batch["text"], length)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[found].view(np.int64)), batch["id"].take(pa.array(row[found])), pa.array(position[found])],
                     ["window", "id", "position"],

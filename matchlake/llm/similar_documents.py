@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .buffers import mix, range_hashes, sequence_hashes, text_slices, word_ranges
 from .components import smallest_reachable
-from .count_sketch import Sketch, repeated_items
+from .count_sketch import repeated_items
 from .scratch import written
 
 SHINGLE_WORDS = 4
@@ -52,11 +52,10 @@ def _shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield sequence_hashes(words[first:last], last - first) if last > first else words[:0]
 
 
-def _describe(shingles: np.ndarray, sketch: Sketch, percent: int) -> tuple:
+def _describe(shingles: np.ndarray, repeated: np.ndarray, percent: int) -> tuple:
     """Size, digest, and what the document publishes: required matches, prefix length, and its repeated shingles."""
     n = len(shingles)
     digest = [int(mix(shingles ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in (1, 2)]
-    repeated = sketch.maybe_repeated(shingles)
     own = n - int(np.count_nonzero(repeated))
     needed = -(-percent * n // 100)
     cost = n - needed + 1 - own
@@ -128,7 +127,8 @@ def similar_components(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_describe(s, sketch.value, percent) for s in _shingle_sets(batch["text"], shingle_words)]
+            sets = ((s,) for s in _shingle_sets(batch["text"], shingle_words))
+            found = [_describe(s, repeated, percent) for (s,), repeated in sketch.value.answers(sets)]
             columns = list(zip(*found)) or [[]] * 7
             types = [pa.int64()] * 6 + [pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
