@@ -6,7 +6,8 @@ tags that stand inside it cost little.  One linear scan finds the
 part with the highest sum.  Menus, footers, forms, adverts, notices, reader
 comments and other parts that are marked as such never score and are left out even
 where they stand inside that part.  A name such as widget, which says little about
-the text, only adds a cost.
+the text, only adds a cost.  A form or named box is kept, too, if it holds most words of a page
+of which next to nothing would remain: it is then a wrapper around the page, whatever its name.
 
 Labelled pages are pages that mark their article themselves; a bounded sample of
 them is enough to learn one cost for each HTML tag.
@@ -18,6 +19,7 @@ import html
 import math
 import re
 from collections import Counter
+from collections.abc import Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +71,11 @@ _MARKED = re.compile(
 #: Names of boxes that hold the main text on some pages and something else on others; they cost what labelled pages say.
 _BOX = re.compile(r"(?:^|[\s_-])(?:widget|side)(?:$|[\s_-])", re.IGNORECASE)
 _BOX_TAG = "named box"
+#: Parts that stay left out even if they hold most words of a page.
+_NEVER_WRAPS = frozenset("nav footer aside dialog menu head".split())
+_READERS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus)(?:$|[\s_-])", re.IGNORECASE)
+#: A page is looked at again for wrappers if less than one word in so many remains.
+_ONE_IN = 10
 _PAGE_HEADER = re.compile(r"(?:^|\s)(?:(?:site|page|top|global)[-_]?)?header(?:$|\s)", re.IGNORECASE)
 #: Words in the names of wrappers that only say what stands inside.
 _ABOUT = re.compile(r"\b(?:has|with|no|without)[-_]\S+", re.IGNORECASE)
@@ -126,12 +133,37 @@ def _end_element(opened: list[str], name: str) -> None:
             return
 
 
-def page_tokens(page: str) -> list[tuple[str, str]]:
+def _wrappers(page: str) -> tuple[set[int], int]:
+    """Where elements begin that hold more than half of a page's words and can be wrappers, and the number of words."""
+    opened: list[str] = []
+    inside: list[tuple[int, int, int]] = []
+    held: list[tuple[int, int]] = []
+    at = words = 0
+    for match in _TOKEN.finditer(page):
+        words += len(page[at : match.start()].split())
+        at = match.end()
+        if not match[3]:
+            continue
+        name, closing = match[3].lower(), bool(match[2])
+        (_end_element if closing else _end_siblings)(opened, name)
+        while inside and inside[-1][0] >= len(opened):
+            _, start, before = inside.pop()
+            held.append((start, words - before))
+        if not closing and name not in _VOID:
+            if name not in _NEVER_WRAPS and not _READERS.search(_own_names(match[4])):
+                inside.append((len(opened), match.start(), words))
+            opened.append(name)
+    words += len(page[at:].split())
+    held += [(start, words - before) for _, start, before in inside]
+    return {start for start, n in held if 2 * n > words}, words
+
+
+def page_tokens(page: str, wrappers: Set[int] = frozenset()) -> list[tuple[str, str]]:
     """The tags (``""`` and a tag such as ``p`` or ``/p``) and texts (the text and ``""``) of a page, in order.
 
     Text of elements that are left out is dropped; a tag stands for each of them.  Such an element ends
     at its own end tag or, if it has none, where HTML ends it: at a sibling, or with the element around it.
-    It also ends where the body ends or an article begins.
+    It also ends where the body ends or an article begins.  Elements that begin at ``wrappers`` are never left out.
     """
     tokens: list[tuple[str, str]] = []
     opened: list[str] = []
@@ -163,7 +195,7 @@ def page_tokens(page: str) -> list[tuple[str, str]]:
             main = max(0, main + (-1 if closing else 1))
         if not closing and name not in _VOID:
             opened.append(name)
-            if _is_left_out(name, match[4], main > 0):
+            if match.start() not in wrappers and _is_left_out(name, match[4], main > 0):
                 skipped = len(opened) - 1
                 tokens.append(("", f"{name} left out" if name in _EDGES else _GAP))
                 continue
@@ -189,7 +221,14 @@ def best_part(tokens: list[tuple[str, str]], costs: dict[str, float]) -> tuple[i
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """The main text of a page: blocks joined by an empty line, white space within a block made one space."""
-    tokens = page_tokens(page or "")
+    page = page or ""
+    tokens = page_tokens(page)
+    kept = sum(len(text.split()) for text, _ in tokens)
+    # the mark-up counts here, so that only pages which may need it are read once more
+    if _ONE_IN * kept < len(page.split()):
+        wrappers, words = _wrappers(page)
+        if _ONE_IN * kept < words:
+            tokens = page_tokens(page, wrappers)
     start, stop = best_part(tokens, costs)
     blocks, current = [], []
     for text, tag in tokens[start:stop]:
@@ -239,7 +278,10 @@ def learn_costs(pages: DataFrame, id_column: str = "page_id", html_column: str =
 def extract_text(
     pages: DataFrame, costs: dict[str, float], id_column: str = "page_id", url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
-    """Id, url, main text and its length for every page; a NULL or empty page has an empty text.  Other columns are ignored."""
+    """Id, url, main text and its length for every page; a NULL or empty page has an empty text.
+
+    Repeated rows stay; other columns are ignored.
+    """
     def texts(column: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py(), costs) for page in column], pa.string())
 
