@@ -155,6 +155,37 @@ def test_phone_numbers_get_pseudonyms_wherever_they_start(spark):
     assert pseudonyms.pseudonymise(made, "key", reverse=True).first().text == text
 
 
+def test_personal_values_of_other_kinds_get_pseudonyms(spark):
+    # made-up secrets, addresses and numbers; the bank accounts are published examples
+    reversible = [
+        "12/31/1984", "31/12/1984", "+44 20 7946 0958", "+442079460958", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000",
+        "PL61 1090 1014 0000 0712 1981 2874", "ID42 4111 1111 1111 1111",
+    ]
+    one_way = [
+        '"password": "correct-horse1"', "Password: correcthorsebattery", "password\t=correcthorse99", "API-Key='abc@def!1234'",
+        "2001:db8::ff00:42:8329", "2001:0db8:0000:0000:0000:ff00:0042:8329",
+    ]
+    clean = ["13/13/2001", "GB83 WEST 1234 5698 7654 32", "std::vector 12:34:56", "+1 2 3", "Password: wrong", "token ring"]
+    texts = [f"{x}{end}" for x in reversible + one_way + clean for end in ("", " FROM there")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    made = pseudonyms.pseudonymise(rows, "key", count_column="n")
+    got = {texts[r.doc_id]: r for r in made.collect()}
+    for x in reversible + one_way:
+        assert got[x].n == 1 and got[x].text != x, x
+        assert got[f"{x} FROM there"].text == got[x].text + " FROM there"
+    assert all(got[x].text == x and got[x].n == 0 for x in clean)
+    assert int(got["31/12/1984"].text[:2]) > 12
+    back = {texts[r.doc_id]: r.text for r in pseudonyms.pseudonymise(made, "key", reverse=True).collect()}
+    assert all(back[x] == x for x in reversible)
+
+
+def test_endless_addresses_do_not_end_the_process(spark):
+    # made-up text: an address with 30,000 labels
+    rows = spark.createDataFrame([("a@" + "b." * 30000 + "com",), ("x@" + "y" * 100000,)], "text string")
+    found = [r.text for r in pseudonyms.pseudonymise(rows, "key").collect()]
+    assert found[0].endswith(".example") and len(found[0]) < 40 and found[1] == "x@" + "y" * 100000
+
+
 def test_feistel_network_is_a_permutation(spark):
     moved = spark.range(17 * 31).select(pseudonyms.permute(F.col("id"), 17, 31, "key", "test").alias("p"))
     assert sorted(r.p for r in moved.collect()) == list(range(17 * 31))
@@ -249,6 +280,19 @@ def test_parts_left_out_end_without_an_end_tag():
     assert {page: main_text.main_text(page, {}) for page in pages} == pages
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class=content-sidebar-wrap", "div class='site right-sidebar'", "div class='post category-cookies'", "div class='w-full hidden lg:block'", "form",
+])
+def test_wrappers_around_a_page_keep_its_text(wrapper):
+    text = " ".join(f"word{i}" for i in range(60))
+    beside = "<aside>x y</aside><div class=sidebar>x y</div><div class=ad>x</div>"
+    readers = f"<div class=comments>{'nice ' * 100}</div>"
+    page = f"<body><nav>Home</nav><{wrapper}><h1>Title</h1><p>{text}</p>{beside}</{wrapper.split()[0]}><footer>End</footer></body>"
+    assert main_text.main_text(page, {}) == f"Title\n\n{text}"
+    assert main_text.main_text(f"<p>{text}</p>{readers}", {}) == text
+    assert main_text.main_text(readers, {}) == ""
+
+
 def test_boxes_with_general_names_are_scored():
     box = '<div class="elementor-widget elementor-widget-text-editor"><p>the text of the page</p></div>'
     assert main_text.main_text(f"<article>{box}</article>", {}) == main_text.main_text(box, {}) == "the text of the page"
