@@ -26,7 +26,7 @@ from matchlake.operators import incremental as inc
 from matchlake.operators import models, quality, staging
 from matchlake.operators.matches import classify_matches, parse_matches
 from matchlake.operators.merge import append_strict, require_unique, update_from, upsert_by_key
-from matchlake.plans import analytics, changes, circles, matchups, names, outliers, ratings, reconcile, reports, revisions
+from matchlake.plans import analytics, builds, changes, circles, fields, matchups, names, outliers, ratings, reconcile, reports, revisions
 from matchlake.plans.load import full_load as run_full_load, load_documents, table_counts
 from matchlake.plans.warehouse import IntegrityError, Transaction, Warehouse, file_states
 from matchlake.schemas import STAT_COLUMNS
@@ -756,6 +756,17 @@ def hero_matchups(spark: SparkSession, landing_dir: str) -> DataFrame:
     return matchups.hero_matchups(valid_matches(wh), wh.table("dim_heroes"))
 
 
+def hero_item_builds(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Items and sets of items carried on each hero, and how often they win."""
+    wh = built_warehouse(spark, landing_dir)
+    return builds.hero_item_builds(wh.table("fact_player_match_stats"), wh.table("dim_heroes"))
+
+
+def document_field_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every field of the landed documents with its types and the batches it occurs in."""
+    return fields.document_field_profile({kind: read_landed(spark, landing_dir, kind) for kind in (*DOCUMENT_KINDS, "history_docs")})
+
+
 def reconcile_match_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     """What the teams' latest history entries say about each match, compared with the warehouse."""
     wh = built_warehouse(spark, landing_dir)

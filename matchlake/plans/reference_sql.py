@@ -829,6 +829,23 @@ QUALIFY row_number() OVER (PARTITION BY s.match_id ORDER BY l.batch_seq, l.raw_j
     }
 
 
+HERO_ITEM_BUILDS = """
+, games AS (
+  SELECT hero_id, win_flag, list_sort(list_distinct(list_filter([item_0, item_1, item_2, item_3, item_4, item_5], lambda i: i <> 0))) AS items,
+         count(*) OVER (PARTITION BY hero_id) AS hero_games
+  FROM fact_player_match_stats WHERE hero_id IN (SELECT hero_id FROM dim_heroes)
+),
+builds AS (
+  SELECT hero_id, hero_games, win_flag, [items[i] FOR i IN range(1, len(items) + 1) IF (mask >> (i - 1)) % 2 = 1] AS build
+  FROM games JOIN range(1, 64) masks(mask) ON mask < 1 << len(items)
+)
+SELECT hero_id, array_to_string(build, ',') AS items, count(*) AS games, count(*) FILTER (WHERE win_flag) AS wins,
+       CAST((20000 * count(*) FILTER (WHERE win_flag) + count(*)) // (2 * count(*)) / 100.0 AS DECIMAL(10,2)) AS win_rate
+FROM builds GROUP BY hero_id, hero_games, build
+HAVING count(*) >= 5 AND count(*) * 1000 >= hero_games
+"""
+
+
 # Queries whose result does not need the warehouse chain.
 _STANDALONE = {"read_hero_lists", "read_history_lists", "history_window"}
 
@@ -848,6 +865,7 @@ def reference_queries() -> dict[str, str]:
     out.update(_composed())
     reports = {
         "hero_matchups": HERO_MATCHUPS,
+        "hero_item_builds": HERO_ITEM_BUILDS,
         "player_name_history": PLAYER_NAME_HISTORY,
         "reconcile_match_history": RECONCILED_HISTORY,
         "match_outliers": MATCH_OUTLIERS,
