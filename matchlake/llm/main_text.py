@@ -257,13 +257,14 @@ def count_tags(page: str | None) -> tuple[Counter, Counter]:
 
 
 def learn_costs(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", limit: int = LABELLED_PAGES) -> dict[str, float]:
-    """The cost of each tag in words, learned from at most ``limit`` pages that mark their article."""
-    labelled = (
-        pages.select(F.col(id_column).alias("id"), F.col(html_column).alias("html"))
-        .where(F.col("html").rlike("(?i)<article[ >]"))
-        .orderBy(F.xxhash64("id"), "html")
-        .limit(limit)
-    )
+    """The cost of each tag in words, learned from at most ``limit`` different pages that mark their article.
+
+    The pages are chosen by hashes, so that only those chosen are moved.
+    """
+    hashed = pages.select(F.xxhash64(id_column, html_column).alias("page"), F.col(html_column).alias("html"))
+    marked = hashed.where(F.col("html").rlike("(?i)<article[ >]"))
+    chosen = marked.select("page").distinct().orderBy("page").limit(limit)
+    labelled = marked.join(F.broadcast(chosen), "page", "left_semi").dropDuplicates(["page"])
     inside: Counter = Counter()
     outside: Counter = Counter()
     for row in labelled.select("html").toLocalIterator():
