@@ -23,8 +23,12 @@ KEEP_ONE_IN = 8
 
 
 def with_fingerprint(frame: DataFrame, text: Column, name: str, keep_one_in: int = KEEP_ONE_IN) -> DataFrame:
-    """Add the sorted array of kept hashes of a text under the given column name; a NULL text counts as empty."""
-    words, hashed = f"{name}_words", f"{name}_hashes"
+    """Add the sorted array of kept hashes of a text under the given column name, in place of a column that has it.
+
+    A NULL text counts as empty; repeated rows and all other columns stay.
+    """
+    taken = {c.lower() for c in (*frame.columns, name)}
+    words, hashed = [f"{name}_{i}" for i in range(len(taken) + 2) if f"{name}_{i}".lower() not in taken][:2]
     split = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), "")
     frame = frame.withColumn(words, F.transform(split, lambda w: F.xxhash64(w)))
     w, n = F.col(words), F.size(words)

@@ -2,10 +2,12 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 from matchlake.llm import byte_bpe, chat_format, fingerprints, main_text, mixing, pseudonyms, quality_rules
@@ -202,6 +204,35 @@ def test_fingerprints(spark):
     assert share == 1.0 and 0.05 < alike < 0.16
 
 
+def test_fingerprints_equal_hashing_every_shingle(spark, documents):
+    def hashes(values, seed=42):
+        for value in values:
+            seed = xxhash.xxh64_intdigest(value, seed)
+        return seed
+
+    def fingerprint(text):
+        words = [hashes([w]).to_bytes(8, "little") for w in re.split("[ \t-\r]+", text or "") if w]
+        runs = [words[i : i + 5] for i in range(max(1, len(words) - 4))] if words else []
+        found = {hashes(run) >> 32 for run in runs}
+        return sorted(h for h in found if h < 2**32 // fingerprints.KEEP_ONE_IN) or sorted(found)[:1]
+
+    rows = documents.withColumns({"f_0": F.lit("kept"), "F_1": F.lit("kept"), "f_words": F.lit("kept")})
+    made = fingerprints.with_fingerprint(rows, F.col("text"), "f")
+    assert made.columns == [*rows.columns, "f"]
+    for r in made.collect():
+        assert r.f == fingerprint(r.text) and r.f_0 == r.f_words == "kept"
+
+
+def test_tag_costs_come_from_different_pages(spark):
+    article = "<aside></aside><article><p>a</p></article><hr>"
+    pages = spark.createDataFrame([(1, article)] * 5 + [(2, article), (3, "<p>none</p>"), (4, None)], "page_id int, html string")
+    costs = main_text.learn_costs(pages)
+    assert costs["p"] < costs["hr"] and costs == main_text.learn_costs(pages.distinct())
+    texts = main_text.extract_text(pages.withColumn("url", F.lit("u")), costs).collect()
+    assert sorted((r.page_id, r.text, r.n_chars) for r in texts) == [(1, "a", 1)] * 5 + [(2, "a", 1), (3, "none", 4), (4, "", 0)]
+    assert main_text.learn_costs(pages.limit(0)).keys() == {"part left out"}
+
+
 def test_short_texts_are_held_or_not_known(spark):
     words = [f"w{i}" for i in range(400)]
     short = [" ".join(words[i : i + 8]) for i in range(0, 400, 8)]
