@@ -30,11 +30,13 @@ def get_session(app: str = "matchlake", master: str | None = None, **conf: str)
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a fresh local folder only when none is configured."""
+    """The session's checkpoint folder; a fresh local folder if none is configured and Spark runs on one machine."""
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+        if not conf_dir and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="matchlake-"))
         d = sc.getCheckpointDir()
     return d.rstrip("/")
