@@ -2,10 +2,11 @@
 
 A text is cut into pieces by the tokenizer's split pattern.  The pieces of a
 slice of documents that were not met before become rows of (word, position,
-token), starting with one token for each byte.  A recursive query joins
+token, next position), starting with one token for each byte.  A recursive query joins
 neighbouring tokens with the merge table and contracts every word's leftmost pair
-of lowest rank, until no word has a pair left.  Decoding joins ids with the vocabulary
-and concatenates their bytes in order.
+of lowest rank, until no word has a pair left.  Where the order cannot matter, equal pairs of a word
+are contracted in the same step, so long unbroken runs take few steps.  Decoding joins ids with the
+vocabulary and concatenates their bytes in order.
 
 Nothing larger than a slice is held: known pieces are forgotten when there are too many.
 """
@@ -40,25 +41,31 @@ MAX_KNOWN = 800_000
 SLICE = 1 << 20
 
 _MERGE = """
-with recursive state(word, pos, token, following, done) as (
-    select word, pos, token, lead(token) over (partition by word order by pos), false from start
+with recursive state(word, pos, token, next, done) as (
+    select word, pos, token, next, false from start
     union all
-    select word, pos,
-           case when own = best then made else token end,
-           case when own = best then beyond when ahead = best then best // 4294967296 else following end,
-           best is null
-    from (
-        select word, pos, token, following, made, own,
-               min(own) over every as best, lag(own) over every as previous,
-               lead(own) over every as ahead, lead(following) over every as beyond
-        from (
-            select s.*, m.made, m.made * 4294967296 + s.pos as own
-            from state s left join merges m on m.pair = s.token * 65536 + s.following
-            where not s.done
-        )
-        window every as (partition by word order by pos rows between unbounded preceding and unbounded following)
+    (with paired as materialized (
+        select s.word, s.pos, s.token, s.next, f.next as beyond, m.made, m.settled, m.made * 4294967296 + s.pos as own
+        from state s left join state f on f.pos = s.next left join merges m on m.pair = s.token * 65536 + f.token
+        where not s.done
+    ), lowest as materialized (
+        select word, min(own) as best, arg_min(next, own) as gone from paired group by word
+    ), again as (
+        select distinct word from paired join lowest using (word) where settled and made = best // 4294967296 and own > best
+    ), found as (
+        select pos, next, row_number() over (order by pos) as place, lag(next) over (order by pos) as reached
+        from paired join lowest using (word) where made = best // 4294967296 and word in (select word from again)
+    ), runs as (
+        select *, max(case when reached = pos then 0 else place end) over (order by pos rows unbounded preceding) as first from found
+    ), more as materialized (
+        select pos, next from runs where (place - first) % 2 = 0
     )
-    where best is null or previous is null or previous <> best
+    select word, p.pos,
+           case when own = best or more.pos is not null then made else token end,
+           case when own = best or more.pos is not null then beyond else p.next end,
+           best is null
+    from paired p join lowest using (word) left join more on more.pos = p.pos left join more before on before.next = p.pos
+    where before.next is null and p.pos is distinct from gone)
 )
 select word, token from state where done order by word, pos
 """
@@ -87,7 +94,10 @@ class Tokenizer:
         ]
         pair, made = (pa.array(column, pa.int64()) for column in zip(*merges))
         self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB"})
-        self._table("merges", pa.table({"pair": pair, "made": made}))
+        # A token is settled if no pair with it makes a lower one: then all its pairs can be merged before any other.
+        early = {part for key, rank in merges for part in divmod(key, 65536) if rank <= part}
+        settled = pa.array([rank not in early for _, rank in merges])
+        self._table("merges", pa.table({"pair": pair, "made": made, "settled": settled}))
         letters = pa.array([token.decode("latin-1") for token in ranks])
         self._table("vocabulary", pa.table({"token": pa.array(list(ranks.values()), pa.int32()), "letters": letters}))
 
@@ -111,10 +121,14 @@ class Tokenizer:
         lengths = np.array([len(data) for _, data in words])
         ends = np.cumsum(lengths)
         tokens = self.bytes_first[np.frombuffer(b"".join(data for _, data in words), dtype=np.uint8)]
+        following = np.arange(1, len(tokens) + 1)
+        last = np.zeros(len(tokens), dtype=bool)
+        last[ends - 1] = True
         self._table("start", pa.table({
             "word": np.repeat(np.arange(len(words)), lengths),
-            "pos": np.arange(len(tokens)) - np.repeat(ends - lengths, lengths),
+            "pos": following - 1,
             "token": tokens.astype(np.int64),
+            "next": pa.array(following, mask=last),
         }))
         found = self.db.sql(_MERGE).to_arrow_table()
         word, token = found["word"].to_numpy(), found["token"].to_numpy().astype(np.int32)

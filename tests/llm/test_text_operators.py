@@ -109,6 +109,16 @@ def test_token_ids_equal_tiktoken_and_decode(spark, documents, none):
         assert bytes(r.back).decode() == (r.text or "")
 
 
+def test_long_unbroken_runs_are_encoded():
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    tokenizer = byte_bpe.Tokenizer(ranks)
+    known = tiktoken.Encoding("own", pat_str=r"\p{L}+|\P{L}+", mergeable_ranks=tokenizer.ranks, special_tokens={})
+    r = random.Random(2)
+    texts = ["a" * 100_001, "ab" * 5000 + "a", "aab" * 999, "=" * 777, "".join(r.choice("abcdeé") for _ in range(6000))]
+    texts += ["".join(r.choice("aehnst") for _ in range(n)) for n in range(1, 400)]
+    assert [ids.tolist() for ids in tokenizer.encode(texts)] == [known.encode_ordinary(text) for text in texts]
+
+
 def test_numbers_and_dates_get_reversible_pseudonyms(spark, none):
     # made-up values; the second card number fails its check digit
     text = "card 4111 1111 1111 1111, not 4111111111111112, ip 10.0.255.3, 999.1.1.1, +1 (555) 555-0100, 1984-02-29, 1985-02-29, a.b@example.com"
