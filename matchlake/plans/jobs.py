@@ -26,7 +26,7 @@ from matchlake.operators import incremental as inc
 from matchlake.operators import models, quality, staging
 from matchlake.operators.matches import classify_matches, parse_matches
 from matchlake.operators.merge import append_strict, require_unique, update_from, upsert_by_key
-from matchlake.plans import analytics, builds, changes, circles, fields, matchups, names, outliers, ratings, reconcile, reports, revisions
+from matchlake.plans import analytics, builds, changes, circles, fields, matchups, names, outliers, ratings, reconcile, reports, retraction, revisions
 from matchlake.plans.load import full_load as run_full_load, load_documents, table_counts
 from matchlake.plans.warehouse import IntegrityError, Transaction, Warehouse, file_states
 from matchlake.schemas import STAT_COLUMNS
@@ -450,6 +450,11 @@ def erase_players(spark: SparkSession, landing_dir: str, account_ids: Sequence[i
     return revisions.erase_players(working_copy(spark, landing_dir), list(account_ids))
 
 
+def retract_batches(spark: SparkSession, landing_dir: str, first: int = CUT_BATCH + 1, last: int = CUT_BATCH + 30) -> DataFrame:
+    """Staged items that changed or went when a month of batches was taken back out of the warehouse."""
+    return retraction.retract_batches(working_copy(spark, landing_dir), landed(spark, landing_dir), first, last)
+
+
 def warehouse_changes(spark: SparkSession, landing_dir: str, old_cut: int = CUT_BATCH, new_cut: int | None = None) -> DataFrame:
     """Rows inserted, updated or deleted between the warehouses of two landing batches."""
     old, new = (built_warehouse(spark, landing_dir, cut) for cut in (old_cut, new_cut))

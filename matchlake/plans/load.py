@@ -17,9 +17,11 @@ landed, while a single run over all batches stages the sighting in the match.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import models
@@ -52,6 +54,14 @@ class LoadResult:
     quarantined: DataFrame
 
 
+def retained(tx: Transaction) -> Callable[[Column], Column]:
+    """The condition on a batch column that keeps out retracted batches."""
+    ranges = tx.table("retracted_batches").collect()
+    return lambda batch: reduce(
+        Column.__and__, (batch.isNull() | ~batch.between(r.first_batch, r.last_batch) for r in ranges), F.lit(True)
+    )
+
+
 def stage_heroes(tx: Transaction, hero_docs: DataFrame) -> DataFrame:
     if not tx.table("stg_heroes").isEmpty():
         return tx.table("stg_heroes").limit(0)
@@ -121,13 +131,15 @@ def load_documents(
 def load_into(
     tx: Transaction, landed: Landed, check: bool, record_rejected: bool, stream_commit: DataFrame | None
 ) -> LoadResult:
-    """Load landed documents within a transaction.
+    """Load landed documents within a transaction, those of retracted batches excepted.
 
     ``record_rejected`` appends every landed document failing its types to
     ``rejected_documents``; ``stream_commit`` (stream, epoch) is published in
     the same version, for exactly-once streaming.  Steps that do not depend
     on each other run concurrently; each wave below needs the ones before it.
     """
+    landed = landed.where_batch(retained(tx))
+
     # Wave 1: every landed match is parsed once; type problems, staging keys
     # and typed staged matches all come from this parse.  Teams and the hero
     # list are staged meanwhile.
@@ -230,8 +242,6 @@ FULL_LOAD_TABLES = [
 
 def table_counts(wh: Warehouse, names: list[str] = FULL_LOAD_TABLES) -> DataFrame:
     """table_name, row_count for the given tables of a warehouse version."""
-    from functools import reduce
-
     parts = [wh.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names]
     return reduce(DataFrame.unionByName, parts)
 

@@ -15,7 +15,7 @@ from matchlake.operators.erasure import anonymous_entries, names_account, withou
 from matchlake.operators.matches import PARSED_COLUMNS, classify_matches, parse_match_documents
 from matchlake.operators.quality import integrity_counts
 from matchlake.operators.staging import discover_players, player_candidates, unseen
-from matchlake.plans.load import refresh_teams, stage_heroes
+from matchlake.plans.load import refresh_teams, retained, stage_heroes
 from matchlake.plans.warehouse import IntegrityError, Transaction, Warehouse, concurrently
 from matchlake.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from matchlake.sources.documents import match_documents
@@ -39,14 +39,19 @@ def _forget_teams(tx: Transaction, old_matches: DataFrame) -> None:
     tx.remove("dim_teams", tx.materialize(old.join(left, "team_id", "left_anti"), "forgotten_teams"))
 
 
-def replace_matches(tx: Transaction, classified: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+def replace_matches(
+    tx: Transaction, classified: DataFrame, staged: DataFrame | None = None, removed: DataFrame | None = None
+) -> DataFrame:
     """Make everything that depends on some staged matches anew; returns their new match facts.
 
     ``classified`` has one row in the form of ``parsed_matches`` for each of these matches, and
-    ``staged`` their new staged documents, if these change.
+    ``staged`` their new staged documents, if these change.  ``removed`` has the ids of matches that go, or
+    are among the classified ones.
     """
     classified = tx.materialize(classified, "revised")
     ids = classified.select("match_id")
+    if removed is not None:
+        ids = ids.unionByName(removed).distinct()
     names = ["parsed_matches", "quarantine", *FACTS]
     if staged is not None:
         tx.remove("stg_matches", ids)
@@ -115,7 +120,7 @@ def apply_match_corrections(wh: Warehouse, match_docs: DataFrame) -> DataFrame:
     """
     def correct(tx: Transaction) -> tuple[dict[str, DataFrame], DataFrame]:
         before = tx.wh.tables("stg_matches", "fact_matches")
-        newest = tx.materialize(newest_documents(tx, match_docs), "corrections")
+        newest = tx.materialize(newest_documents(tx, match_docs.where(retained(tx)(F.col("batch_seq")))), "corrections")
         if newest.isEmpty():
             return before, tx.table("fact_matches").where(F.lit(False))
         staged = newest.select("match_id", "raw_json", F.col("batch_seq").alias("_ingest_seq"))
@@ -147,7 +152,7 @@ def recover_quarantined_matches(wh: Warehouse, hero_docs: DataFrame) -> DataFram
     Returns match_id, batch_seq, team_facts and player_facts of every match that left quarantine.
     """
     def recover(tx: Transaction) -> DataFrame:
-        stage_heroes(tx, hero_docs)
+        stage_heroes(tx, hero_docs.where(retained(tx)(F.col("batch_seq"))))
         held = tx.table("parsed_matches").where(F.col("problem") == "unknown_hero").drop("problem")
         valid = tx.materialize(models.valid(classify_matches(held, tx.table("dim_heroes"))), "recovered")
         if valid.isEmpty():

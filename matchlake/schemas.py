@@ -210,6 +210,8 @@ TABLE_DDL = {
     ),
     # Micro-batches of a stream already published, for exactly-once replays.
     "stream_commits": "stream STRING, epoch BIGINT",
+    # Ranges of landing batches taken back out; loads skip them.
+    "retracted_batches": "first_batch BIGINT, last_batch BIGINT",
     # Landed documents appended verbatim, in landing order.
     "stg_documents": "raw_json STRING, _ingest_seq BIGINT",
     # Running per-team sums behind the rounded statistics of dim_teams.
