@@ -7,7 +7,10 @@ occurs twice always has its bit set; an item that occurs once has it set when an
 shares its counter, which gets more frequent as the corpus grows.  Users treat the bit as
 a filter before an exact step, so a full sketch costs time and never a result.
 
-The merged sketch is broadcast.  It takes at most 128 MB, whatever the input, and is sent compressed, as few
+Further limits give one more bit each: whether the counter exceeds that limit too.  A partition counts an item at
+most twice in one sending, so these tell common items from rare ones and are no exact counts.
+
+The merged sketch is broadcast.  It takes at most 128 MB for each limit, whatever the input, and is sent compressed, as few
 of its bits are set until it fills up.
 """
 
@@ -31,28 +34,30 @@ _HELD = 4 << 20
 
 
 class Sketch:
-    """The merged bits by block, unpacked only while they are looked at."""
+    """The merged bits by limit and block, unpacked only while they are looked at."""
 
-    def __init__(self, blocks: dict[int, bytes]):
+    def __init__(self, blocks: dict[tuple[int, int], bytes], limits: int = 1):
         self.blocks = blocks
+        self.limits = limits
 
     def maybe_repeated(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each item may occur more than once; never false for one that does.
 
-        Every call unpacks the blocks that it needs, so many items should be looked up at once (see ``answers``).
+        With several limits, the number of them that its counter exceeds.  Every call unpacks the blocks that it needs, so many items should be looked up at once (see ``answers``).
         """
         cells = _cells(hashes)
         order = np.argsort(cells)
         cells = cells[order]
-        repeated = np.zeros(len(cells), dtype=bool)
+        repeated = np.zeros(len(cells), dtype=bool if self.limits == 1 else np.uint8)
         cuts = np.searchsorted(cells, np.arange(0, _BLOCKS + 1, _OPEN, dtype=np.uint64) << np.uint64(_BLOCK_BITS))
         bits = np.empty((_OPEN, 1 << (_BLOCK_BITS - 3)), dtype=np.uint8)
         for i in np.flatnonzero(np.diff(cuts)):
-            for j in range(_OPEN):
-                packed = self.blocks.get(int(i) * _OPEN + j)
-                bits[j] = np.frombuffer(zlib.decompress(packed), dtype=np.uint8) if packed else 0
             inside = cells[cuts[i] : cuts[i + 1]] & np.uint32((_OPEN << _BLOCK_BITS) - 1)
-            repeated[order[cuts[i] : cuts[i + 1]]] = (bits.reshape(-1)[inside >> np.uint32(3)] << (inside & np.uint32(7)).astype(np.uint8)) & np.uint8(128) != 0
+            for limit in range(self.limits):
+                for j in range(_OPEN):
+                    packed = self.blocks.get((limit, int(i) * _OPEN + j))
+                    bits[j] = np.frombuffer(zlib.decompress(packed), dtype=np.uint8) if packed else 0
+                repeated[order[cuts[i] : cuts[i + 1]]] += (bits.reshape(-1)[inside >> np.uint32(3)] << (inside & np.uint32(7)).astype(np.uint8)) & np.uint8(128) != 0
         return repeated
 
     def answers(self, parts: Iterable[tuple], most: int = 1 << 20) -> Iterator[tuple[tuple, np.ndarray]]:
@@ -94,13 +99,15 @@ def _sent(held: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), values], ["block", "cells"])
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch], limits: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
     """Sum the counters of each block; the rows of a block follow one another."""
     current, counts = -1, np.zeros(1 << _BLOCK_BITS, dtype=np.int64)
 
     def result() -> pa.RecordBatch:
-        packed = zlib.compress(np.packbits(counts > 1).tobytes(), 1)
-        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([packed])], ["block", "bits"])
+        above = [(i, counts > limit) for i, limit in enumerate(limits)]
+        packed = [(i, zlib.compress(np.packbits(bits).tobytes(), 1)) for i, bits in above if bits.any()]
+        columns = [pa.array([i for i, _ in packed], pa.int32()), pa.array([current] * len(packed), pa.int32()), pa.array([b for _, b in packed], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["limit", "block", "bits"])
 
     for batch in batches:
         blocks = batch["block"].to_numpy()
@@ -116,7 +123,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result()
 
 
-def repeated_items(frame: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> Broadcast:
+def repeated_items(frame: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], limits: tuple[int, ...] = (1,)) -> Broadcast:
     """Broadcast the merged sketch of the items that ``hashes`` finds in each batch of the frame."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -131,6 +138,6 @@ def repeated_items(frame: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator
             yield _sent(held)
 
     counted = frame.mapInArrow(count, "block int, cells binary")
-    merged = counted.repartition("block").sortWithinPartitions("block").mapInArrow(_merge, "block int, bits binary").toArrow()
-    blocks = dict(zip(merged["block"].to_pylist(), merged["bits"].to_pylist()))
-    return frame.sparkSession.sparkContext.broadcast(Sketch(blocks))
+    merged = counted.repartition("block").sortWithinPartitions("block").mapInArrow(lambda b: _merge(b, limits), "limit int, block int, bits binary").toArrow()
+    blocks = dict(zip(zip(merged["limit"].to_pylist(), merged["block"].to_pylist()), merged["bits"].to_pylist()))
+    return frame.sparkSession.sparkContext.broadcast(Sketch(blocks, len(limits)))

@@ -1,7 +1,7 @@
 """Groups of documents whose word shingles have a high Jaccard similarity.
 
 The join is exact.  All shingles have one order: those that a count-min sketch knows to stand in
-a single document come first.  A document with n shingles can only be linked with one that
+a single document come first, and common ones last, so that documents do not meet through phrases that many share.  A document with n shingles can only be linked with one that
 shares c = ceil(threshold * n) of them, so two linked documents share at least k of their first n - c + k
 shingles, for every k.  A document whose first n - c + 1 shingles are all its own is done.  The others meet
 through this shortest prefix.  The more repeated shingles it has, the more candidates it meets, so
@@ -34,6 +34,8 @@ PERCENT = 85
 #: Documents of a family that are compared in one task, at most twice as many.
 BLOCK = 1536
 _CODES = 4096
+#: Counts in the sketch that tell repeated shingles from common ones.
+_LIMITS = (1, 4, 16)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -52,17 +54,17 @@ def _shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield sequence_hashes(words[first:last], last - first) if last > first else words[:0]
 
 
-def _describe(shingles: np.ndarray, repeated: np.ndarray, percent: int) -> tuple:
+def _describe(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> tuple:
     """Size, digest, and what the document publishes: required matches, prefix length, and its repeated shingles."""
     n = len(shingles)
     digest = [int(mix(shingles ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in (1, 2)]
-    own = n - int(np.count_nonzero(repeated))
+    own = n - int(np.count_nonzero(commonness))
     needed = -(-percent * n // 100)
     cost = n - needed + 1 - own
     if n == 0 or cost <= 0:
         return n, *digest, own, None, None, None
     matches = min(1 + cost // 4, needed)
-    return n, *digest, own, matches, n - needed + matches - own, shingles[repeated].view(np.int64)
+    return n, *digest, own, matches, n - needed + matches - own, shingles[np.argsort(commonness, kind="stable")[own:]].view(np.int64)
 
 
 def _shared(owner: np.ndarray, code: np.ndarray, documents: int) -> np.ndarray:
@@ -123,12 +125,12 @@ def similar_components(
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sketch = repeated_items(rows.where(F.col("id").isNotNull()), lambda batch: _shingle_sets(batch["text"], shingle_words))
+    sketch = repeated_items(rows.where(F.col("id").isNotNull()), lambda batch: _shingle_sets(batch["text"], shingle_words), _LIMITS)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = ((s,) for s in _shingle_sets(batch["text"], shingle_words))
-            found = [_describe(s, repeated, percent) for (s,), repeated in sketch.value.answers(sets)]
+            found = [_describe(s, commonness, percent) for (s,), commonness in sketch.value.answers(sets)]
             columns = list(zip(*found)) or [[]] * 7
             types = [pa.int64()] * 6 + [pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
@@ -156,12 +158,13 @@ def similar_components(
     members = written(postings.select("id", "shingle").join(centres, "shingle").select("family", "id").distinct(), "families")
     sizes = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = (
+    cells = written(
         members.join(sizes, "family")
         .withColumn("own_block", own_block)
         .select("family", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "own_block", "blocks")
         .where("blocks = 1 or other != own_block")
-        .select("family", "id", F.least("own_block", "other").alias("i"), F.greatest("own_block", "other").alias("j"))
+        .select("family", "id", F.least("own_block", "other").alias("i"), F.greatest("own_block", "other").alias("j")),
+        "cells",
     )
     grouped = (
         cells.join(described.where("matches is not null").select("id", "n", "matches", "published", "shingles"), "id")

@@ -10,9 +10,10 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from matchlake.llm import byte_bpe, chat_format, fingerprints, main_text, mixing, pseudonyms, quality_rules
+from matchlake.llm import byte_bpe, chat_format, fingerprints, main_text, mixing, pseudonyms, quality_rules, similar_documents
 from matchlake.llm.repeated_bytes import remove_repeated_bytes
 from matchlake.llm.repeated_windows import remove_repeated_windows
+from matchlake.llm.scratch import written
 from matchlake.llm.similar_documents import keep_representatives, similar_components
 
 SCHEMA = "doc_id long, text string, source string, id string, n_words string, window string"
@@ -90,6 +91,19 @@ def test_components_of_similar_documents(documents, none, monkeypatch, block):
     assert similar_components(none).count() == 0
 
 
+def test_documents_do_not_meet_through_a_common_phrase(spark, monkeypatch):
+    """Pairs of equal random words, made up for the test, each with one more word and the phrase that all share."""
+    r = random.Random(5)
+    phrase = " ".join(f"phrase{i}" for i in range(40))
+    pairs = [" ".join(f"w{r.randrange(10**6)}" for _ in range(100)) for _ in range(40)]
+    rows = [(2 * i + k, f"{words} {'again ' * k}{phrase}") for i, words in enumerate(pairs) for k in (0, 1)]
+    tables = {}
+    monkeypatch.setattr(similar_documents, "written", lambda frame, tag: tables.setdefault(tag, written(frame, tag)))
+    found = similar_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert {x.doc_id: x.component_id for x in found} == {i: i - i % 2 for i in range(80)}
+    assert {x["count"] for x in tables["families"].groupBy("family").count().collect()} == {2}
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = keep_representatives(documents, shingle_words=5, percent=80)
     assert kept.columns == documents.columns
