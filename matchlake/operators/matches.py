@@ -146,32 +146,26 @@ def _identified_ids(roster: Column) -> Column:
     return F.transform(F.filter(roster, lambda e: identified(e["account_id"])), lambda e: e["account_id"])
 
 
-def classify_matches(parsed: DataFrame, dim_heroes: DataFrame, key: str = "match_id") -> DataFrame:
-    """Add ``problem`` (NULL for a valid match) to parsed matches, whose rows differ in ``key``.
+def classify_matches(parsed: DataFrame, dim_heroes: DataFrame) -> DataFrame:
+    """Add ``problem`` (NULL for a valid match) to parsed matches.
 
-    The hero check anti-joins the identified roster entries with the hero dimension.
+    The ids of the hero dimension, some hundred at most, go to every task as one array, so no match is moved.
     """
     roster = F.col("roster")
     ids = _identified_ids(roster)
     duplicate = F.size(ids) != F.size(F.array_distinct(ids))
     same_team = (F.col("radiant_team_id") == F.col("dire_team_id")) & (F.col("radiant_team_id") > 0)
 
-    entries = parsed.select(key, F.explode(roster).alias("e")).where(
-        identified(F.col("e.account_id")) & F.col("e.hero_id").isNotNull()
+    known = dim_heroes.agg(F.collect_set("hero_id").alias("_heroes"))
+    unknown = F.exists(
+        roster,
+        lambda e: identified(e["account_id"]) & e["hero_id"].isNotNull() & ~F.array_contains(F.col("_heroes"), e["hero_id"]),
     )
-    offenders = (
-        entries.select(key, F.col("e.hero_id").alias("hero_id"))
-        .join(dim_heroes.select("hero_id"), "hero_id", "left_anti")
-        .select(key)
-        .distinct()
-        .withColumn("_unknown_hero", F.lit(True))
-    )
-    with_flag = parsed.join(offenders, key, "left").fillna({"_unknown_hero": False})
 
     problem = (
         F.when(F.col("bad_value"), F.lit("bad_value"))
         .when(duplicate, F.lit("duplicate_account"))
         .when(F.coalesce(same_team, F.lit(False)), F.lit("same_team"))
-        .when(F.col("_unknown_hero"), F.lit("unknown_hero"))
+        .when(unknown, F.lit("unknown_hero"))
     )
-    return with_flag.withColumn("problem", problem).drop("_unknown_hero")
+    return parsed.crossJoin(F.broadcast(known)).withColumn("problem", problem).drop("_heroes")

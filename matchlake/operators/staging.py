@@ -66,9 +66,35 @@ def match_candidates(match_docs: DataFrame) -> DataFrame:
     return first_landing_per_key(docs, F.col("doc_match_id"), "match_id")
 
 
-def parsed_match_candidates(parsed: DataFrame, payload: list[str]) -> DataFrame:
-    """As ``match_candidates``, from documents already parsed, carrying their typed ``payload``."""
-    return first_landing_per_key(parsed.where(F.col("is_json")), F.col("doc_match_id"), "match_id", payload)
+def first_match_rows(parsed: DataFrame) -> DataFrame:
+    """match_id, row of the landing that ``match_candidates`` would take, and whether that is still open (``differ``).
+
+    ``parsed`` numbers its documents in ``row``.  No document is moved: a landing is chosen by its batch, and copies
+    landed in one batch are told apart by a hash.  Where they differ, ``settled_rows`` has to read them.
+    """
+    rows = parsed.where(F.col("is_json") & F.col("doc_match_id").isNotNull()).select(
+        F.col("doc_match_id").alias("match_id"), "batch_seq", "row", F.xxhash64("raw_json").alias("hash")
+    )
+    landings = rows.groupBy("match_id", "batch_seq").agg(
+        F.min("row").alias("row"), (F.min("hash") != F.max("hash")).alias("differ")
+    )
+    first = landings.groupBy("match_id").agg(F.min(F.struct("batch_seq", "row", "differ")).alias("f"))
+    return first.select("match_id", "f.batch_seq", "f.row", "f.differ")
+
+
+def settled_rows(parsed: DataFrame, first: DataFrame, differing: DataFrame) -> DataFrame:
+    """The row numbers chosen in ``first``; among differing documents of one batch the greatest text wins.
+
+    ``differing`` holds the open rows of ``first``, written on its own so that Spark knows how few they are.
+    """
+    texts = parsed.where("is_json").select(F.col("doc_match_id").alias("match_id"), "batch_seq", "row", "raw_json")
+    greatest = (
+        texts.join(differing.select("match_id", F.col("batch_seq").alias("b")), "match_id")
+        .where(F.col("batch_seq").eqNullSafe(F.col("b")))
+        .groupBy("match_id")
+        .agg(F.max(F.struct("raw_json", "row")).alias("w"))
+    )
+    return first.where("not differ").select("row").unionByName(greatest.select("w.row"))
 
 
 def stage_new_matches(stg_matches: DataFrame, match_docs: DataFrame) -> DataFrame:

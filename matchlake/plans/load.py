@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 from matchlake.operators import models
 from matchlake.operators.matches import PARSED_COLUMNS, classify_matches, parse_match_documents, spread
 from matchlake.operators.merge import upsert_by_key
-from matchlake.operators.quality import CHECK_TYPES_COLUMNS, check_types, integrity_counts
+from matchlake.operators.quality import CHECK_TYPES_COLUMNS, check_types, integrity_counts, quarantine_rows
 from matchlake.operators.staging import (
     discover_players,
     first_hero_list,
+    first_match_rows,
     landed_profile_candidates,
-    parsed_match_candidates,
     player_candidates,
+    settled_rows,
     team_candidates,
     unseen,
 )
@@ -145,7 +146,10 @@ def load_into(
     # list are staged meanwhile.
     parsed, new_teams, new_heroes = concurrently(
         lambda: tx.materialize(
-            parse_match_documents(spread(landed.match_docs).select("batch_seq", "raw_json")), "landed_matches"
+            parse_match_documents(spread(landed.match_docs).select("batch_seq", "raw_json")).withColumn(
+                "row", F.monotonically_increasing_id()
+            ),
+            "landed_matches",
         ),
         lambda: tx.append("stg_teams", unseen(team_candidates(landed.team_docs), tx.table("stg_teams"), "team_key")),
         lambda: stage_heroes(tx, landed.hero_docs),
@@ -162,13 +166,19 @@ def load_into(
             found = found.select(CHECK_TYPES_COLUMNS)
             tx.append("rejected_documents", found if stream_commit is not None else found.exceptAll(known))
 
-    new, _ = concurrently(
-        lambda: tx.materialize(
-            unseen(parsed_match_candidates(parsed, ["is_json", *PARSED_COLUMNS]), tx.table("stg_matches"), "match_id"),
+    def first_landings() -> DataFrame:
+        first = tx.materialize(unseen(first_match_rows(parsed), tx.table("stg_matches"), "match_id"), "first_rows")
+        differing = tx.materialize(first.where("differ"), "differing")
+        # The few numbers are hashed, so whole documents are moved at most once and never sorted.
+        chosen = parsed.join(settled_rows(parsed, first, differing).hint("shuffle_hash"), "row", "left_semi")
+        return tx.materialize(
+            chosen.select(
+                F.col("doc_match_id").alias("match_id"), "raw_json", F.col("batch_seq").alias("_ingest_seq"), "is_json", *PARSED_COLUMNS
+            ),
             "new_matches",
-        ),
-        rejected,
-    )
+        )
+
+    new, _ = concurrently(first_landings, rejected)
 
     # Wave 3: stage them, and classify them against the hero dimension.
     typed = new.select("match_id", F.col("_ingest_seq").alias("batch_seq"), "is_json", *PARSED_COLUMNS)
@@ -186,13 +196,15 @@ def load_into(
 
     # Wave 4: quarantine, players (landed profiles and first sightings) and the facts.
     cands = player_candidates(landed_profile_candidates(landed.player_docs), discover_players(valid))
+
+    def quarantine() -> DataFrame:
+        # Written first: Spark then knows how few they are, and leaves the other documents where they are.
+        problems = tx.materialize(quarantine_rows(classified), "problems")
+        texts = (tx.table("stg_matches") if judge_again else new).select("match_id", "raw_json")
+        return tx.append("quarantine", problems.join(texts, "match_id"))
+
     quarantined, new_players, new_fact_matches, new_team_facts, new_player_facts = concurrently(
-        lambda: tx.append(
-            "quarantine",
-            classified.where(F.col("problem").isNotNull())
-            .select("match_id", "batch_seq", "problem")
-            .join((tx.table("stg_matches") if judge_again else new).select("match_id", "raw_json"), "match_id"),
-        ),
+        quarantine,
         lambda: tx.append("stg_players", unseen(cands, tx.table("stg_players"), "account_id")),
         lambda: tx.append("fact_matches", models.fact_matches(valid)),
         lambda: tx.append("fact_team_match_stats", models.fact_team_match_stats(valid)),

@@ -99,14 +99,14 @@ def newest_documents(tx: Transaction, match_docs: DataFrame) -> DataFrame:
     )
     differing = tx.materialize(differing, "relanded")
     candidates = landed.join(differing, "match_id", "left_semi").groupBy("match_id", "raw_json").agg(F.max("batch_seq").alias("batch_seq"))
-    typed = parse_match_documents(candidates.withColumn("candidate", F.sha2(F.concat("match_id", F.lit(":"), "raw_json"), 256)))
-    typed = tx.materialize(typed.select("match_id", "candidate", "batch_seq", "raw_json", "is_json", *PARSED_COLUMNS), "candidates")
+    typed = parse_match_documents(candidates)
+    typed = tx.materialize(typed.select("match_id", "batch_seq", "raw_json", "is_json", *PARSED_COLUMNS), "candidates")
     newest_first = Window.partitionBy("match_id").orderBy(F.desc("batch_seq"), F.desc("raw_json"))
     newest = (
-        models.valid(classify_matches(typed, tx.table("dim_heroes"), key="candidate"))
+        models.valid(classify_matches(typed, tx.table("dim_heroes")))
         .withColumn("place", F.row_number().over(newest_first))
         .where("place = 1")
-        .drop("place", "candidate")
+        .drop("place")
     )
     kept = staged.join(differing, "match_id", "left_semi").select("match_id", F.col("raw_json").alias("staged"))
     return newest.join(kept, "match_id").where("raw_json != staged").drop("staged")
