@@ -8,7 +8,8 @@ shares its counter, which gets more frequent as the corpus grows.  Users treat t
 a filter before an exact step, so a full sketch costs time and never a result.
 
 Further limits give one more bit each: whether the counter exceeds that limit too.  A partition counts an item at
-most twice in one sending, so these tell common items from rare ones and are no exact counts.
+most twice in one sending, so these tell common items from rare ones and are no exact counts.  The limit 0 tells
+whether an item occurs at all.
 
 The merged sketch is broadcast.  It takes at most 128 MB for each limit, whatever the input, and is sent compressed, as few
 of its bits are set until it fills up.

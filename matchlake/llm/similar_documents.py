@@ -12,7 +12,8 @@ No pair is ever a row.  Every shingle of a shortest prefix names the most centra
 documents that share the shingle meet in that document's family.  Families are compared with
 matrix products inside tasks; a large one is cut into blocks, and every two blocks meet in a task of their own.
 The work inside one family grows with the square of its number of different texts; equal
-sets of shingles are compared once.
+sets of shingles are compared once.  Of equal texts only the one with the smallest id is cut into shingles, so
+copies neither make shingles common nor add to what is moved.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ PERCENT = 85
 #: Documents of a family that are compared in one task, at most twice as many.
 BLOCK = 1536
 _CODES = 4096
+#: Shingles that a task describes before it sends them on.
+_HELD = 1 << 20
 #: Counts in the sketch that tell repeated shingles from common ones.
 _LIMITS = (1, 4, 16)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -54,6 +57,10 @@ def _shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield sequence_hashes(words[first:last], last - first) if last > first else words[:0]
 
 
+def _unsigned(column: pa.Array) -> np.ndarray:
+    return column.to_numpy().view(np.uint64)
+
+
 def _describe(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> tuple:
     """Size, digest, and what the document publishes: required matches, prefix length, and its repeated shingles."""
     n = len(shingles)
@@ -123,23 +130,44 @@ def similar_components(
     words (or NULL) is linked with nothing.  Letters A to Z count as lower case.  A NULL id takes no part
     and has a NULL component.  Other columns are ignored.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    keys = ["text_hash", "text_check"]
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).select(
+        "id", "text", F.xxhash64("text").alias("text_hash"), F.xxhash64(F.lit(1), "text").alias("text_check")
+    )
     kind = rows.schema["id"].dataType.simpleString()
-    sketch = repeated_items(rows.where(F.col("id").isNotNull()), lambda batch: _shingle_sets(batch["text"], shingle_words), _LIMITS)
+    texts = written(rows.select("id", *keys), "texts")
+    firsts_of_texts = texts.groupBy(*keys).agg(F.min("id").alias("id")).select(F.xxhash64("id", *keys).alias("row"))
+    chosen = repeated_items(firsts_of_texts, lambda batch: iter([_unsigned(batch["row"])]), (0,))
+    rows = rows.withColumn("row", F.xxhash64("id", *keys))
+
+    def first_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The rows that stand for their text, and rarely a copy, which does no harm."""
+        return batch.filter(pa.array(chosen.value.maybe_repeated(_unsigned(batch["row"]))))
+
+    sketch = repeated_items(
+        rows.where(F.col("id").isNotNull()), lambda batch: _shingle_sets(first_texts(batch)["text"], shingle_words), _LIMITS
+    )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        types = [pa.int64()] * 6 + [pa.list_(pa.int64())]
+        names = ["id", *keys, "n", "digest", "check", "own", "matches", "published", "shingles"]
+        for batch in map(first_texts, batches):
+            found, size, start = [], 0, 0
             sets = ((s,) for s in _shingle_sets(batch["text"], shingle_words))
-            found = [_describe(s, commonness, percent) for (s,), commonness in sketch.value.answers(sets)]
-            columns = list(zip(*found)) or [[]] * 7
-            types = [pa.int64()] * 6 + [pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], *[pa.array(c, t) for c, t in zip(columns, types)]],
-                ["id", "n", "digest", "check", "own", "matches", "published", "shingles"],
-            )
+            for (shingles,), commonness in sketch.value.answers(sets):
+                found.append(_describe(shingles, commonness, percent))
+                size += len(shingles)
+                if size >= _HELD or start + len(found) == len(batch):
+                    part = batch.slice(start, len(found))
+                    columns = [pa.array(c, t) for c, t in zip(zip(*found), types)]
+                    yield pa.RecordBatch.from_arrays([*(part[c] for c in ("id", *keys)), *columns], names)
+                    found, size, start = [], 0, start + len(found)
 
     described = written(
-        rows.mapInArrow(describe, f"id {kind}, n long, digest long, check long, own long, matches long, published long, shingles array<long>"),
+        rows.mapInArrow(
+            describe,
+            f"id {kind}, text_hash long, text_check long, n long, digest long, check long, own long, matches long, published long, shingles array<long>",
+        ),
         "shingles",
     )
     sets = written(
@@ -180,11 +208,15 @@ def similar_components(
 
     links = grouped.select(F.explode(F.arrow_udf(link, f"array<struct<a:{kind},b:{kind}>>")("members")).alias("l")).select("l.*")
     roots = smallest_reachable(links)
-    component = F.coalesce("root", "first", "id")
-    return (
-        described.select("id", "n", "digest", "check")
+    by_text = (
+        described.select(*keys, "n", "digest", "check")
         .join(sets.select("digest", "check", "first").join(roots, F.col("first") == F.col("node"), "left"), ["digest", "check"], "left")
-        .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when((F.col("n") > 0) & F.col("id").isNotNull(), component).otherwise(F.col("id")).alias("component_id"))
+        .groupBy(*keys)
+        .agg(F.max("n").alias("n"), F.min(F.coalesce("root", "first")).alias("component"))
+    )
+    component = F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))
+    return texts.join(by_text, keys, "left").select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id")
     )
 
 

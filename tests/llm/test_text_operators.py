@@ -104,6 +104,18 @@ def test_documents_do_not_meet_through_a_common_phrase(spark, monkeypatch):
     assert {x["count"] for x in tables["families"].groupBy("family").count().collect()} == {2}
 
 
+def test_copies_are_not_cut_into_shingles(spark, monkeypatch):
+    """Texts of random words, made up for the test, five copies each."""
+    r = random.Random(6)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(60)) for _ in range(20)]
+    tables = {}
+    monkeypatch.setattr(similar_documents, "written", lambda frame, tag: tables.setdefault(tag, written(frame, tag)))
+    rows = spark.createDataFrame([(20 * k + i, t) for i, t in enumerate(texts) for k in range(5)], "doc_id long, text string")
+    assert {(x.doc_id, x.n_shingles, x.component_id) for x in similar_components(rows).collect()} == {(i, 57, i % 20) for i in range(100)}
+    assert tables["shingles"].count() == 20
+    assert tables["shingles"].where("shingles is not null").isEmpty()
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = keep_representatives(documents, shingle_words=5, percent=80)
     assert kept.columns == documents.columns
