@@ -11,7 +11,10 @@ lists can be judged at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.timefmt import SECONDS_PER_DAY, epoch_text, instant_seconds
@@ -104,6 +107,25 @@ def label_entries(window: DataFrame, fact_matches: DataFrame, limit: int = INCRE
     return judged.select("fetch_id", "rank", "match_id", status.alias("status"))
 
 
+def successive_selections(entries: Iterable[Row], mark: int, empty: bool, limit: int | None) -> Iterator[tuple[int, int, int, list[int]]]:
+    """run, mark before it, its limit and the matches it loads, for every run that has entries.
+
+    Each run sees what the runs before it loaded, so the rule of ``select_new_matches`` is applied run after run.
+    ``entries`` are ordered by run and rank and hold only matches that were not loaded before the first run and are newer than ``mark``;
+    ``loads`` tells whether the run would find a valid document, and ``document_time`` is the start time in it.
+    Only the mark and the matches loaded so far are kept.
+    """
+    loaded: set[int] = set()
+    for run, listed in groupby(entries, key=lambda e: e.run):
+        most = limit if limit is not None else INITIAL_LIMIT if empty else INCREMENTAL_LIMIT
+        picked = [e for e in listed if e.match_id not in loaded and e.start_time > mark][:most]
+        found = {e.match_id: e.document_time for e in picked if e.loads}
+        yield run, mark, most, list(found)
+        loaded |= found.keys()
+        mark = max([mark, *(t for t in found.values() if t is not None)])
+        empty = empty and not found
+
+
 def attach_match_details(selected: DataFrame, match_docs: DataFrame) -> DataFrame:
     """match_id, rank, raw_json (lowest batch, ties greatest raw_json) of each selected match that landed."""
     docs = match_documents(match_docs).where(F.col("is_json") & F.col("doc_match_id").isNotNull())

@@ -152,6 +152,24 @@ def test_catch_up_reads_past_an_idle_list(spark, tmp_path):
     assert sorted((r.run, r.match_id) for r in runs) == [(1, 2), (3, 3)]
 
 
+def test_catch_up_loads_once_for_all_runs(spark, tmp_path, monkeypatch):
+    matches = [(b, m(k, 1700000000 + 100 * k, [(k, 0)])) for k, b in [(1, 1), (2, 2), (3, 3), (5, 9), (6, 4), (7, 4), (8, 4), (9, 4), (10, 5)]]
+    lists = [[2, 1], [4, 3, 2], [9, 8, 7, 6, 3], [10, 6, 5]]
+    history = [(70 + i, 10, 2 + i, [{"match_id": k, "start_time": 1700000000 + 100 * k} for k in ids]) for i, ids in enumerate(lists)]
+    landing = write_landing(spark, str(tmp_path), matches=matches, heroes=[(1, HEROES)], history=history)
+    loads = []
+    monkeypatch.setattr(jobs, "load_documents", lambda *args: loads.append(args) or load.load_documents(*args))
+    found = {(r.run, r.match_id): r.status for r in jobs.catch_up_loads(spark, landing, team_id=10, cut=1).collect()}
+    old, known, gone = "Too old", "Already exists", "selected, no document"
+    assert found == {
+        (1, 1): known, (1, 2): "loaded",
+        (2, 2): known, (2, 3): "loaded", (2, 4): gone,
+        (3, 3): known, (3, 6): "not reached", (3, 7): "loaded", (3, 8): "loaded", (3, 9): "loaded",
+        (4, 5): old, (4, 6): old, (4, 10): "loaded",
+    }
+    assert len(loads) == 1
+
+
 def test_only_whole_json_objects_count(spark):
     # deliberately broken documents, and one whose roster has an unexpected shape
     texts = ('{"match_id":1} trailing', '{"match_id":1},{}', "{'match_id': 1}", """{"match_id":1,"a":'x'}""", '{"match_id":1}', '{"match_id":[1]}')
