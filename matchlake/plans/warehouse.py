@@ -205,7 +205,9 @@ class Warehouse:
         """Rewrite each table holding at least ``min_segments`` segments as one segment.
 
         Appending loads leave one segment per load in every appended table;
-        compacting folds them into one, published as the next version.  Rows
+        compacting folds them into one, published as the next version.  Loads
+        don't sort what they write: each of their files spans all keys anyway, and
+        sorting whole documents would spill them to disk.  Here the rows
         are range-partitioned on the table's sort order followed by its key,
         so every file covers a narrow key range (tight min/max statistics)
         and a hot leading value still spreads over several files; adaptive
@@ -218,10 +220,12 @@ class Warehouse:
         tx = self.begin()
 
         def rewrite(name: str) -> None:
-            order = list(TABLE_SORT.get(name, []))
-            order += [k for k in PRIMARY_KEYS.get(name, []) if k not in order]
+            inside = TABLE_SORT.get(name, [])
+            order = inside + [k for k in PRIMARY_KEYS.get(name, []) if k not in inside]
             rows = tx.table(name)
-            tx.replace(name, rows.repartitionByRange(*order) if order else rows)
+            if order:
+                rows = rows.repartitionByRange(*order)
+            tx.replace(name, rows.sortWithinPartitions(*inside) if inside else rows)
 
         concurrently(*(lambda n=n: rewrite(n) for n in picked))
         return tx.commit()
@@ -277,10 +281,7 @@ class Transaction:
     def _write(self, name: str, df: DataFrame) -> str:
         path = self._path("tables", name)
         self._written.append(path)
-        out = _conform(df, name)
-        if name in TABLE_SORT:
-            out = out.sortWithinPartitions(*TABLE_SORT[name])
-        out.write.mode("errorifexists").parquet(path)
+        _conform(df, name).write.mode("errorifexists").parquet(path)
         return path
 
     def append(self, name: str, df: DataFrame) -> DataFrame:

@@ -236,7 +236,7 @@ CORE_TABLES = [
     "fact_player_match_stats",
 ]
 
-# Sort order of rows inside each written file, so Parquet min/max statistics
+# Sort order of rows inside each compacted file, so Parquet min/max statistics
 # let scans that filter on a team or account skip row groups.
 TABLE_SORT = {
     "stg_matches": ["match_id"],

@@ -50,3 +50,14 @@ def test_compact_keeps_rows_and_earlier_versions(spark, data_dir):
     plain = full_load(Warehouse(spark, scratch_path(spark, "plain")), landed)
     for n in ("fact_matches", "fact_player_match_stats", "dim_players", "dim_teams", "stg_matches"):
         assert _rows(wh.table(n)) == _rows(plain.table(n)), n
+
+
+def test_documents_are_sorted_only_when_compacted(spark):
+    wh = Warehouse(spark, scratch_path(spark, "compact")).create_tables()
+    for ids in ([3, 1, 5], [4, 2]):
+        tx = wh.begin()
+        tx.append("stg_matches", spark.createDataFrame([(i, "{}", 1) for i in ids], "match_id long, raw_json string, _ingest_seq long").coalesce(1))
+        tx.commit()
+        assert [r.match_id for r in wh.read_paths("stg_matches", wh.manifest["stg_matches"][-1:]).collect()] == ids
+    wh.compact(["stg_matches"])
+    assert [r.match_id for r in wh.table("stg_matches").coalesce(1).collect()] == [1, 2, 3, 4, 5]
