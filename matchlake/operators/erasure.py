@@ -14,6 +14,8 @@ from matchlake.schemas import ANONYMOUS_ACCOUNT
 
 _TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\],:]|[^\s"{}\[\],:]+')
 _NAMES = {"personaname", "name"}
+#: Documents that a task holds as Python strings at a time.
+_HELD = 128
 
 
 def _roster_entries(text: str) -> Iterable[tuple[int, int, list[tuple[str, int, int, int]]]]:
@@ -67,7 +69,11 @@ def without_accounts(raw_json: Column, accounts: list[int]) -> Column:
             return None
         return without_accounts_in(text, wanted)
 
-    return F.arrow_udf(lambda texts: pa.array([cleared(t.as_py()) for t in texts], pa.string()), "string")(raw_json)
+    def all_cleared(texts: pa.Array) -> pa.Array:
+        parts = [texts.slice(start, _HELD) for start in range(0, max(len(texts), 1), _HELD)]
+        return pa.concat_arrays([pa.array([cleared(t.as_py()) for t in part], pa.string()) for part in parts])
+
+    return F.arrow_udf(all_cleared, "string")(raw_json)
 
 
 def anonymous_entries(roster: Column, accounts: list[int]) -> Column:
