@@ -50,7 +50,7 @@ class Sketch:
         order = np.argsort(cells)
         cells = cells[order]
         repeated = np.zeros(len(cells), dtype=bool if self.limits == 1 else np.uint8)
-        cuts = np.searchsorted(cells, np.arange(0, _BLOCKS + 1, _OPEN, dtype=np.uint64) << np.uint64(_BLOCK_BITS))
+        cuts = np.searchsorted(cells, np.arange(0, _BLOCKS + 1, _OPEN, dtype=np.uint32) << np.uint32(_BLOCK_BITS))
         bits = np.empty((_OPEN, 1 << (_BLOCK_BITS - 3)), dtype=np.uint8)
         for i in np.flatnonzero(np.diff(cuts)):
             inside = cells[cuts[i] : cuts[i + 1]] & np.uint32((_OPEN << _BLOCK_BITS) - 1)
@@ -88,11 +88,13 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sent(held: list[np.ndarray]) -> pa.RecordBatch:
-    """Touched counters by block, each at most twice."""
-    cells = np.sort(np.concatenate(held))
+    """Touched counters by block, each at most twice.  Empties ``held``, so that they are in memory once."""
+    cells = np.concatenate(held)
+    held.clear()
+    cells.sort()
     if len(cells) > 2:
         cells = cells[np.concatenate([[True, True], cells[2:] != cells[:-2]])]
-    cuts = np.searchsorted(cells, np.arange(_BLOCKS + 1, dtype=np.uint64) << np.uint64(_BLOCK_BITS)).astype(np.int32)
+    cuts = np.searchsorted(cells, np.arange(_BLOCKS + 1, dtype=np.uint32) << np.uint32(_BLOCK_BITS)).astype(np.int32)
     used = np.flatnonzero(np.diff(cuts))
     offsets = np.append(cuts[used], cuts[-1]) * np.int32(2)
     data = (cells & np.uint32((1 << _BLOCK_BITS) - 1)).astype(np.uint16)
@@ -134,7 +136,7 @@ def repeated_items(frame: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator
                 size += len(found)
                 if size > _HELD:
                     yield _sent(held)
-                    held, size = [], 0
+                    size = 0
         if size:
             yield _sent(held)
 

@@ -36,7 +36,9 @@ PERCENT = 85
 BLOCK = 1536
 _CODES = 4096
 #: Shingles that a task describes before it sends them on.
-_HELD = 1 << 20
+_HELD = 1 << 18
+#: Texts that are copied at a time when they are picked from a batch.
+_ROWS = 512
 #: Counts in the sketch that tell repeated shingles from common ones.
 _LIMITS = (1, 4, 16)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -57,6 +59,12 @@ def _shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield sequence_hashes(words[first:last], last - first) if last > first else words[:0]
 
 
+def _marked_sets(column: pa.Array, marked: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The shingle sets of the marked texts; only a few texts are copied at a time."""
+    for start in range(0, len(column), _ROWS):
+        yield from _shingle_sets(column.slice(start, _ROWS).filter(marked.slice(start, _ROWS)), length)
+
+
 def _unsigned(column: pa.Array) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
 
@@ -140,20 +148,22 @@ def similar_components(
     chosen = repeated_items(firsts_of_texts, lambda batch: iter([_unsigned(batch["row"])]), (0,))
     rows = rows.withColumn("row", F.xxhash64("id", *keys))
 
-    def first_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The rows that stand for their text, and rarely a copy, which does no harm."""
-        return batch.filter(pa.array(chosen.value.maybe_repeated(_unsigned(batch["row"]))))
+    def firsts_in(batch: pa.RecordBatch) -> pa.Array:
+        """Marks the rows that stand for their text, and rarely a copy, which does no harm."""
+        return pa.array(chosen.value.maybe_repeated(_unsigned(batch["row"])))
 
     sketch = repeated_items(
-        rows.where(F.col("id").isNotNull()), lambda batch: _shingle_sets(first_texts(batch)["text"], shingle_words), _LIMITS
+        rows.where(F.col("id").isNotNull()), lambda batch: _marked_sets(batch["text"], firsts_in(batch), shingle_words), _LIMITS
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int64()] * 6 + [pa.list_(pa.int64())]
         names = ["id", *keys, "n", "digest", "check", "own", "matches", "published", "shingles"]
-        for batch in map(first_texts, batches):
+        for batch in batches:
+            firsts = firsts_in(batch)
+            sets = ((s,) for s in _marked_sets(batch["text"], firsts, shingle_words))
+            batch = batch.select(["id", *keys]).filter(firsts)
             found, size, start = [], 0, 0
-            sets = ((s,) for s in _shingle_sets(batch["text"], shingle_words))
             for (shingles,), commonness in sketch.value.answers(sets):
                 found.append(_describe(shingles, commonness, percent))
                 size += len(shingles)

@@ -3,14 +3,17 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from matchlake.llm import byte_bpe, chat_format, fingerprints, main_text, mixing, pseudonyms, quality_rules, similar_documents
+from matchlake.llm import byte_bpe, chat_format, count_sketch, fingerprints, main_text, mixing, pseudonyms, quality_rules, similar_documents
 from matchlake.llm.repeated_bytes import remove_repeated_bytes
 from matchlake.llm.repeated_windows import remove_repeated_windows
 from matchlake.llm.scratch import written
@@ -367,3 +370,24 @@ def test_boxes_with_general_names_are_scored():
     assert main_text.main_text(beside, {"named box": 9.0}) == "the text of the page"
     within, around = main_text.count_tags(f"<article>{box}</article><div class=side>x</div>")
     assert within["named box"] == around["named box"] == 1
+
+
+def test_counting_and_picking_texts_take_little_memory():
+    def peak(work, size):
+        tracemalloc.start()
+        try:
+            work()
+            return tracemalloc.get_traced_memory()[1] / size
+        finally:
+            tracemalloc.stop()
+
+    cells = lambda n: [np.random.default_rng(i).integers(0, 1 << 30, 1 << 17, dtype=np.uint32) for i in range(n)]
+    count_sketch._sent(cells(1))
+    assert peak(lambda: count_sketch._sent(cells(32)), 32 << 19) < 3.5
+    texts = pa.array([f"text {i} " * 400 for i in range(4000)])
+    marked = pa.array([i % 2 == 0 for i in range(4000)])
+    before = pa.total_allocated_bytes()
+    sets = similar_documents._marked_sets(texts, marked, 4)
+    first = next(sets)
+    assert pa.total_allocated_bytes() - before < texts.nbytes / 4
+    assert len(first) == 2 and 1 + sum(1 for _ in sets) == 2000
