@@ -198,10 +198,13 @@ def load_into(
     cands = player_candidates(landed_profile_candidates(landed.player_docs), discover_players(valid))
 
     def quarantine() -> DataFrame:
+        if not judge_again:
+            # Judged again beside their texts: without a hero list all matches are kept out, and a join would move and sort them.
+            judged = classify_matches(new.withColumn("batch_seq", F.col("_ingest_seq")), tx.table("dim_heroes"))
+            return tx.append("quarantine", judged.where(F.col("problem").isNotNull()))
         # Written first: Spark then knows how few they are, and leaves the other documents where they are.
         problems = tx.materialize(quarantine_rows(classified), "problems")
-        texts = (tx.table("stg_matches") if judge_again else new).select("match_id", "raw_json")
-        return tx.append("quarantine", problems.join(texts, "match_id"))
+        return tx.append("quarantine", problems.join(tx.table("stg_matches").select("match_id", "raw_json"), "match_id"))
 
     quarantined, new_players, new_fact_matches, new_team_facts, new_player_facts = concurrently(
         quarantine,

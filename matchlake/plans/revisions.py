@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchlake.operators import models
 from matchlake.operators.erasure import anonymous_entries, names_account, without_accounts
 from matchlake.operators.matches import PARSED_COLUMNS, classify_matches, parse_match_documents
-from matchlake.operators.quality import integrity_counts
+from matchlake.operators.quality import integrity_counts, quarantine_rows
 from matchlake.operators.staging import discover_players, player_candidates, unseen
 from matchlake.plans.load import refresh_teams, retained, stage_heroes
 from matchlake.plans.warehouse import IntegrityError, Transaction, Warehouse, concurrently
@@ -58,8 +58,9 @@ def replace_matches(
         tx.append("stg_matches", staged)
     old = dict(zip(names, concurrently(*(lambda n=n: tx.remove(n, ids) for n in names))))
     valid = models.valid(classified)
-    raw = tx.table("stg_matches").join(ids, "match_id", "left_semi").select("match_id", "raw_json")
-    held = classified.where(F.col("problem").isNotNull()).select("match_id", "batch_seq", "problem")
+    # Written first: Spark then knows how few they are, and leaves the other documents where they are.
+    held = tx.materialize(quarantine_rows(classified), "held")
+    raw = tx.table("stg_matches").select("match_id", "raw_json")
     no_profiles = tx.table("stg_players").where(F.lit(False))
     new_players = unseen(player_candidates(no_profiles, discover_players(valid)), tx.table("stg_players"), "account_id")
     _, _, facts, team_facts, _, players = concurrently(

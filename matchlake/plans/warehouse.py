@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from matchlake.schemas import PRIMARY_KEYS, TABLE_DDL, TABLE_SORT, table_schema
 
 MANIFEST_DDL = "version BIGINT, table_name STRING, paths ARRAY<STRING>, oldest BIGINT"
+#: When more rows than this are removed, their keys are too many to send to every task.
+MANY_ROWS = 1 << 20
 T = TypeVar("T")
 #: A local file system checks a name and takes it in two steps, so threads of one process take turns.
 _RENAMING = threading.Lock()
@@ -310,7 +312,10 @@ class Transaction:
         keys = keys.distinct()
         segment = F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/[^/]+$", 1)
         held = self.table(name).select(*columns, segment.alias("segment")).join(keys, columns, "left_semi")
-        touched = {row.segment for row in held.select("segment").distinct().collect()}
+        touched = {row.segment: row["count"] for row in held.groupBy("segment").count().collect()}
+        if sum(touched.values()) > MANY_ROWS:
+            # The keys are hashed, so whole documents are moved once and never sorted.
+            keys = keys.hint("shuffle_hash")
         paths = [path for path in self.tables[name] if path.rsplit("/", 1)[1] in touched]
         before = self.wh.read_paths(name, paths)
         if paths:
