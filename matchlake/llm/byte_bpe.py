@@ -17,6 +17,7 @@ import base64
 import hashlib
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import duckdb
@@ -170,13 +171,19 @@ def _tokenizer(rank_lines: bytes) -> Tokenizer:
 
 
 def encode_column(text: Column, rank_lines: bytes) -> Column:
-    """The token ids of a text column as an array; a NULL text has none."""
-    def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, found = _tokenizer(rank_lines), []
-        for part in text_slices(texts, SLICE):
-            found += tokenizer.encode([t or "" for t in texts.slice(part.first, part.last - part.first).to_pylist()])
-        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, dtype=np.int32), *found]))
+    """The token ids of a text column as an array; a NULL text has none.
+
+    A tokenizer takes some 150 MB with the pieces it has met.  Each task makes its own and frees it at its end, since Spark
+    keeps Python workers for the stages that follow.
+    """
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = Tokenizer(rank_lines)
+        for texts in batches:
+            found = []
+            for part in text_slices(texts, SLICE):
+                found += tokenizer.encode([t or "" for t in texts.slice(part.first, part.last - part.first).to_pylist()])
+            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, dtype=np.int32), *found]))
 
     return F.arrow_udf(encode, "array<int>")(text)
 

@@ -34,7 +34,9 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Documents of a family that are compared in one task, at most twice as many.
 BLOCK = 1536
-_CODES = 4096
+_CODES = 1024
+#: Rows of a table of pairs that are worked on at a time.
+_STRIP = 256
 #: Shingles that a task describes before it sends them on.
 _HELD = 1 << 18
 #: Texts that are copied at a time when they are picked from a batch.
@@ -82,18 +84,24 @@ def _describe(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> tup
     return n, *digest, own, matches, n - needed + matches - own, shingles[np.argsort(commonness, kind="stable")[own:]].view(np.int64)
 
 
+def _strips(documents: int) -> list[slice]:
+    return [slice(start, start + _STRIP) for start in range(0, documents, _STRIP)]
+
+
 def _shared(owner: np.ndarray, code: np.ndarray, documents: int) -> np.ndarray:
-    """How many codes every two documents have in common."""
+    """How many codes every two documents have in common, as whole numbers in single precision."""
     order = np.argsort(code, kind="stable")
     owner, code = owner[order], code[order]
     total = np.zeros((documents, documents), dtype=np.float32)
     width = int(code[-1]) + 1 if len(code) else 0
+    present = np.empty((documents, min(_CODES, width)), dtype=np.float32)
     for start in range(0, width, _CODES):
         first, last = np.searchsorted(code, [start, start + _CODES])
-        present = np.zeros((documents, min(_CODES, width - start)), dtype=np.float32)
+        present.fill(0)
         present[owner[first:last], code[first:last] - start] = 1
-        total += present @ present.T
-    return total.astype(np.int32)
+        for strip in _strips(documents):
+            total[strip] += present[strip] @ present.T
+    return total
 
 
 def _family_links(members: pa.StructArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,14 +120,20 @@ def _family_links(members: pa.StructArray, percent: int) -> tuple[np.ndarray, np
     renumbered = np.cumsum(common) - 1
     owner, code, place = owner[kept], renumbered[code[kept]], place[kept]
     prefix = place < published[owner]
-    linked = _shared(owner[prefix], code[prefix], len(ids)) >= np.minimum.outer(matches, matches)
+    strips = _strips(len(ids))
+    both = _shared(owner[prefix], code[prefix], len(ids))
+    linked = np.concatenate([both[s] >= np.minimum.outer(matches[s], matches) for s in strips])
     np.fill_diagonal(linked, False)
     if linked.any():
+        del both
         both = _shared(owner, code, len(ids))
-        linked &= 100 * both >= percent * (np.add.outer(n, n) - both)
+        for s in strips:
+            shared = both[s].astype(np.int64)
+            linked[s] &= 100 * shared >= percent * (np.add.outer(n[s], n) - shared)
+    del both
     root = np.arange(len(ids))
     while True:
-        near = np.minimum(root, np.where(linked, root, len(ids)).min(axis=1))
+        near = np.minimum(root, np.concatenate([np.where(linked[s], root, len(ids)).min(axis=1) for s in strips]))
         near = near[near]
         if (near == root).all():
             break

@@ -1,5 +1,6 @@
 """Text operators against brute-force versions and exact round trips, on small made-up rows with odd ones among them."""
 
+import gc
 import os
 import random
 import re
@@ -138,6 +139,36 @@ def test_token_ids_equal_tiktoken_and_decode(spark, documents, none):
         assert bytes(r.back).decode() == (r.text or "")
 
 
+def test_workers_keep_no_tokenizer_after_encoding(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    # A made-up token that only this tokenizer has tells it from those that other operators keep.
+    ranks += b"/////w== 60000\n"
+    texts = spark.range(0, 8, 1, 8).select(F.col("id").cast("string").alias("text"))
+    assert all(r.ids for r in texts.select(byte_bpe.encode_column(F.col("text"), ranks).alias("ids")).collect())
+
+    def tokenizers(texts: pa.Array) -> pa.Array:
+        held = [o for o in gc.get_objects() if type(o).__name__ == "Tokenizer" and 60000 in o.ranks.values()]
+        return pa.array([len(held)] * len(texts), pa.int32())
+
+    assert {r.n for r in texts.select(F.arrow_udf(tokenizers, "int")("text").alias("n")).collect()} == {0}
+
+
+def test_a_large_family_is_compared_in_little_memory():
+    # Made-up sets: 2,000 documents in pairs that share 19 of 20 shingles, and one shingle that all have.
+    count = 2000
+    shingles = [[0, *range(20 * (i // 2) + 1, 20 * (i // 2) + 19), -i - 1] for i in range(count)]
+    members = pa.array(
+        [{"id": i, "n": 20, "matches": 1, "published": 20, "shingles": s} for i, s in enumerate(shingles)],
+        pa.struct([("id", pa.int64()), ("n", pa.int64()), ("matches", pa.int64()), ("published", pa.int64()), ("shingles", pa.list_(pa.int64()))]),
+    )
+    tracemalloc.start()
+    moved, roots = similar_documents._family_links(members, 85)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert moved.tolist() == list(range(1, count, 2)) and roots.tolist() == list(range(0, count, 2))
+    assert peak < 60 << 20
+
+
 def test_long_unbroken_runs_are_encoded():
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     tokenizer = byte_bpe.Tokenizer(ranks)
