@@ -67,11 +67,23 @@ def key_range(key: Column) -> Column:
     return F.floor(F.log(F.greatest(key, F.lit(1e-18))) * KEY_RANGES)
 
 
-def take_documents(documents: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to each document how often the mix takes it (``epochs``).
+def measured_documents(documents: DataFrame, id_column: str, text_column: str, source_column: str, *others: Column) -> DataFrame:
+    """``id``, ``source``, ``size`` and sampling ``key`` of every document, after any other columns."""
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    size = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
+    measured = documents.select(
+        *others, F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size"), symbols.alias("symbols")
+    )
+    quality = F.greatest(F.lit(0.1), 1 - F.col("symbols") / F.greatest("size", F.lit(1)))
+    return measured.withColumn("key", sampling_key(F.col("id"), quality)).drop("symbols")
+
+
+def source_limits(documents: DataFrame, targets: DataFrame) -> DataFrame:
+    """Where each source's selection ends: complete ``passes``, the ``budget`` beyond them, and the range (``cut``) where it is used up.
 
     ``documents`` has ``id``, ``source``, ``size`` and ``key``; ``targets`` has
-    ``source``, ``source_size`` and ``target``.  It should be a written table, as it is read several times.
+    ``source``, ``source_size`` and ``target``.  The source is named ``s`` in the result.
     """
     passes = F.floor(F.col("target") / F.col("source_size"))
     budgets = written(
@@ -92,19 +104,36 @@ def take_documents(documents: DataFrame, targets: DataFrame) -> DataFrame:
         .agg(F.min("range").alias("cut"), F.min_by("before", "range").alias("before")),
         "cuts",
     )
-    limits = written(
+    return written(
         budgets.join(cuts.withColumnRenamed("s", "c"), F.col("s").eqNullSafe(F.col("c")), "left").drop("c"), "limits"
     )
-    found = ranged.join(limits, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
+
+
+def epochs_by_range() -> Column:
+    """How often a document is taken whose range and source's limits are known; in the range of the cut, at least so often."""
+    return F.col("passes") + ((F.col("budget") > 0) & (F.col("cut").isNull() | (F.col("range") < F.col("cut")))).cast("long")
+
+
+def take_documents(documents: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add to each document how often the mix takes it (``epochs``), and how often by its range alone (``by_range``).
+
+    ``documents`` should be a written table, as it is read several times.
+    """
+    ranged = documents.withColumn("range", key_range(F.col("key")))
+    found = ranged.join(limits, F.col("source").eqNullSafe(F.col("s")), "left").drop("s").withColumn("by_range", epochs_by_range())
     inside = found.where(F.col("range") == F.col("cut"))
     running = Window.partitionBy("source").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = inside.withColumn("extra", (F.col("before") + F.sum("size").over(running) - F.col("size") / 2 <= F.col("budget")).cast("long"))
-    outside = found.where(F.col("cut").isNull() | (F.col("range") != F.col("cut"))).withColumn(
-        "extra", ((F.col("budget") > 0) & (F.col("cut").isNull() | (F.col("range") < F.col("cut")))).cast("long")
-    )
-    return inside.unionByName(outside).withColumn("epochs", F.col("passes") + F.col("extra")).drop(
-        "range", "cut", "before", "budget", "passes", "extra"
-    )
+    extra = (F.col("before") + F.sum("size").over(running) - F.col("size") / 2 <= F.col("budget")).cast("long")
+    inside = inside.withColumn("epochs", F.col("passes") + extra)
+    outside = found.where(F.col("cut").isNull() | (F.col("range") != F.col("cut"))).withColumn("epochs", F.col("by_range"))
+    return inside.unionByName(outside).drop("range", "cut", "before", "budget", "passes")
+
+
+def _limited(documents: DataFrame, id_column: str, text_column: str, source_column: str) -> tuple[DataFrame, DataFrame]:
+    """The measured documents and their sources' limits, both written."""
+    measured = written(measured_documents(documents, id_column, text_column, source_column), "sizes")
+    sizes = written(measured.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
+    return measured, source_limits(measured, source_targets(cycle_weights(sizes)))
 
 
 def mix_sources(
@@ -116,16 +145,8 @@ def mix_sources(
     source of its own, and the quality weight falls with the number of symbols per word.
     Other columns are ignored.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    size = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
-    measured = documents.select(
-        F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size"), symbols.alias("symbols")
-    )
-    quality = F.greatest(F.lit(0.1), 1 - F.col("symbols") / F.greatest("size", F.lit(1)))
-    measured = written(measured.select("id", "source", "size", sampling_key(F.col("id"), quality).alias("key")), "sizes")
-    sizes = written(measured.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
-    taken = take_documents(measured, source_targets(cycle_weights(sizes)))
+    measured, limits = _limited(documents, id_column, text_column, source_column)
+    taken = take_documents(measured, limits)
     return taken.select(
         F.col("id").alias(id_column), "source", "size", "source_size", "target", "epochs", (F.col("epochs") * F.col("size")).alias("taken")
     )
@@ -135,17 +156,22 @@ def repeat_documents(documents: DataFrame, id_column: str = "doc_id", text_colum
     """The documents with their columns unchanged, each as many times as the mix takes it.
 
     Rows that share an id are taken equally often, as often as the mix takes any of them.
+
+    Documents stay where they are: nearly all are decided by their own key and the limits of their source.  Only the ids of
+    the others, in the ranges where budgets end or shared by unlike documents, are looked up.
     """
-    taken = written(
-        mix_sources(documents, id_column, text_column, source_column)
-        .groupBy(F.col(id_column).alias("taken_id"))
-        .agg(F.max("epochs").alias("epochs"))
-        .where(F.col("epochs") > 0),
-        "epochs",
+    measured, limits = _limited(documents, id_column, text_column, source_column)
+    by_id = take_documents(measured, limits).groupBy(F.col("id").alias("other_id")).agg(
+        F.max("epochs").alias("other_epochs"), F.min("by_range").alias("least"), F.max("by_range").alias("most")
     )
-    found = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), F.col(id_column).alias("row_id"))
-    joined = found.join(taken, F.col("row_id").eqNullSafe(F.col("taken_id")))
-    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("epochs").cast("int")))).select("row.*")
+    others = written(by_id.where("least != other_epochs OR most != other_epochs").select("other_id", "other_epochs"), "epochs")
+    row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
+    ranged = measured_documents(documents, id_column, text_column, source_column, row).withColumn("range", key_range(F.col("key")))
+    # Sources are ranked in one task before, so their limits are few.
+    found = ranged.join(F.broadcast(limits), F.col("source").eqNullSafe(F.col("s")), "left").select("row", "id", epochs_by_range().alias("epochs"))
+    joined = found.join(others, F.col("id").eqNullSafe(F.col("other_id")), "left")
+    taken = joined.select("row", F.coalesce("other_epochs", "epochs").cast("int").alias("epochs")).where("epochs > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("epochs")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -326,6 +326,24 @@ def test_mix_reaches_its_targets(spark, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_mixed_documents_stay_where_they_are(spark):
+    # Made-up rows: 40 ids are shared by unlike documents, and two rows have none.
+    rows = [(i if i < 4000 else i - 4000, "w " * (1 + i % 9), [None, "a", "b", "b", "b"][i % 7 % 5]) for i in range(4040)] + [(None, "w w", "a"), (None, "w", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    epochs = {}
+    for r in mixing.mix_sources(documents).collect():
+        epochs[r.doc_id] = max(epochs.get(r.doc_id, 0), r.epochs)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        repeated = mixing.repeat_documents(documents)
+        found = Counter(map(tuple, repeated.collect()))
+        assert "hashpartitioning" not in repeated._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == Counter(row for row in rows for _ in range(epochs[row[0]]))
+
+
 @pytest.mark.parametrize("quality", [1.0, 0.1])
 def test_no_key_range_holds_many_documents(spark, quality):
     keys = spark.range(100000).select(mixing.sampling_key(F.col("id"), F.lit(quality)).alias("key"))
