@@ -78,10 +78,11 @@ def spread(docs: DataFrame) -> DataFrame:
     """Spread documents over all cores when they come from fewer files than that.
 
     Large landings have many files and are left alone; a small landing in one
-    file would otherwise be parsed by a single task.
+    file would otherwise be parsed by a single task.  They are dealt by their hash, since Spark
+    sorts rows that it deals in turn, and a task may read more documents than its memory holds.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(cores) if len(docs.inputFiles()) < cores else docs
+    return docs.repartition(cores, F.xxhash64(*docs.columns)) if len(docs.inputFiles()) < cores else docs
 
 
 def parse_match_documents(docs: DataFrame) -> DataFrame:

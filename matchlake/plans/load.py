@@ -38,6 +38,7 @@ from matchlake.operators.staging import (
     team_candidates,
     unseen,
 )
+from matchlake.plans import warehouse
 from matchlake.plans.warehouse import IntegrityError, Transaction, Warehouse, concurrently
 from matchlake.sources.landed import Landed
 
@@ -111,6 +112,21 @@ def _check_before_publish(tx: Transaction, new: dict[str, DataFrame]) -> None:
         raise IntegrityError(", ".join(f"{r.check_name}={r.violations}" for r in bad))
 
 
+def rows_numbered(tx: Transaction, parsed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The parsed documents whose ``row`` is among the chosen ones.
+
+    Most landed documents are chosen in a large load, and few in a repeated one.  So the numbers of either the chosen or the
+    other documents are usually few enough to send to every task, and the documents stay where they are.
+    """
+    if chosen.count() <= warehouse.MANY_ROWS:
+        return parsed.join(F.broadcast(chosen), "row", "left_semi")
+    others = tx.materialize(parsed.select("row").join(chosen, "row", "left_anti"), "others")
+    if others.count() <= warehouse.MANY_ROWS:
+        return parsed.join(F.broadcast(others), "row", "left_anti")
+    # The numbers are hashed, so whole documents are moved once and never sorted.
+    return tx.materialize(parsed.join(chosen.hint("shuffle_hash"), "row", "left_semi"), "new_matches")
+
+
 def load_documents(
     wh: Warehouse,
     landed: Landed,
@@ -169,13 +185,9 @@ def load_into(
     def first_landings() -> DataFrame:
         first = tx.materialize(unseen(first_match_rows(parsed), tx.table("stg_matches"), "match_id"), "first_rows")
         differing = tx.materialize(first.where("differ"), "differing")
-        # The few numbers are hashed, so whole documents are moved at most once and never sorted.
-        chosen = parsed.join(settled_rows(parsed, first, differing).hint("shuffle_hash"), "row", "left_semi")
-        return tx.materialize(
-            chosen.select(
-                F.col("doc_match_id").alias("match_id"), "raw_json", F.col("batch_seq").alias("_ingest_seq"), "is_json", *PARSED_COLUMNS
-            ),
-            "new_matches",
+        chosen = rows_numbered(tx, parsed, tx.materialize(settled_rows(parsed, first, differing), "chosen"))
+        return chosen.select(
+            F.col("doc_match_id").alias("match_id"), "raw_json", F.col("batch_seq").alias("_ingest_seq"), "is_json", *PARSED_COLUMNS
         )
 
     new, _ = concurrently(first_landings, rejected)

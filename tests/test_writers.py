@@ -69,3 +69,25 @@ def test_landed_files_written_again_are_loaded_again(spark, tmp_path):
     path.write_bytes(next((tmp_path / other.rsplit("/", 1)[1] / "match_docs.parquet").glob("part-*")).read_bytes())
     spark.catalog.refreshByPath(landing)
     assert jobs.fact_matches(spark, landing).count() == 2
+
+
+def test_chosen_documents_are_loaded_from_where_they_are(spark, tmp_path, monkeypatch):
+    # every third match lands again later, once with another text
+    matches = [(1 + i % 2, m(i, 1700000000 + i, [(i, 0), (i + 1, 128)])) for i in range(1, 13)]
+    matches += [(3, m(i, 1700000099, [(i, 0), (i + 1, 128)])) for i in range(1, 13, 3)]
+    docs = Landed.read(spark, write_landing(spark, str(tmp_path), matches=matches, heroes=[(1, HEROES)]))
+    assert "roundrobin" not in load.spread(docs.match_docs)._jdf.queryExecution().executedPlan().toString().lower()
+    plans, find, found = [], load.rows_numbered, []
+
+    def watched(*args):
+        rows = find(*args)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(load, "rows_numbered", watched)
+    # all choices are few, only the others are few, neither is
+    for many in (100, 4, 1):
+        monkeypatch.setattr(load.warehouse, "MANY_ROWS", many)
+        found.append(contents(load.full_load(Warehouse(spark, scratch_path(spark, "writers")), docs)))
+    assert "LeftSemi" in plans[0] and "LeftAnti" in plans[1] and not any("hashpartitioning" in plan for plan in plans)
+    assert found[0] == found[1] == found[2] and len(found[0]["fact_matches"]) == 12
